@@ -16,7 +16,11 @@ from reelrank.functions.catalog import genre_tokens, normalized_genre
 from reelrank.operators.catalog import first_genre, movie_genres, movies_with_year
 
 ENTRY = "STRUCT<movie_id: BIGINT, score: FLOAT>"
-EMPTY_ENTRIES = F.array().cast(f"array<{ENTRY}>")
+
+
+def empty_entries() -> Column:
+    """An empty list of entries."""
+    return F.array().cast(f"array<{ENTRY}>")
 
 
 def _by_score_then_movie(left: Column, right: Column) -> Column:
@@ -222,7 +226,7 @@ def lookup_lists(requested: DataFrame, served: DataFrame, n: int = 10) -> DataFr
     """The first ``n`` current entries for each requested member; unknown members get []."""
     lists = current_list_arrays(served)
     return requested.join(lists, "user_id", "left").select(
-        "user_id", F.coalesce(F.slice("entries", 1, n), EMPTY_ENTRIES).alias("recommendations")
+        "user_id", F.coalesce(F.slice("entries", 1, n), empty_entries()).alias("recommendations")
     )
 
 

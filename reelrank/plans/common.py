@@ -63,3 +63,74 @@ class Inputs:
 
 def lake(spark: SparkSession) -> Lake:
     return Lake(spark)
+
+
+# Reference SQL (DuckDB dialect) for the derived inputs the jobs share. Each query's own
+# reference SQL, beside its job, builds on these as common table expressions; tests run it
+# over the input tables registered as views and compare it with the job's result.
+
+# One validated, latest rating per (user_id, movie_id).
+CLEAN_RATINGS_SQL = r"""
+SELECT user_id, movie_id, rating, rated_epoch FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_epoch IS NOT NULL DESC, rated_epoch DESC, rating DESC) AS rn
+  FROM (
+    SELECT user_id, movie_id, TRY_CAST(txt AS DOUBLE) AS rating,
+           CASE WHEN rated_epoch > 100000000000 THEN rated_epoch // 1000 ELSE rated_epoch END AS rated_epoch
+    FROM (SELECT *, regexp_replace(rating, '^\s+|\s+$', '', 'g') AS txt FROM user_ratings) r
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+      AND regexp_full_match(txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+      AND TRY_CAST(txt AS DOUBLE) BETWEEN 1 AND 5
+  ) v
+) t WHERE rn = 1
+"""
+
+# Clean ratings with their 80/20 split label.
+SPLIT_RATINGS_SQL = rf"""
+SELECT *, CASE WHEN CAST(concat('0x', substr(md5(concat_ws(':', '42', user_id, movie_id)), 1, 8)) AS BIGINT) % 100 < 80
+               THEN 'train' ELSE 'test' END AS split
+FROM ({CLEAN_RATINGS_SQL}) c
+"""
+
+# Each member's newest list, deduplicated by movie and re-ranked by score, then movie id.
+CURRENT_LISTS_SQL = r"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC NULLS LAST, movie_id) AS INTEGER) AS rank,
+       movie_id, score
+FROM (
+  SELECT user_id, e.movie_id AS movie_id, max(e.score) AS score
+  FROM (SELECT user_id, unnest(recommendations) AS e
+        FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY generated_at DESC, model_version DESC) AS rn
+              FROM served_lists) s WHERE rn = 1) x
+  WHERE e.movie_id IS NOT NULL
+  GROUP BY ALL
+) b
+"""
+
+# One row per catalogue movie and normalised genre token, with the token's first position.
+GENRE_TOKENS_SQL = r"""
+SELECT movie_id, genre, min(pos) AS pos FROM (
+  SELECT movie_id, lower(regexp_replace(part, '^\s+|\s+$', '', 'g')) AS genre, pos
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS part, generate_subscripts(string_split(genres, '|'), 1) AS pos
+        FROM movie_catalog WHERE genres IS NOT NULL) p
+) t WHERE genre <> '' AND genre <> '(no genres listed)'
+GROUP BY movie_id, genre
+"""
+
+# Catalogue rows with the first (dddd) group of the title as release year.
+MOVIES_WITH_YEAR_SQL = r"""
+SELECT movie_id, title, genres, TRY_CAST(nullif(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS release_year
+FROM movie_catalog
+"""
+
+# Each member's latest declared genres, normalised (sorted set; ties on time are united).
+LATEST_GENRE_PICKS_SQL = r"""
+SELECT l.user_id, l.picked_at,
+       coalesce((SELECT list_sort(list(DISTINCT n.g)) FROM (
+                   SELECT lower(regexp_replace(unnest(coalesce(p.genres, []::VARCHAR[])), '^\s+|\s+$', '', 'g')) AS g
+                   FROM genre_picks p WHERE p.user_id = l.user_id AND p.picked_at = l.picked_at) n WHERE n.g <> ''),
+                []::VARCHAR[]) AS genres
+FROM (SELECT user_id, max(picked_at) AS picked_at FROM genre_picks GROUP BY user_id) l
+"""
+
+# Distinct requests of the API log.
+DISTINCT_REQUESTS_SQL = "SELECT DISTINCT ON (request_id) * FROM api_requests"

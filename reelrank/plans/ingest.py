@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalog import normalized_genre_list
 from reelrank.operators import catalog, ratings
 from reelrank.config import source_tag
-from reelrank.plans.common import Inputs, lake, log
+from reelrank.plans.common import CLEAN_RATINGS_SQL, LATEST_GENRE_PICKS_SQL, MOVIES_WITH_YEAR_SQL, SPLIT_RATINGS_SQL, Inputs, lake, log
 from reelrank.sources import text
 from reelrank.sources.tables import SCHEMAS, table_path
 
@@ -123,3 +123,57 @@ def latest_genre_picks(spark: SparkSession, data_dir: str, table: str | None = N
     if store.exists(table):
         return store.replace_from_self(ratings.latest_picks(store.read(table).unionByName(incoming)), table)
     return store.write(ratings.latest_picks(incoming), table)
+
+
+# Reference SQL (DuckDB) stating each job's result over the input tables.
+LANDED_ROW_COUNTS_SQL = """
+SELECT 'user_ratings' AS table_name, count(*) AS row_count FROM user_ratings
+UNION ALL SELECT 'movie_catalog', count(*) FROM movie_catalog
+UNION ALL SELECT 'member_profiles', count(*) FROM member_profiles
+"""
+
+QUARANTINE_SQL = r"""
+SELECT user_id, movie_id, rating, rated_epoch, reason FROM (
+  SELECT *, CASE WHEN user_id IS NULL OR movie_id IS NULL THEN 'null_key'
+                 WHEN NOT coalesce(regexp_full_match(txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false) THEN 'not_a_number'
+                 WHEN TRY_CAST(txt AS DOUBLE) < 1 OR TRY_CAST(txt AS DOUBLE) > 5 THEN 'out_of_range' END AS reason
+  FROM (SELECT *, regexp_replace(rating, '^\s+|\s+$', '', 'g') AS txt FROM user_ratings) r
+) t WHERE reason IS NOT NULL
+"""
+
+RATING_QUALITY_REPORT_SQL = r"""
+WITH r AS (SELECT *, regexp_replace(rating, '^\s+|\s+$', '', 'g') AS txt FROM user_ratings),
+v AS (SELECT *, CASE WHEN regexp_full_match(txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(txt AS DOUBLE) END AS value FROM r)
+SELECT 'null_key' AS "check", count(*) FILTER (WHERE user_id IS NULL OR movie_id IS NULL) AS violations FROM v
+UNION ALL SELECT 'not_a_number', count(*) FILTER (WHERE value IS NULL) FROM v
+UNION ALL SELECT 'out_of_range', count(*) FILTER (WHERE value < 1 OR value > 5) FROM v
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM user_ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM user_ratings))
+UNION ALL SELECT 'unknown_movie', count(*) FROM user_ratings u WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movie_catalog)
+UNION ALL SELECT 'unknown_user', count(*) FROM user_ratings u WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM member_profiles)
+UNION ALL SELECT 'null_time', count(*) FILTER (WHERE rated_epoch IS NULL) FROM user_ratings
+UNION ALL SELECT 'millisecond_time', count(*) FILTER (WHERE rated_epoch > 100000000000) FROM user_ratings
+"""
+
+MOVIES_WITH_YEAR_TABLE_SQL = MOVIES_WITH_YEAR_SQL
+
+SAMPLE_RATINGS_SQL = f"""
+SELECT * FROM ({CLEAN_RATINGS_SQL}) c
+WHERE CAST(concat('0x', substr(md5(concat_ws(':', '41', user_id, movie_id)), 1, 8)) AS BIGINT) % 100 < 10
+"""
+
+NORMALIZE_RATINGS_SQL = f"""
+SELECT * FROM (
+  SELECT c.user_id, movie_id, rating, user_mean, user_std,
+         CASE WHEN user_std > 0 THEN (rating - user_mean) / user_std END AS z
+  FROM ({CLEAN_RATINGS_SQL}) c
+  JOIN (SELECT user_id, avg(rating) AS user_mean, stddev_samp(rating) AS user_std FROM ({CLEAN_RATINGS_SQL}) c2 GROUP BY user_id) s
+    ON s.user_id = c.user_id
+) t WHERE z IS NULL OR abs(z) <= 3
+"""
+
+EXPORT_RATINGS_TEXT_SQL = f"""
+SELECT concat_ws('::', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR),
+                 CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) ELSE printf('%.1f', rating) END,
+                 coalesce(CAST(rated_epoch AS VARCHAR), '')) AS line
+FROM ({CLEAN_RATINGS_SQL}) c
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog, stats
-from reelrank.plans.common import Inputs
+from reelrank.plans.common import CLEAN_RATINGS_SQL, GENRE_TOKENS_SQL, MOVIES_WITH_YEAR_SQL, Inputs
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,52 @@ def genre_preferences_from_ratings(spark: SparkSession, data_dir: str) -> DataFr
     """Each member's three favourite genres by summed rating."""
     src = Inputs(spark, data_dir)
     return stats.genre_preferences(src.clean(), src.movies, 3)
+
+
+# Reference SQL (DuckDB) stating each job's result over the input tables.
+RATING_DISTRIBUTION_SQL = f"SELECT rating, count(*) AS n FROM ({CLEAN_RATINGS_SQL}) c GROUP BY rating"
+
+MOST_ACTIVE_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY num_ratings DESC, user_id) AS INTEGER) AS rank, user_id, num_ratings
+FROM (SELECT user_id, count(*) AS num_ratings FROM ({CLEAN_RATINGS_SQL}) c GROUP BY user_id)
+ORDER BY num_ratings DESC, user_id LIMIT 10
+"""
+
+MOST_RATED_MOVIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY num_ratings DESC, movie_id) AS INTEGER) AS rank, movie_id, num_ratings, avg_rating, title, genres
+FROM (SELECT s.movie_id, num_ratings, avg_rating, title, genres
+      FROM (SELECT movie_id, count(*) AS num_ratings, avg(rating) AS avg_rating FROM ({CLEAN_RATINGS_SQL}) c GROUP BY movie_id) s
+      JOIN movie_catalog m ON m.movie_id = s.movie_id)
+ORDER BY num_ratings DESC, movie_id LIMIT 10
+"""
+
+DATASET_STATS_SQL = f"""
+SELECT count(*) AS total_ratings, count(DISTINCT user_id) AS unique_users, count(DISTINCT movie_id) AS unique_movies,
+       avg(rating) AS avg_rating,
+       1 - count(*) / nullif(CAST(count(DISTINCT user_id) AS DOUBLE) * count(DISTINCT movie_id), 0) AS sparsity
+FROM ({CLEAN_RATINGS_SQL}) c
+"""
+
+MOVIE_GENRES_SQL = f"SELECT movie_id, genre FROM ({GENRE_TOKENS_SQL}) g"
+
+GENRE_DISTRIBUTION_SQL = f"SELECT genre, count(*) AS num_movies FROM ({GENRE_TOKENS_SQL}) g GROUP BY genre"
+
+RELEASE_YEAR_RANGE_SQL = f"SELECT min(release_year) AS min_year, max(release_year) AS max_year FROM ({MOVIES_WITH_YEAR_SQL}) y"
+
+ITEM_POPULARITY_SQL = f"""
+SELECT movie_id, count(*) AS num_ratings, avg(rating) AS avg_rating, sum(rating) AS popularity_score
+FROM ({CLEAN_RATINGS_SQL}) c GROUP BY movie_id
+"""
+
+GENRE_POPULARITY_SQL = f"""
+SELECT genre, count(*) AS num_ratings, avg(rating) AS avg_rating, sum(rating) AS genre_score
+FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id) GROUP BY genre
+"""
+
+GENRE_PREFERENCES_FROM_RATINGS_SQL = f"""
+SELECT user_id, list(genre ORDER BY pos) AS preferred_genres FROM (
+  SELECT user_id, genre, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, genre) AS pos
+  FROM (SELECT user_id, genre, sum(rating) AS score
+        FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id) GROUP BY user_id, genre) s
+) t WHERE pos <= 3 GROUP BY user_id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import telemetry
-from reelrank.plans.common import Inputs
+from reelrank.plans.common import DISTINCT_REQUESTS_SQL, Inputs
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,41 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact requests and approximate distinct members per day on the recommendations endpoint."""
     return telemetry.daily_unique_users(Inputs(spark, data_dir).requests)
+
+
+# Reference SQL (DuckDB) stating each exact job's result over the input tables.
+REQUEST_COUNTS_SQL = f"""
+SELECT endpoint, count(*) AS requests, coalesce(sum(n_items), 0) AS items, count(*) FILTER (WHERE status >= 500) AS errors
+FROM ({DISTINCT_REQUESTS_SQL}) r GROUP BY endpoint
+"""
+
+LATENCY_HISTOGRAM_SQL = f"""
+SELECT endpoint, le, count(*) FILTER (WHERE latency_s <= le) AS count, any_value(latency_sum) AS latency_sum
+FROM (SELECT r.*, sum(latency_s) OVER (PARTITION BY endpoint) AS latency_sum FROM ({DISTINCT_REQUESTS_SQL}) r
+      WHERE latency_s IS NOT NULL) o,
+     (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, 'Infinity'::DOUBLE]) AS le) b
+GROUP BY endpoint, le
+"""
+
+SERVICE_SUMMARY_SQL = f"""
+SELECT count(*) AS requests, coalesce(sum(n_items), 0) AS items_served, coalesce(avg(latency_s), 0) AS mean_latency_s,
+       coalesce(count(*) FILTER (WHERE status >= 500) / nullif(CAST(coalesce(sum(n_items), 0) + count(*) FILTER (WHERE status >= 500) AS DOUBLE), 0), 0) AS error_rate,
+       coalesce(count(*) FILTER (WHERE status >= 500) / nullif(CAST(count(*) AS DOUBLE), 0), 0) AS request_error_rate
+FROM ({DISTINCT_REQUESTS_SQL}) r
+"""
+
+WINDOWED_RATES_SQL = f"""
+SELECT to_timestamp(w * 300) AS window_start, to_timestamp(w * 300 + 300) AS window_end, count(*) AS requests,
+       coalesce(sum(n_items), 0) / 300.0 AS items_per_s, coalesce(avg(latency_s), 0) AS mean_latency_s,
+       coalesce(count(*) FILTER (WHERE status >= 500) / nullif(CAST(coalesce(sum(n_items), 0) + count(*) FILTER (WHERE status >= 500) AS DOUBLE), 0), 0) AS error_rate,
+       coalesce(count(*) FILTER (WHERE status >= 500) / nullif(CAST(count(*) AS DOUBLE), 0), 0) AS request_error_rate
+FROM (SELECT *, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS w FROM ({DISTINCT_REQUESTS_SQL}) r) x
+GROUP BY w
+"""
+
+THRESHOLD_ALERTS_SQL = f"""
+SELECT window_start, 'mean_latency_s' AS metric, mean_latency_s AS value, 0.25 AS threshold FROM ({WINDOWED_RATES_SQL}) a
+WHERE mean_latency_s > 0.25
+UNION ALL
+SELECT window_start, 'request_error_rate', request_error_rate, 0.02 FROM ({WINDOWED_RATES_SQL}) b WHERE request_error_rate > 0.02
+"""

@@ -9,7 +9,15 @@ from reelrank.config import source_tag
 from reelrank.operators import lists
 from reelrank.operators.ratings import latest_picks
 from reelrank.functions.catalog import normalized_genre_list
-from reelrank.plans.common import Inputs, lake
+from reelrank.plans.common import (
+    CLEAN_RATINGS_SQL,
+    CURRENT_LISTS_SQL,
+    GENRE_TOKENS_SQL,
+    LATEST_GENRE_PICKS_SQL,
+    MOVIES_WITH_YEAR_SQL,
+    Inputs,
+    lake,
+)
 
 # Versions of the two stored model runs compared by list_version_changes.
 OLDER_VERSION = "mf-2026-10-25"
@@ -159,3 +167,148 @@ def serving_lookup_by_user(spark: SparkSession, data_dir: str, user_id: int = 1)
     if not store.exists(name):
         write_serving_table(spark, data_dir)
     return lookup_serving_rows(spark, store.path(name), user_id)
+
+
+# Reference SQL (DuckDB) stating each job's result over the input tables.
+CURRENT_SERVED_LISTS_SQL = CURRENT_LISTS_SQL
+
+FLATTEN_SERVED_LISTS_SQL = """
+SELECT user_id, model_version, CAST(pos AS INTEGER) AS position, e.movie_id AS movie_id, e.score AS score
+FROM (SELECT user_id, model_version, unnest(recommendations) AS e, generate_subscripts(recommendations, 1) AS pos FROM served_lists) x
+"""
+
+SERVED_LIST_STATS_SQL = """
+SELECT count(*) AS total_users, coalesce(sum(len(recommendations)), 0) AS total_recommendations,
+       sum(len(recommendations)) / nullif(count(*), 0) AS avg_recommendations_per_user
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY generated_at DESC, model_version DESC) AS rn FROM served_lists) s
+WHERE rn = 1
+"""
+
+SERVED_USERS_SQL = "SELECT DISTINCT user_id FROM served_lists"
+
+ENRICH_LISTS_SQL = f"""
+SELECT c.user_id, c.rank, c.movie_id, m.title, m.genres, c.score
+FROM ({CURRENT_LISTS_SQL}) c JOIN movie_catalog m ON m.movie_id = c.movie_id
+"""
+
+EXCLUDE_SEEN_SQL = f"""
+SELECT user_id, rank, movie_id, score FROM (
+  SELECT c.user_id, CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rank) AS INTEGER) AS rank, c.movie_id, c.score
+  FROM ({CURRENT_LISTS_SQL}) c
+  WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_RATINGS_SQL}) r WHERE r.user_id = c.user_id AND r.movie_id = c.movie_id)
+) t WHERE rank <= 10
+"""
+
+DIVERSIFY_LISTS_SQL = f"""
+WITH first AS (SELECT movie_id, arg_min(genre, pos) AS first_genre FROM ({GENRE_TOKENS_SQL}) g GROUP BY movie_id),
+tagged AS (
+  SELECT c.*, f.first_genre,
+         f.first_genre IS NOT NULL AND row_number() OVER (PARTITION BY c.user_id, f.first_genre ORDER BY c.rank) > 3 AS demoted
+  FROM ({CURRENT_LISTS_SQL}) c LEFT JOIN first f ON f.movie_id = c.movie_id)
+SELECT user_id, rank, movie_id, score, first_genre FROM (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY demoted, rank) AS INTEGER) AS rank, movie_id, score, first_genre
+  FROM tagged) t WHERE rank <= 10
+"""
+
+RECENCY_DECAY_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY adjusted_score DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, score, adjusted_score
+FROM (SELECT c.user_id, c.movie_id, CAST(c.score AS DOUBLE) AS score,
+             CASE WHEN y.release_year IS NULL THEN CAST(c.score AS DOUBLE)
+                  ELSE c.score * exp(-0.1 * greatest(2026 - y.release_year, 0)) END AS adjusted_score
+      FROM ({CURRENT_LISTS_SQL}) c LEFT JOIN ({MOVIES_WITH_YEAR_SQL}) y ON y.movie_id = c.movie_id) t
+"""
+
+FILTER_ITEM_AGE_SQL = f"""
+SELECT * FROM (
+  SELECT c.user_id, CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rank) AS INTEGER) AS rank, c.movie_id, c.score, y.release_year
+  FROM ({CURRENT_LISTS_SQL}) c JOIN ({MOVIES_WITH_YEAR_SQL}) y ON y.movie_id = c.movie_id
+  WHERE 2026 - y.release_year <= 10) t WHERE rank <= 10
+"""
+
+FILTER_RESTRICTED_SQL = f"""
+SELECT c.user_id, CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rank) AS INTEGER) AS rank, c.movie_id, c.score
+FROM ({CURRENT_LISTS_SQL}) c LEFT JOIN age_limits a ON a.movie_id = c.movie_id LEFT JOIN member_profiles p ON p.user_id = c.user_id
+WHERE a.min_age IS NULL OR a.min_age = 0 OR (p.age IS NOT NULL AND p.age >= a.min_age)
+"""
+
+FILTER_GENRE_SQL = f"""
+SELECT * FROM (
+  SELECT c.user_id, CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rank) AS INTEGER) AS rank, c.movie_id, c.score
+  FROM ({CURRENT_LISTS_SQL}) c
+  WHERE c.movie_id IN (SELECT movie_id FROM ({GENRE_TOKENS_SQL}) g WHERE genre IN ('comedy', 'drama'))) t WHERE rank <= 10
+"""
+
+PAGINATE_LISTS_SQL = f"SELECT user_id, rank, movie_id, score FROM ({CURRENT_LISTS_SQL}) c WHERE rank BETWEEN 6 AND 10"
+
+PERSONALIZE_LISTS_SQL = f"""
+WITH prefs AS (SELECT user_id, unnest(genres) AS genre FROM ({LATEST_GENRE_PICKS_SQL}) p WHERE len(genres) > 0),
+scored AS (
+  SELECT c.user_id, c.movie_id, CAST(c.score AS DOUBLE) AS score,
+         (SELECT count(*) FROM ({GENRE_TOKENS_SQL}) g JOIN prefs q ON q.genre = g.genre
+          WHERE g.movie_id = c.movie_id AND q.user_id = c.user_id) AS overlap
+  FROM ({CURRENT_LISTS_SQL}) c JOIN movie_catalog m ON m.movie_id = c.movie_id
+  WHERE c.user_id IN (SELECT user_id FROM prefs))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY adjusted_score DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, score, adjusted_score
+FROM (SELECT *, score * (1 + 0.1 * overlap) AS adjusted_score FROM scored) t
+"""
+
+USER_LIST_LOOKUP_SQL = f"""
+SELECT r.user_id,
+       coalesce((SELECT list({{'movie_id': c.movie_id, 'score': c.score}} ORDER BY c.rank) FROM ({CURRENT_LISTS_SQL}) c
+                 WHERE c.user_id = r.user_id AND c.rank <= 10), []) AS recommendations
+FROM (SELECT DISTINCT user_id FROM api_requests WHERE endpoint = '/recommendations' AND user_id IS NOT NULL) r
+"""
+
+LIST_VERSION_CHANGES_SQL = """
+WITH rows AS (SELECT DISTINCT ON (user_id, model_version) * FROM served_lists
+              WHERE model_version IN ('mf-2026-10-25', 'mf-2026-11-15')),
+ranked AS (
+  SELECT user_id, model_version, movie_id,
+         row_number() OVER (PARTITION BY user_id, model_version ORDER BY score DESC NULLS LAST, movie_id) AS rank
+  FROM (SELECT user_id, model_version, e.movie_id AS movie_id, max(e.score) AS score
+        FROM (SELECT user_id, model_version, unnest(recommendations) AS e FROM rows) x
+        WHERE e.movie_id IS NOT NULL GROUP BY ALL) d),
+n AS (SELECT user_id, movie_id FROM ranked WHERE rank <= 10 AND model_version = 'mf-2026-11-15'),
+o AS (SELECT user_id, movie_id FROM ranked WHERE rank <= 10 AND model_version = 'mf-2026-10-25'),
+counts AS (
+  SELECT coalesce(n.user_id, o.user_id) AS user_id,
+         count(*) FILTER (WHERE o.movie_id IS NOT NULL AND n.movie_id IS NOT NULL) AS kept,
+         count(*) FILTER (WHERE o.movie_id IS NULL) AS added,
+         count(*) FILTER (WHERE n.movie_id IS NULL) AS dropped
+  FROM n FULL JOIN o ON n.user_id = o.user_id AND n.movie_id = o.movie_id GROUP BY 1),
+both_users AS (SELECT user_id FROM rows GROUP BY user_id HAVING count(DISTINCT model_version) = 2)
+SELECT b.user_id, CAST(coalesce(kept, 0) AS INTEGER) AS kept, CAST(coalesce(added, 0) AS INTEGER) AS added,
+       CAST(coalesce(dropped, 0) AS INTEGER) AS dropped,
+       kept / nullif(CAST(kept + added + dropped AS DOUBLE), 0) AS jaccard
+FROM both_users b LEFT JOIN counts c ON c.user_id = b.user_id
+"""
+
+BUSINESS_METRICS_SQL = f"""
+SELECT release_year, count(*) AS entries, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER () AS share, 2026 - release_year < 5 AS is_recent
+FROM ({CURRENT_LISTS_SQL}) c JOIN ({MOVIES_WITH_YEAR_SQL}) y ON y.movie_id = c.movie_id
+WHERE c.rank <= 10 AND y.release_year IS NOT NULL
+GROUP BY release_year
+"""
+
+RECOMMENDATION_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT c.user_id, CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rank) AS INTEGER) AS rank, c.movie_id, m.title, c.score
+  FROM ({CURRENT_LISTS_SQL}) c
+  JOIN movie_catalog m ON m.movie_id = c.movie_id
+  LEFT JOIN age_limits a ON a.movie_id = c.movie_id
+  LEFT JOIN member_profiles p ON p.user_id = c.user_id
+  WHERE c.user_id IN (SELECT user_id FROM api_requests WHERE endpoint = '/recommendations')
+    AND NOT EXISTS (SELECT 1 FROM ({CLEAN_RATINGS_SQL}) r WHERE r.user_id = c.user_id AND r.movie_id = c.movie_id)
+    AND (a.min_age IS NULL OR a.min_age = 0 OR (p.age IS NOT NULL AND p.age >= a.min_age))) t
+WHERE rank <= 10
+"""
+
+WRITE_SERVING_TABLE_SQL = f"""
+SELECT c.user_id, c.rank, c.movie_id, m.title, c.score
+FROM ({CURRENT_LISTS_SQL}) c JOIN movie_catalog m ON m.movie_id = c.movie_id
+"""
+
+SERVING_LOOKUP_BY_USER_SQL = f"SELECT * FROM ({WRITE_SERVING_TABLE_SQL}) s WHERE user_id = 1"

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from reelrank.config import source_tag
 from reelrank.operators import coldstart, evaluate, lists, scoring, stats
 from reelrank.operators.ratings import new_members
-from reelrank.plans.common import Inputs, lake
+from reelrank.plans.common import (
+    CLEAN_RATINGS_SQL,
+    CURRENT_LISTS_SQL,
+    GENRE_TOKENS_SQL,
+    SPLIT_RATINGS_SQL,
+    Inputs,
+    lake,
+)
 from reelrank.plans.serving import current_preferences
 from reelrank.operators.telemetry import SECONDS_PER_DAY
 
@@ -161,3 +168,142 @@ def cold_start_genre_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     genre_scores = stats.genre_popularity(clean, src.movies)
     prefs = current_preferences(spark, data_dir)
     return coldstart.genre_blend(fresh, popularity, genre_scores, src.movies, prefs, 10, 0.5)
+
+
+# Reference SQL (DuckDB) stating each job's result over the input tables.
+_TEST_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'test'"
+_TRAIN_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'train'"
+# Dot product of a member's and a movie's stored features, in DOUBLE.
+_DOT_SQL = "list_sum(list_transform(list_zip(u.features, m.features), lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE)))"
+
+NEW_USERS_SQL = f"""
+SELECT DISTINCT user_id FROM (SELECT user_id FROM member_profiles UNION ALL SELECT user_id FROM ({CLEAN_RATINGS_SQL}) c) a
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM member_vectors)
+"""
+
+PREDICT_FROM_STORED_MODEL_SQL = f"""
+SELECT t.user_id, t.movie_id, t.rating, {_DOT_SQL} AS prediction
+FROM ({_TEST_SQL}) t JOIN member_vectors u ON u.user_id = t.user_id JOIN movie_vectors m ON m.movie_id = t.movie_id
+"""
+
+RMSE_STORED_MODEL_SQL = f"""
+SELECT sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(*) AS scored_rows, (SELECT count(*) FROM ({_TEST_SQL}) t) AS test_rows
+FROM ({PREDICT_FROM_STORED_MODEL_SQL}) p
+"""
+
+MAE_STORED_MODEL_SQL = f"SELECT avg(abs(rating - prediction)) AS mae, count(*) AS scored_rows FROM ({PREDICT_FROM_STORED_MODEL_SQL}) p"
+
+PREDICTION_PROFILE_SQL = f"""
+SELECT rating, floor(prediction / 0.5) * 0.5 AS bin_start, count(*) AS n, avg(prediction - rating) AS bias,
+       avg(abs(prediction - rating)) AS mae
+FROM ({PREDICT_FROM_STORED_MODEL_SQL}) p GROUP BY ALL
+"""
+
+DAILY_MODEL_RMSE_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(t.rated_epoch / 86400) AS INTEGER) AS day,
+       sqrt(avg((t.rating - {_DOT_SQL}) ^ 2)) AS rmse, count(*) AS n
+FROM ({_TEST_SQL}) t JOIN member_vectors u ON u.user_id = t.user_id JOIN movie_vectors m ON m.movie_id = t.movie_id
+GROUP BY 1
+"""
+
+RECOMMEND_FROM_STORED_MODEL_SQL = f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
+  SELECT u.user_id, m.movie_id, {_DOT_SQL} AS score,
+         row_number() OVER (PARTITION BY u.user_id ORDER BY {_DOT_SQL} DESC, m.movie_id) AS rank
+  FROM member_vectors u, movie_vectors m) t
+WHERE rank <= 10
+"""
+
+RECOMMEND_FOR_REQUESTED_MEMBERS_SQL = f"""
+SELECT * FROM ({RECOMMEND_FROM_STORED_MODEL_SQL}) r
+WHERE user_id IN (SELECT user_id FROM api_requests WHERE endpoint = '/recommendations')
+"""
+
+PRECISION_AT_K_SQL = f"""
+SELECT avg(hits / 10.0) AS precision_at_k, count(*) AS users FROM (
+  SELECT c.user_id, count(*) FILTER (WHERE c.rank <= 10 AND r.user_id IS NOT NULL) AS hits
+  FROM ({CURRENT_LISTS_SQL}) c
+  LEFT JOIN (SELECT DISTINCT user_id, movie_id FROM ({_TEST_SQL}) t WHERE rating >= 4.0) r
+    ON r.user_id = c.user_id AND r.movie_id = c.movie_id
+  GROUP BY c.user_id) u
+"""
+
+RECALL_AT_K_SQL = f"""
+SELECT avg(found / total) AS recall_at_k, count(*) AS users FROM (
+  SELECT r.user_id, CAST(count(c.movie_id) AS DOUBLE) AS found, count(*) AS total
+  FROM (SELECT DISTINCT user_id, movie_id FROM ({_TEST_SQL}) t WHERE rating >= 4.0) r
+  LEFT JOIN (SELECT * FROM ({CURRENT_LISTS_SQL}) c WHERE rank <= 10) c ON c.user_id = r.user_id AND c.movie_id = r.movie_id
+  GROUP BY r.user_id) u
+"""
+
+USER_COVERAGE_SQL = f"""
+WITH t AS (SELECT DISTINCT user_id FROM ({_TEST_SQL}) t), l AS (SELECT DISTINCT user_id FROM ({CURRENT_LISTS_SQL}) c)
+SELECT (SELECT count(*) FROM l) / nullif(CAST((SELECT count(*) FROM t) AS DOUBLE), 0) AS coverage,
+       (SELECT count(*) FROM l JOIN t USING (user_id)) / nullif(CAST((SELECT count(*) FROM t) AS DOUBLE), 0) AS test_user_coverage
+"""
+
+LIST_GENRE_PROFILE_SQL = f"""
+SELECT user_id, sum(genre_count) AS total_genres,
+       list({{'genre': genre, 'genre_count': genre_count}} ORDER BY genre) AS genre_distribution,
+       -sum((genre_count / t) * log2(genre_count / t)) AS diversity_score
+FROM (SELECT user_id, genre, count(*) AS genre_count, CAST(sum(count(*)) OVER (PARTITION BY user_id) AS DOUBLE) AS t
+      FROM ({CURRENT_LISTS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id)
+      WHERE c.rank <= 10 GROUP BY user_id, genre) x
+GROUP BY user_id
+"""
+
+MEAN_LIST_DIVERSITY_SQL = f"SELECT avg(diversity_score) AS diversity, count(*) AS users FROM ({LIST_GENRE_PROFILE_SQL}) p"
+
+BASELINE_MEAN_RMSE_SQL = f"""
+WITH m AS (SELECT avg(rating) AS train_mean FROM ({_TRAIN_SQL}) t)
+SELECT (SELECT train_mean FROM m) AS train_mean,
+       sqrt(avg((rating - (SELECT train_mean FROM m)) ^ 2)) AS test_rmse,
+       avg(abs(rating - (SELECT train_mean FROM m))) AS test_mae, count(*) AS test_rows
+FROM ({_TEST_SQL}) t
+"""
+
+_POPULARITY_SQL = f"SELECT movie_id, sum(rating) AS score FROM ({CLEAN_RATINGS_SQL}) c GROUP BY movie_id"
+
+COLD_START_LISTS_SQL = f"""
+SELECT n.user_id,
+       (SELECT list({{'movie_id': movie_id, 'score': score}} ORDER BY score DESC, movie_id) FROM (
+          SELECT * FROM (SELECT * FROM ({_POPULARITY_SQL}) p ORDER BY score DESC, movie_id LIMIT 20) top
+          WHERE movie_id IN (SELECT movie_id FROM movie_catalog) ORDER BY score DESC, movie_id LIMIT 10) l) AS recommendations
+FROM ({NEW_USERS_SQL}) n
+"""
+
+COLD_START_DETAILED_SQL = f"""
+SELECT n.user_id,
+       (SELECT list({{'movie_id': movie_id, 'title': title, 'genres': genres, 'score': score}} ORDER BY score DESC, movie_id) FROM (
+          SELECT p.movie_id, m.title, m.genres, p.score FROM ({_POPULARITY_SQL}) p JOIN movie_catalog m ON m.movie_id = p.movie_id
+          ORDER BY p.score DESC, p.movie_id LIMIT 20) l) AS recommendations
+FROM ({NEW_USERS_SQL}) n
+"""
+
+COLD_START_UNSEEN_SQL = f"""
+WITH pop AS (SELECT * FROM ({_POPULARITY_SQL}) p WHERE movie_id IN (SELECT movie_id FROM movie_catalog)),
+ranked AS (
+  SELECT n.user_id, p.movie_id, p.score, row_number() OVER (PARTITION BY n.user_id ORDER BY p.score DESC, p.movie_id) AS rank
+  FROM ({NEW_USERS_SQL}) n, pop p
+  WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_RATINGS_SQL}) c WHERE c.user_id = n.user_id AND c.movie_id = p.movie_id))
+SELECT n.user_id, coalesce((SELECT list({{'movie_id': r.movie_id, 'score': r.score}} ORDER BY r.rank) FROM ranked r
+                             WHERE r.user_id = n.user_id AND r.rank <= 10), []) AS recommendations
+FROM ({NEW_USERS_SQL}) n
+"""
+
+EVALUATION_REPORT_SQL = f"""
+WITH lists AS ({RECOMMEND_FROM_STORED_MODEL_SQL}),
+     errs AS (SELECT sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg(abs(rating - prediction)) AS mae
+              FROM ({PREDICT_FROM_STORED_MODEL_SQL}) p),
+     prec AS (SELECT avg(hits / 10.0) AS precision_at_k FROM (
+                SELECT l.user_id, count(r.user_id) AS hits FROM lists l
+                LEFT JOIN (SELECT DISTINCT user_id, movie_id FROM ({_TEST_SQL}) t WHERE rating >= 4.0) r
+                  ON r.user_id = l.user_id AND r.movie_id = l.movie_id GROUP BY l.user_id) h),
+     cov AS (SELECT (SELECT count(DISTINCT user_id) FROM lists) / nullif(CAST(count(DISTINCT user_id) AS DOUBLE), 0) AS coverage
+             FROM ({_TEST_SQL}) t),
+     div AS (SELECT avg(d) AS diversity FROM (
+               SELECT user_id, -sum((c / t) * log2(c / t)) AS d FROM (
+                 SELECT user_id, genre, count(*) AS c, CAST(sum(count(*)) OVER (PARTITION BY user_id) AS DOUBLE) AS t
+                 FROM lists JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id) GROUP BY user_id, genre) x GROUP BY user_id) y)
+SELECT rmse, mae, precision_at_k, coverage, diversity FROM errs, prec, cov, div
+"""

@@ -41,8 +41,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream, in file order, with its declared schema."""
+    """Read one input table as a file stream, in file order, with its declared schema.
+
+    The stream watches ``data_dir`` and picks up the table's file, or the part
+    files of a table stored as a folder of that name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of part files rather than a single file."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return False
+    return any(f.rstrip("/") != path.rstrip("/") and not f.endswith(f"/{path.rsplit('/', 1)[-1]}") for f in files)

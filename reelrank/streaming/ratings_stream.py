@@ -64,7 +64,7 @@ def ratings_upsert_stream(spark: SparkSession, data_dir: str, max_files: int | N
     lake = Lake(spark)
     table_path = lake.path(f"streams/ratings/{tag}/table")
     quarantine_path = lake.path(f"streams/ratings/{tag}/quarantine")
-    checkpoint = f"{checkpoint_root(spark)}/streams/ratings/{tag}/state"
+    checkpoint = lake.path(f"streams/ratings/{tag}/_state")
     query = (
         read_stream(spark, data_dir, "user_ratings", max_files)
         .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, table_path, quarantine_path))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.config import checkpoint_root, source_tag
+from reelrank.config import source_tag
 from reelrank.operators import telemetry
 from reelrank.sources.lake import Lake
 from reelrank.sources.tables import SCHEMAS, read_stream
@@ -39,11 +39,14 @@ class StreamPaths:
 
     def __init__(self, spark: SparkSession, name: str, data_dir: str):
         tag = source_tag(data_dir)
-        base = f"{checkpoint_root(spark)}/streams/{name}/{tag}"
-        self.checkpoint = f"{base}/state"
-        self.control = f"{base}/control"
-        self.output_name = f"streams/{name}/{tag}"
-        self.output = Lake(spark).path(self.output_name)
+        lake = Lake(spark)
+        # A stream's state and end marker live beside its output table, so they are
+        # resumed, replaced and moved together.
+        base = lake.path(f"streams/{name}/{tag}")
+        self.checkpoint = f"{base}/_state"
+        self.control = f"{base}/_control"
+        self.output_name = f"streams/{name}/{tag}/table"
+        self.output = lake.path(self.output_name)
 
 
 def _ensure_control(spark: SparkSession, paths: StreamPaths) -> None:
@@ -60,7 +63,9 @@ def _log_with_marker(spark: SparkSession, data_dir: str, paths: StreamPaths, max
 
 def _distinct_requests(events: DataFrame) -> DataFrame:
     watermarked = events.withWatermark("ts", LATENESS)
-    real = watermarked.where(F.col("endpoint") != F.lit(END_OF_STREAM))
+    # Markers are recognised by their event time: a filter on the event-time column stays
+    # above the watermark, so the marker still advances it before being dropped.
+    real = watermarked.where(F.col("ts") < F.lit(END_OF_STREAM_TS))
     return real.dropDuplicatesWithinWatermark(["request_id"])
 
 
