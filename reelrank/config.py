@@ -26,15 +26,16 @@ def lake_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the lake root is registered
-    as the checkpoint directory so ``DataFrame.checkpoint`` and streaming
-    queries have durable storage.
+    When the session names none (and no checkpoint directory was set on the
+    context), a folder under the lake root is registered as the checkpoint
+    directory so ``DataFrame.checkpoint`` and ALS have durable storage.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
         root = lake_root(spark) + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

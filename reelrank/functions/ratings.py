@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal number as typed: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Characters a decimal number is written with, and the white space stripped around it.
+DECIMAL_CHARS = "0123456789+-."
+WHITE_SPACE = " \t\n\r\f\u000b"
 # Epoch values above this are milliseconds, not seconds.
 MILLISECOND_EPOCH_FLOOR = 100_000_000_000
 # Valid star ratings, inclusive.
@@ -21,13 +24,20 @@ OUT_OF_RANGE = "out_of_range"
 
 def stripped(text: Column) -> Column:
     """``text`` without surrounding white space (tabs and newlines included)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def rating_number(raw: Column) -> Column:
-    """The typed rating as a DOUBLE, or NULL when the text is not a decimal number."""
+    """The typed rating as a DOUBLE, or NULL when the text is not a decimal number.
+
+    Equivalent to matching ``DECIMAL_PATTERN`` and casting, without a regex:
+    among texts the DOUBLE cast accepts, the only ones that are not plain
+    decimals ('NaN', 'Infinity', exponents, type suffixes, hex) contain a
+    character other than digits, sign and dot.
+    """
     text = stripped(raw)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    return F.when(plain, text.try_cast("double"))
 
 
 def reject_reason(user_id: Column, movie_id: Column, raw_rating: Column) -> Column:
