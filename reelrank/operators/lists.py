@@ -38,16 +38,6 @@ def _by_score_then_movie(left: Column, right: Column) -> Column:
     )
 
 
-def ranked_entries(entries: Column) -> Column:
-    """A stored list re-ranked: NULL movies dropped, one entry per movie (its best score),
-    ordered by score descending then movie_id ascending. Works inside the row, no shuffle."""
-    ordered = F.array_sort(F.filter(entries, lambda e: e["movie_id"].isNotNull()), _by_score_then_movie)
-    return F.filter(
-        ordered,
-        lambda e, i: ~F.exists(F.slice(ordered, F.lit(1), i), lambda earlier: earlier["movie_id"] == e["movie_id"]),
-    )
-
-
 def current_list_rows(served: DataFrame) -> DataFrame:
     """Each member's newest stored list as stored: latest generated_at, then greater model_version."""
     newest = F.max_by(
@@ -56,19 +46,23 @@ def current_list_rows(served: DataFrame) -> DataFrame:
     return served.groupBy("user_id").agg(newest.alias("row")).select("user_id", "row.*")
 
 
-def current_list_arrays(served: DataFrame) -> DataFrame:
-    """Each member's newest list, re-ranked, as one array per member."""
-    return current_list_rows(served).select("user_id", ranked_entries(F.col("recommendations")).alias("entries"))
+def ranked_list_entries(lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored lists (one per ``keys``) re-ranked as flat entries.
+
+    NULL movies are dropped, a movie listed twice keeps its best score, and
+    entries are numbered by score descending, then movie_id ascending. After
+    the shuffle that produced one list per member, the per-movie reduction and
+    the ranking window reuse the same ``user_id`` partitioning.
+    """
+    entries = lists.select(*keys, F.explode("recommendations").alias("e")).where(F.col("e.movie_id").isNotNull())
+    best = entries.groupBy(*keys, F.col("e.movie_id").alias("movie_id")).agg(F.max("e.score").alias("score"))
+    window = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("score"), F.asc("movie_id"))
+    return best.withColumn("rank", F.row_number().over(window).cast("int"))
 
 
 def current_lists(served: DataFrame) -> DataFrame:
     """Flat current-list entries ``user_id, rank, movie_id, score``; empty lists give no rows."""
-    return current_list_arrays(served).select("user_id", F.posexplode("entries").alias("pos", "entry")).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("entry.movie_id").alias("movie_id"),
-        F.col("entry.score").alias("score"),
-    )
+    return ranked_list_entries(current_list_rows(served), ["user_id"]).select("user_id", "rank", "movie_id", "score")
 
 
 def flatten_lists(served: DataFrame) -> DataFrame:
@@ -224,33 +218,34 @@ def requested_members(requests: DataFrame, endpoint: str = "/recommendations") -
 
 def lookup_lists(requested: DataFrame, served: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` current entries for each requested member; unknown members get []."""
-    lists = current_list_arrays(served)
-    return requested.join(lists, "user_id", "left").select(
-        "user_id", F.coalesce(F.slice("entries", 1, n), empty_entries()).alias("recommendations")
+    firsts = current_lists(served).where(F.col("rank") <= n).join(requested, "user_id", "left_semi")
+    nested = nest_entries(firsts)
+    return requested.join(nested, "user_id", "left").select(
+        "user_id", F.coalesce("recommendations", empty_entries()).alias("recommendations")
     )
 
 
 def version_changes(served: DataFrame, older: str, newer: str, k: int = 10) -> DataFrame:
     """How many top-k movies the newer list version kept, added and dropped per member."""
-    tops = served.where(F.col("model_version").isin(older, newer)).select(
-        "user_id",
-        "model_version",
-        F.transform(F.slice(ranked_entries(F.col("recommendations")), 1, k), lambda e: e["movie_id"]).alias("top"),
+    versions = served.where(F.col("model_version").isin(older, newer))
+    both = versions.groupBy("user_id").agg(F.count_distinct("model_version").alias("n")).where("n = 2").select("user_id")
+    tops = ranked_list_entries(versions, ["user_id", "model_version"]).where(F.col("rank") <= k)
+    per_movie = tops.groupBy("user_id", "movie_id").agg(
+        F.max(F.col("model_version") == older).alias("in_old"), F.max(F.col("model_version") == newer).alias("in_new")
     )
-    pair = tops.groupBy("user_id").agg(
-        F.first(F.when(F.col("model_version") == older, F.col("top")), ignorenulls=True).alias("old"),
-        F.first(F.when(F.col("model_version") == newer, F.col("top")), ignorenulls=True).alias("new"),
+    counts = per_movie.groupBy("user_id").agg(
+        F.count_if(F.col("in_old") & F.col("in_new")).alias("kept"),
+        F.count_if(~F.col("in_old") & F.col("in_new")).alias("added"),
+        F.count_if(F.col("in_old") & ~F.col("in_new")).alias("dropped"),
     )
-    both = pair.where(F.col("old").isNotNull() & F.col("new").isNotNull())
-    union_size = F.size(F.array_union("old", "new"))
-    return both.select(
+    joined = both.join(counts, "user_id", "left").na.fill(0, ["kept", "added", "dropped"])
+    union_size = (F.col("kept") + F.col("added") + F.col("dropped")).cast("double")
+    return joined.select(
         "user_id",
-        F.size(F.array_intersect("old", "new")).cast("int").alias("kept"),
-        F.size(F.array_except("new", "old")).cast("int").alias("added"),
-        F.size(F.array_except("old", "new")).cast("int").alias("dropped"),
-        F.try_divide(F.size(F.array_intersect("old", "new")).cast("double"), F.nullif(union_size, F.lit(0)).cast("double")).alias(
-            "jaccard"
-        ),
+        F.col("kept").cast("int").alias("kept"),
+        F.col("added").cast("int").alias("added"),
+        F.col("dropped").cast("int").alias("dropped"),
+        (F.col("kept") / F.nullif(union_size, F.lit(0.0))).alias("jaccard"),
     )
 
 
