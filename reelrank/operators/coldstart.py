@@ -48,15 +48,18 @@ def unseen_popular(new_users: DataFrame, popularity: DataFrame, movies: DataFram
     """Each new member's n most popular catalogued movies they have not rated.
 
     A member who rated h catalogued movies can lose at most h of the popular
-    list, so only the first n + h places are candidates for them. Candidate
-    places are generated per member and joined to the ranked list, which is
-    bounded by n plus the longest history among new members; the members'
-    own ratings are then removed by an anti join. Work is linear in the
-    members' histories and no member is paired with the whole catalogue.
+    list, so only its first n + h places are candidates for them. Places are
+    generated per member and joined to the popularity ranking of catalogued
+    movies (one row per catalogued movie, so bounded by the catalogue and
+    broadcast); the members' own ratings are then removed by an anti join.
+    Work is linear in the members' histories and no member is paired with
+    the whole catalogue.
     """
     catalogued = popularity.select("movie_id", F.col("popularity_score").alias("score")).join(
         movies.select("movie_id"), "movie_id", "left_semi"
     )
+    # One row per catalogued movie: a catalogue-bounded set ranked in one window.
+    ranked = catalogued.withColumn("place", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("movie_id"))))
     history = (
         clean.select("user_id", "movie_id")
         .join(movies.select("movie_id"), "movie_id", "left_semi")
@@ -65,10 +68,6 @@ def unseen_popular(new_users: DataFrame, popularity: DataFrame, movies: DataFram
     depth = new_users.join(history.groupBy("user_id").agg(F.count(F.lit(1)).alias("h")), "user_id", "left").select(
         "user_id", (F.lit(n) + F.coalesce(F.col("h"), F.lit(0))).alias("depth")
     )
-    deepest = depth.agg(F.max("depth")).first()[0] or n
-    ranked = _top(catalogued, int(deepest)).withColumn(
-        "place", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("movie_id")))
-    )
     places = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("place"))
     candidates = places.join(F.broadcast(ranked), "place").join(history, ["user_id", "movie_id"], "left_anti")
     top = rerank(candidates, ["place"], n)

@@ -131,7 +131,9 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = lake(spark)
     name = f"stored_model_report/{source_tag(data_dir)}"
     members, movies = _vectors(src)
-    test = src.part("test")
+    # The test split and the lists feed several measures; writing them once cuts the lineage
+    # so each measure scans a table instead of re-cleaning the raw ratings.
+    test = store.write(src.part("test"), f"{name}/test")
     predictions = scoring.predict_pairs(test.select("user_id", "movie_id", "rating"), members, movies)
     top = store.write(scoring.top_k_from_vectors(members, movies, 10), f"{name}/lists")
     return store.write(evaluate.report(predictions, top, test, src.movies, 10), f"{name}/metrics")
