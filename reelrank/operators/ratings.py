@@ -97,43 +97,48 @@ QUALITY_CHECKS = [
 def quality_report(raw: DataFrame, movies: DataFrame, members: DataFrame) -> DataFrame:
     """Violation counts per check over raw rating lines; a line may count in several checks.
 
-    One pass flags each line; the lines are then grouped by their full value
-    (NULL equal to NULL) so repeats and every flag are summed in one
-    aggregation, and the eight totals are unpivoted into rows.
+    Raw lines are shuffled once. Each line is first flagged against the
+    catalogue's movie ids (a catalogue-sized, broadcast join), then lines are
+    grouped by their full value (NULL equal to NULL), which counts repeats and
+    feeds every line-level check in one aggregate. Unknown members are found
+    from per-member line counts, combined map-side, joined with the member ids
+    by a left outer join (an anti join would be pushed below the aggregation
+    and shuffle every line again).
     """
-    value = rating_number(F.col("rating"))
-    known_movies = movies.select(F.col("movie_id").alias("catalog_movie_id")).distinct()
-    known_users = members.select(F.col("user_id").alias("profile_user_id")).distinct()
-    flagged = (
-        raw.join(known_movies, raw["movie_id"] == known_movies["catalog_movie_id"], "left")
-        .join(known_users, raw["user_id"] == known_users["profile_user_id"], "left")
-        .select(
-            "user_id",
-            "movie_id",
-            "rating",
-            "rated_epoch",
-            (F.col("user_id").isNull() | F.col("movie_id").isNull()).alias("null_key"),
-            value.isNull().alias("not_a_number"),
-            ((value < 1) | (value > 5)).alias("out_of_range"),
-            (F.col("movie_id").isNotNull() & F.col("catalog_movie_id").isNull()).alias("unknown_movie"),
-            (F.col("user_id").isNotNull() & F.col("profile_user_id").isNull()).alias("unknown_user"),
-            F.col("rated_epoch").isNull().alias("null_time"),
-            (F.col("rated_epoch") > MILLISECOND_EPOCH_FLOOR).alias("millisecond_time"),
-        )
+    catalogued = movies.select(F.col("movie_id").alias("known_movie_id")).distinct()
+    flagged = raw.join(catalogued, raw["movie_id"] == catalogued["known_movie_id"], "left").select(
+        "user_id",
+        "movie_id",
+        "rating",
+        "rated_epoch",
+        (F.col("movie_id").isNotNull() & F.col("known_movie_id").isNull()).alias("unknown_movie"),
     )
-    flags = [c for c in QUALITY_CHECKS if c != "repeated_row"]
-    per_line = flagged.groupBy("user_id", "movie_id", "rating", "rated_epoch").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in flags],
+    lines = flagged.groupBy("user_id", "movie_id", "rating", "rated_epoch", "unknown_movie").agg(
+        F.count(F.lit(1)).alias("copies")
     )
-    totals = per_line.agg(
+    value = rating_number(F.col("rating"))
+
+    def weighted(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies")).otherwise(0)), F.lit(0)).cast("bigint")
+
+    per_line = lines.agg(
+        weighted(F.col("user_id").isNull() | F.col("movie_id").isNull()).alias("null_key"),
+        weighted(value.isNull()).alias("not_a_number"),
+        weighted((value < 1) | (value > 5)).alias("out_of_range"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
-        *[
-            F.coalesce(F.sum(F.when(F.col(c), F.col("copies")).otherwise(0)), F.lit(0)).cast("bigint").alias(c)
-            for c in flags
-        ],
+        weighted(F.col("unknown_movie")).alias("unknown_movie"),
+        weighted(F.col("rated_epoch").isNull()).alias("null_time"),
+        weighted(F.col("rated_epoch") > MILLISECOND_EPOCH_FLOOR).alias("millisecond_time"),
+    )
+    per_member = raw.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("copies"))
+    profiled = members.select(F.col("user_id").alias("profiled_user_id")).distinct()
+    unknown_user = (
+        per_member.join(profiled, per_member["user_id"] == profiled["profiled_user_id"], "left")
+        .where(F.col("profiled_user_id").isNull())
+        .agg(F.lit("unknown_user").alias("check"), F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations"))
     )
-    return totals.unpivot([], QUALITY_CHECKS, "check", "violations")
+    line_checks = [c for c in QUALITY_CHECKS if c != "unknown_user"]
+    return per_line.unpivot([], line_checks, "check", "violations").unionByName(unknown_user)
 
 
 def with_split(clean: DataFrame, train_below: int = 80, validation_below: int | None = None) -> DataFrame:

@@ -56,6 +56,13 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame) -> None:
-    """Fail unless both DataFrames hold the same multiset of rows."""
-    if not expected.exceptAll(actual).isEmpty() or not actual.exceptAll(expected).isEmpty():
+    """Fail unless both DataFrames hold the same multiset of rows.
+
+    One shuffle: rows of both sides are grouped by value (NULL equal to NULL)
+    with +1 and -1 weights; any group whose weights do not cancel differs.
+    """
+    columns = expected.columns
+    signed = expected.select(*columns, F.lit(1).alias("_side")).unionByName(actual.select(*columns, F.lit(-1).alias("_side")))
+    differing = signed.groupBy(*columns).agg(F.sum("_side").alias("_balance")).where(F.col("_balance") != 0)
+    if not differing.isEmpty():
         raise AssertionError("round trip changed the rows")
