@@ -312,3 +312,36 @@ FROM ({CURRENT_LISTS_SQL}) c JOIN movie_catalog m ON m.movie_id = c.movie_id
 """
 
 SERVING_LOOKUP_BY_USER_SQL = f"SELECT * FROM ({WRITE_SERVING_TABLE_SQL}) s WHERE user_id = 1"
+
+
+def list_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each member's current list is: clean ratings made after it was written.
+
+    One row per member with a current list: when it was written, the member's
+    latest rating time, how many clean ratings came after the list, and
+    whether any did (the list no longer reflects the member's taste).
+    """
+    src = Inputs(spark, data_dir)
+    newest = lists.current_list_rows(src.served).select("user_id", "generated_at")
+    rated = src.clean().select("user_id", F.timestamp_seconds("rated_epoch").alias("rated_at"))
+    per_member = (
+        newest.join(rated, "user_id", "left")
+        .groupBy("user_id", "generated_at")
+        .agg(
+            F.max("rated_at").alias("last_rated_at"),
+            F.count_if(F.col("rated_at") > F.col("generated_at")).alias("ratings_since_list"),
+        )
+    )
+    return per_member.withColumn("is_stale", F.col("ratings_since_list") > 0)
+
+
+LIST_FRESHNESS_SQL = f"""
+SELECT n.user_id, n.generated_at, max(to_timestamp(c.rated_epoch)) AS last_rated_at,
+       count(*) FILTER (WHERE to_timestamp(c.rated_epoch) > n.generated_at) AS ratings_since_list,
+       count(*) FILTER (WHERE to_timestamp(c.rated_epoch) > n.generated_at) > 0 AS is_stale
+FROM (SELECT user_id, generated_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY generated_at DESC, model_version DESC) AS rn
+        FROM served_lists) s WHERE rn = 1) n
+LEFT JOIN ({CLEAN_RATINGS_SQL}) c ON c.user_id = n.user_id
+GROUP BY n.user_id, n.generated_at
+"""

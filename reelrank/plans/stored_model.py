@@ -309,3 +309,61 @@ WITH lists AS ({RECOMMEND_FROM_STORED_MODEL_SQL}),
                  FROM lists JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id) GROUP BY user_id, genre) x GROUP BY user_id) y)
 SELECT rmse, mae, precision_at_k, coverage, diversity FROM errs, prec, cov, div
 """
+
+
+# Activity bands by number of clean ratings: (name, lowest count, highest count or None).
+ACTIVITY_BANDS = [("1-19", 1, 19), ("20-99", 20, 99), ("100-499", 100, 499), ("500+", 500, None)]
+
+
+def _band(count: F.Column) -> F.Column:
+    band = None
+    for name, low, high in ACTIVITY_BANDS:
+        cond = count >= low if high is None else count.between(low, high)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return band
+
+
+def member_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored model and the served lists cover members by activity.
+
+    Members with clean ratings are banded by their number of ratings; per
+    band: members, members with a vector, members with a current list, and
+    the stored model's RMSE and scored pairs on the band's test ratings.
+    """
+    src = Inputs(spark, data_dir)
+    members, movies = _vectors(src)
+    counts = src.clean().groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select("user_id", _band(F.col("n")).alias("band"))
+    listed = src.current().select("user_id").distinct().withColumn("listed", F.lit(True))
+    vectored = members.select("user_id").withColumn("has_vector", F.lit(True))
+    per_member = counts.join(listed, "user_id", "left").join(vectored, "user_id", "left")
+    reach = per_member.groupBy("band").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("has_vector")).alias("with_vector"),
+        F.count_if(F.col("listed")).alias("with_list"),
+    )
+    scored = scoring.predict_pairs(src.part("test").select("user_id", "movie_id", "rating"), members, movies)
+    err = F.col("rating") - F.col("prediction")
+    accuracy = scored.join(counts, "user_id").groupBy("band").agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("scored_pairs")
+    )
+    return reach.join(accuracy, "band", "left").select(
+        "band", "members", "with_vector", "with_list", "rmse", F.coalesce("scored_pairs", F.lit(0)).alias("scored_pairs")
+    )
+
+
+MEMBER_ACTIVITY_SEGMENTS_SQL = f"""
+WITH counts AS (
+  SELECT user_id, CASE WHEN n BETWEEN 1 AND 19 THEN '1-19' WHEN n BETWEEN 20 AND 99 THEN '20-99'
+                       WHEN n BETWEEN 100 AND 499 THEN '100-499' ELSE '500+' END AS band
+  FROM (SELECT user_id, count(*) AS n FROM ({CLEAN_RATINGS_SQL}) c GROUP BY user_id) x),
+reach AS (
+  SELECT band, count(*) AS members,
+         count(*) FILTER (WHERE user_id IN (SELECT user_id FROM member_vectors)) AS with_vector,
+         count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ({CURRENT_LISTS_SQL}) l)) AS with_list
+  FROM counts GROUP BY band),
+acc AS (
+  SELECT band, sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(*) AS scored_pairs
+  FROM ({PREDICT_FROM_STORED_MODEL_SQL}) p JOIN counts USING (user_id) GROUP BY band)
+SELECT r.band, members, with_vector, with_list, rmse, coalesce(scored_pairs, 0) AS scored_pairs
+FROM reach r LEFT JOIN acc a ON a.band = r.band
+"""
