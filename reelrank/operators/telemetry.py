@@ -134,10 +134,15 @@ def utc_day(ts: Column) -> Column:
 def daily_unique_users(log: DataFrame, endpoint: str = "/recommendations", rsd: float = 0.01) -> DataFrame:
     """Exact distinct requests and HyperLogLog++ distinct members per UTC day.
 
-    With ``rsd`` 0.01 the member estimate's relative standard error is 1%.
+    Requests are deduplicated first (copies share their time, so their day),
+    which makes the exact request count a plain count. Mixing an exact
+    ``count_distinct`` with the sketch in one aggregation would make Spark
+    keep one sketch per (day, request_id) group instead of one per day and
+    partition. With ``rsd`` 0.01 the member estimate's relative standard
+    error is 1%.
     """
-    asked = log.where((F.col("endpoint") == endpoint) & F.col("user_id").isNotNull())
+    asked = distinct_requests(log.where((F.col("endpoint") == endpoint) & F.col("user_id").isNotNull()))
     return asked.groupBy(utc_day(F.col("ts")).alias("day")).agg(
-        F.count_distinct("request_id").alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("user_id", rsd).alias("users"),
     )

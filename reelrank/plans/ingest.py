@@ -78,11 +78,8 @@ def movies_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 80/20 training and test sets as separate tables; return both, labelled."""
-    store = lake(spark)
-    labelled = store.write(Inputs(spark, data_dir).split(), "split/labelled", partition_by=["split"])
-    train = store.write(labelled.where(F.col("split") == "train").drop("split"), "split/train")
-    test = store.write(labelled.where(F.col("split") == "test").drop("split"), "split/test")
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    parts = lake(spark).write_parts(Inputs(spark, data_dir).split(), "split", "split", ["train", "test"])
+    return parts["train"].withColumn("split", F.lit("train")).unionByName(parts["test"].withColumn("split", F.lit("test")))
 
 
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +93,19 @@ def normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ratings_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean ratings as a managed '::'-delimited text table and verify the round trip."""
+    """Write the clean ratings as a managed '::'-delimited text table and verify the round trip.
+
+    The lines are written once, as the folder of the catalog table
+    ``reelrank.clean_ratings_text`` declared with a typed delimited schema;
+    reading that table back must give exactly the clean rows. The written
+    lines are returned.
+    """
     clean = Inputs(spark, data_dir).clean()
-    store = lake(spark)
-    lines = text.rating_lines(clean)
-    written = store.write(lines.select(F.col("line").alias("value")), "text/clean_ratings_lines")
-    store_path = store.path("text/clean_ratings_lines")
-    text.write_delimited_table(spark, lines, "clean_ratings_text", store.path("text/clean_ratings_table"), CATALOG_DATABASE)
-    back = text.read_rating_lines(spark, store.path("text/clean_ratings_table"))
-    text.assert_same_rows(clean, back)
-    log.info("text round trip of %s verified", store_path)
-    return written.select(F.col("value").alias("line"))
+    path = lake(spark).path("text/clean_ratings_table")
+    table = text.write_delimited_table(spark, text.rating_lines(clean), "clean_ratings_text", path, CATALOG_DATABASE)
+    text.assert_same_rows(clean, spark.table(table))
+    log.info("text round trip of %s verified", table)
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def latest_genre_picks(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

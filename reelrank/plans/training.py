@@ -110,11 +110,10 @@ def train_and_recommend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir("cv_pipeline", data_dir)
     clean = store.write(src.clean(), f"{run}/clean_ratings")
     store.write(catalog.movies_with_year(src.movies), f"{run}/movies_with_year")
-    split = store.write(
-        clean.withColumn("split", F.when(model.split_bucket() < 80, "train").otherwise("test")), f"{run}/split", partition_by=["split"]
+    parts = store.write_parts(
+        clean.withColumn("split", F.when(model.split_bucket() < 80, "train").otherwise("test")), f"{run}/split", "split", ["train", "test"]
     )
-    train = split.where(F.col("split") == "train").drop("split")
-    test = store.write(split.where(F.col("split") == "test").drop("split"), f"{run}/test")
+    train, test = parts["train"], parts["test"]
     results, best = model.cross_validate(train.select("user_id", "movie_id", "rating"), model.MAIN_GRID, folds=2, parallelism=2)
     model.save(best, store.path(f"{run}/model"))
     winner = results.where("is_best").first()
@@ -138,10 +137,7 @@ def train_and_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Inputs(spark, data_dir)
     store = lake(spark)
     run = _run_dir("holdout_pipeline", data_dir)
-    split = store.write(src.split(60, 80), f"{run}/split", partition_by=["split"])
-    parts = {}
-    for name in ("train", "validation", "test"):
-        parts[name] = store.write(split.where(F.col("split") == name).drop("split"), f"{run}/{name}")
+    parts = store.write_parts(src.split(60, 80), f"{run}/split", "split", ["train", "validation", "test"])
     results, models = model.holdout_search(
         parts["train"].select("user_id", "movie_id", "rating"), parts["validation"], model.HOLDOUT_GRID
     )

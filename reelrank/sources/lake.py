@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.config import checkpoint_root, lake_root
 
@@ -53,6 +54,20 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write_parts(self, df: DataFrame, name: str, column: str, expected: list[str]) -> dict[str, DataFrame]:
+        """Write ``df`` once, partitioned by ``column``, and return each expected part as its own table.
+
+        Each value's folder (``name/column=value``) holds exactly that part, so
+        readers open one part without filtering the others; a part with no
+        rows is an empty table of the same columns.
+        """
+        written = self.write(df, name, partition_by=[column])
+        present = {r[0] for r in written.select(column).distinct().collect()}
+        empty = written.where(F.lit(False)).drop(column)
+        return {
+            v: self.spark.read.parquet(f"{self.path(name)}/{column}={v}") if v in present else empty for v in expected
+        }
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
