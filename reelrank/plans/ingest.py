@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalog import normalized_genre_list
 from reelrank.operators import catalog, ratings
 from reelrank.config import source_tag
-from reelrank.plans.common import CLEAN_RATINGS_SQL, LATEST_GENRE_PICKS_SQL, MOVIES_WITH_YEAR_SQL, SPLIT_RATINGS_SQL, Inputs, lake, log
+from reelrank.plans.common import CLEAN_RATINGS_SQL, MOVIES_WITH_YEAR_SQL, Inputs, lake, log
 from reelrank.sources import text
 from reelrank.sources.tables import SCHEMAS, table_path
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
-from reelrank.operators import catalog, evaluate, lists, model
+from reelrank.operators import catalog, evaluate, model
 from reelrank.plans.common import Inputs, lake, log
 
 

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from reelrank.operators import coldstart, evaluate, stats, telemetry
+from reelrank.operators import stats, telemetry
 from reelrank.operators.lists import rerank
 from reelrank.operators.ratings import new_members
 from reelrank.plans import requests, serving, stored_model, training
