@@ -50,8 +50,9 @@ def unseen_popular(new_users: DataFrame, popularity: DataFrame, movies: DataFram
     A member who rated h catalogued movies can lose at most h of the popular
     list, so only its first n + h places are candidates for them. Places are
     generated per member and joined to the popularity ranking of catalogued
-    movies (one row per catalogued movie, so bounded by the catalogue and
-    broadcast); the members' own ratings are then removed by an anti join.
+    movies (one row per catalogued movie, so bounded by the catalogue; Spark
+    broadcasts it when its measured size allows); the members' own ratings
+    are then removed by an anti join.
     Work is linear in the members' histories and no member is paired with
     the whole catalogue.
     """
@@ -69,7 +70,7 @@ def unseen_popular(new_users: DataFrame, popularity: DataFrame, movies: DataFram
         "user_id", (F.lit(n) + F.coalesce(F.col("h"), F.lit(0))).alias("depth")
     )
     places = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("place"))
-    candidates = places.join(F.broadcast(ranked), "place").join(history, ["user_id", "movie_id"], "left_anti")
+    candidates = places.join(ranked, "place").join(history, ["user_id", "movie_id"], "left_anti")
     top = rerank(candidates, ["place"], n)
     lists = nest_entries(top.select("user_id", "rank", "movie_id", "score"))
     empty = F.array().cast("array<struct<movie_id:bigint,score:double>>")
