@@ -65,8 +65,8 @@ def lake(spark: SparkSession) -> Lake:
     return Lake(spark)
 
 
-# Reference SQL (DuckDB dialect) for the derived inputs the jobs share. Each query's own
-# reference SQL, beside its job, builds on these as common table expressions; tests run it
+# Expected-result SQL (DuckDB dialect) for the derived inputs the jobs share. Each query's own
+# expected-result SQL, beside its job, builds on these as common table expressions; tests run it
 # over the input tables registered as views and compare it with the job's result.
 
 # One validated, latest rating per (user_id, movie_id).

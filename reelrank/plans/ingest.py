@@ -124,7 +124,7 @@ def latest_genre_picks(spark: SparkSession, data_dir: str, table: str | None = N
     return store.write(ratings.latest_picks(incoming), table)
 
 
-# Reference SQL (DuckDB) stating each job's result over the input tables.
+# Expected-result SQL (DuckDB) stating each job's result over the input tables.
 LANDED_ROW_COUNTS_SQL = """
 SELECT 'user_ratings' AS table_name, count(*) AS row_count FROM user_ratings
 UNION ALL SELECT 'movie_catalog', count(*) FROM movie_catalog

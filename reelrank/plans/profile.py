@@ -61,7 +61,7 @@ def genre_preferences_from_ratings(spark: SparkSession, data_dir: str) -> DataFr
     return stats.genre_preferences(src.clean(), src.movies, 3)
 
 
-# Reference SQL (DuckDB) stating each job's result over the input tables.
+# Expected-result SQL (DuckDB) stating each job's result over the input tables.
 RATING_DISTRIBUTION_SQL = f"SELECT rating, count(*) AS n FROM ({CLEAN_RATINGS_SQL}) c GROUP BY rating"
 
 MOST_ACTIVE_USERS_SQL = f"""

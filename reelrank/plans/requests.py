@@ -47,7 +47,7 @@ def daily_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.daily_unique_users(Inputs(spark, data_dir).requests)
 
 
-# Reference SQL (DuckDB) stating each exact job's result over the input tables.
+# Expected-result SQL (DuckDB) stating each exact job's result over the input tables.
 REQUEST_COUNTS_SQL = f"""
 SELECT endpoint, count(*) AS requests, coalesce(sum(n_items), 0) AS items, count(*) FILTER (WHERE status >= 500) AS errors
 FROM ({DISTINCT_REQUESTS_SQL}) r GROUP BY endpoint

@@ -22,7 +22,7 @@ from reelrank.plans.common import (
 # Versions of the two stored model runs compared by list_version_changes.
 OLDER_VERSION = "mf-2026-10-25"
 NEWER_VERSION = "mf-2026-11-15"
-# Reference year for movie ages.
+# Year that movie ages are measured from.
 REF_YEAR = 2026
 
 
@@ -169,7 +169,7 @@ def serving_lookup_by_user(spark: SparkSession, data_dir: str, user_id: int = 1)
     return lookup_serving_rows(spark, store.path(name), user_id)
 
 
-# Reference SQL (DuckDB) stating each job's result over the input tables.
+# Expected-result SQL (DuckDB) stating each job's result over the input tables.
 CURRENT_SERVED_LISTS_SQL = CURRENT_LISTS_SQL
 
 FLATTEN_SERVED_LISTS_SQL = """

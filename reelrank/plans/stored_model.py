@@ -172,7 +172,7 @@ def cold_start_genre_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return coldstart.genre_blend(fresh, popularity, genre_scores, src.movies, prefs, 10, 0.5)
 
 
-# Reference SQL (DuckDB) stating each job's result over the input tables.
+# Expected-result SQL (DuckDB) stating each job's result over the input tables.
 _TEST_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'test'"
 _TRAIN_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'train'"
 # Dot product of a member's and a movie's stored features, in DOUBLE.
