@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
-from reelrank.operators import catalog, evaluate, model
+from reelrank.operators import catalog, evaluate, lists, model
 from reelrank.plans.common import Inputs, lake, log
 
 
@@ -18,40 +18,57 @@ def _run_dir(name: str, data_dir: str) -> str:
     return f"{name}/{source_tag(data_dir)}"
 
 
+def _encoded(src: Inputs, train: DataFrame) -> tuple[DataFrame, model.IdMap]:
+    """Training ratings with ALS-ready ids, and the map back to the stored ids."""
+    ids = model.IdMap.for_ratings(train)
+    return ids.encode(train), ids
+
+
+def _save(fitted, ids: model.IdMap, path: str) -> None:
+    model.save(fitted, path)
+    ids.save(f"{path}_ids")
+
+
 def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit rank 10, regularisation 0.1, 10 iterations on the training split; save it; return its factors."""
-    store = lake(spark)
-    fitted = model.fit(_train(Inputs(spark, data_dir)), 10, 0.1, 10)
-    model.save(fitted, store.path(_run_dir("models/factor_model", data_dir)))
-    return model.factor_table(fitted)
+    src = Inputs(spark, data_dir)
+    train, ids = _encoded(src, _train(src))
+    fitted = model.fit(train, 10, 0.1, 10)
+    _save(fitted, ids, lake(spark).path(_run_dir("models/factor_model", data_dir)))
+    return ids.decode_factors(model.factor_table(fitted))
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model twice to one place, reload it, and pair predictions before and after."""
     src = Inputs(spark, data_dir)
-    fitted = model.fit(_train(src), 10, 0.1, 10)
+    train, ids = _encoded(src, _train(src))
+    fitted = model.fit(train, 10, 0.1, 10)
     path = lake(spark).path(_run_dir("models/save_and_reload", data_dir))
-    model.save(fitted, path)
-    model.save(fitted, path)
-    reloaded = model.load(path)
+    _save(fitted, ids, path)
+    _save(fitted, ids, path)
+    reloaded, reloaded_ids = model.load(path), model.IdMap.load(spark, f"{path}_ids")
     test = src.part("test").select("user_id", "movie_id")
-    before = model.predict(fitted, test).select("user_id", "movie_id", F.col("prediction").alias("prediction_before"))
-    after = model.predict(reloaded, test).select("user_id", "movie_id", F.col("prediction").alias("prediction_after"))
-    return before.join(after, ["user_id", "movie_id"], "full")
+    before = ids.decode(model.predict(fitted, ids.encode(test)))
+    after = reloaded_ids.decode(model.predict(reloaded, reloaded_ids.encode(test)))
+    return before.select("user_id", "movie_id", F.col("prediction").alias("prediction_before")).join(
+        after.select("user_id", "movie_id", F.col("prediction").alias("prediction_after")), ["user_id", "movie_id"], "full"
+    )
 
 
 def cross_validate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validation over the main grid; the winner is refitted on all training rows and saved."""
-    results, best = model.cross_validate(_train(Inputs(spark, data_dir)), model.MAIN_GRID, folds=2, parallelism=2)
-    model.save(best, lake(spark).path(_run_dir("models/cross_validated", data_dir)))
+    src = Inputs(spark, data_dir)
+    train, ids = _encoded(src, _train(src))
+    results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
+    _save(best, ids, lake(spark).path(_run_dir("models/cross_validated", data_dir)))
     return results
 
 
 def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each main-grid config on the 60% training split, score on the 20% validation split."""
     src = Inputs(spark, data_dir)
-    train = src.part("train", 60, 80).select("user_id", "movie_id", "rating")
-    validation = src.part("validation", 60, 80).select("user_id", "movie_id", "rating")
+    train, ids = _encoded(src, src.part("train", 60, 80).select("user_id", "movie_id", "rating"))
+    validation = ids.encode(src.part("validation", 60, 80).select("user_id", "movie_id", "rating"))
     results, _ = model.holdout_search(train, validation, model.MAIN_GRID)
     return results
 
@@ -59,8 +76,9 @@ def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation over the wide grid, with the winner's test RMSE after a refit."""
     src = Inputs(spark, data_dir)
-    results, best = model.cross_validate(_train(src), model.WIDE_GRID, folds=3, parallelism=4)
-    test_rmse = evaluate.error_row(model.predict(best, src.part("test"))).select("rmse").scalar()
+    train, ids = _encoded(src, _train(src))
+    results, best = model.cross_validate(train, model.WIDE_GRID, folds=3, parallelism=4)
+    test_rmse = evaluate.error_row(model.predict(best, ids.encode(src.part("test")))).select("rmse").scalar()
     report = results.withColumn("test_rmse", F.when(F.col("is_best"), test_rmse))
     return lake(spark).write(report, _run_dir("tuning_report", data_dir))
 
@@ -76,14 +94,16 @@ def param_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and MAE, fit time and top-ten list diversity of each main-grid config."""
     src = Inputs(spark, data_dir)
-    train = _train(src).persist()
-    test = src.part("test").select("user_id", "movie_id", "rating")
+    encoded, ids = _encoded(src, _train(src))
+    train = encoded.persist()
+    test = ids.encode(src.part("test").select("user_id", "movie_id", "rating"))
     rows = []
     try:
         for point in model.grid_points(model.MAIN_GRID):
             fitted, seconds = model.timed_fit(train, point)
             errors = evaluate.error_row(model.predict(fitted, test))
-            diversity = evaluate.mean_diversity(evaluate.genre_profile(model.top_k_entries(fitted, 10), src.movies, 10))
+            top = ids.decode(model.top_k_entries(fitted, 10))
+            diversity = evaluate.mean_diversity(evaluate.genre_profile(top, src.movies, 10))
             rows.append(
                 errors.select(
                     F.lit(point["rank"]).cast("int").alias("rank"),
@@ -113,22 +133,26 @@ def train_and_recommend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = store.write_parts(
         clean.withColumn("split", F.when(model.split_bucket() < 80, "train").otherwise("test")), f"{run}/split", "split", ["train", "test"]
     )
-    train, test = parts["train"], parts["test"]
-    results, best = model.cross_validate(train.select("user_id", "movie_id", "rating"), model.MAIN_GRID, folds=2, parallelism=2)
-    model.save(best, store.path(f"{run}/model"))
+    train, ids = _encoded(src, parts["train"].select("user_id", "movie_id", "rating"))
+    test = parts["test"]
+    results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
+    _save(best, ids, store.path(f"{run}/model"))
     winner = results.where("is_best").first()
-    scored = evaluate.error_row(model.predict(best, test)).first()
+    scored = evaluate.error_row(model.predict(best, ids.encode(test))).first()
     log.info(
         "winner rank=%d reg_param=%s max_iter=%d mean_rmse=%.6f; test rmse=%s over %d scored rows",
         winner["rank"], winner["reg_param"], winner["max_iter"], winner["mean_rmse"], scored["rmse"], scored["scored_rows"],
     )
-    nested = best.recommendForAllUsers(10).select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.transform(
-            "recommendations",
-            lambda r: F.struct(r["movie_id"].cast("bigint").alias("movie_id"), r["rating"].cast("float").alias("score")),
-        ).alias("recommendations"),
-    )
+    if ids.identity:
+        nested = best.recommendForAllUsers(10).select(
+            F.col("user_id").cast("bigint").alias("user_id"),
+            F.transform(
+                "recommendations",
+                lambda r: F.struct(r["movie_id"].cast("bigint").alias("movie_id"), r["rating"].cast("float").alias("score")),
+            ).alias("recommendations"),
+        )
+    else:
+        nested = lists.nest_entries(ids.decode(model.top_k_entries(best, 10)))
     return store.write(nested, f"{run}/recommendations")
 
 
@@ -138,15 +162,14 @@ def train_and_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     store = lake(spark)
     run = _run_dir("holdout_pipeline", data_dir)
     parts = store.write_parts(src.split(60, 80), f"{run}/split", "split", ["train", "validation", "test"])
-    results, models = model.holdout_search(
-        parts["train"].select("user_id", "movie_id", "rating"), parts["validation"], model.HOLDOUT_GRID
-    )
+    train, ids = _encoded(src, parts["train"].select("user_id", "movie_id", "rating"))
+    results, models = model.holdout_search(train, ids.encode(parts["validation"]), model.HOLDOUT_GRID)
     # Refitting the RMSE winner on the training rows with the same seed gives the same
     # factors, so the model already fitted for that grid point is reused.
     chosen = [r["best_rmse"] for r in results.orderBy("rank", "reg_param", "max_iter").collect()].index(True)
     fitted = models[chosen]
-    model.save(fitted, store.path(f"{run}/model"))
+    _save(fitted, ids, store.path(f"{run}/model"))
     test = parts["test"]
-    predictions = model.predict(fitted, test.select("user_id", "movie_id", "rating"))
-    entries = store.write(model.top_k_entries(fitted, 10), f"{run}/lists")
+    predictions = model.predict(fitted, ids.encode(test.select("user_id", "movie_id", "rating")))
+    entries = store.write(ids.decode(model.top_k_entries(fitted, 10)), f"{run}/lists")
     return store.write(evaluate.report(predictions, entries, test, src.movies, 10), f"{run}/metrics")
