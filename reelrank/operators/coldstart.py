@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import movie_genres
-from reelrank.operators.lists import _by_score_then_movie, nest_entries, rerank
+from reelrank.operators.lists import by_score_then_movie, nest_entries, rerank
 
 
 def _popular_array(ranked: DataFrame, fields: list[str]) -> DataFrame:
     """A one-row, one-column DataFrame: the rows as an array, score descending, movie_id ascending."""
-    ordered = F.array_sort(F.collect_list(F.struct("movie_id", "score", *[f for f in fields if f not in ("movie_id", "score")])), _by_score_then_movie)
+    extra = [f for f in fields if f not in ("movie_id", "score")]
+    ordered = F.array_sort(F.collect_list(F.struct("movie_id", "score", *extra)), by_score_then_movie)
     return ranked.agg(F.transform(ordered, lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("recommendations"))
 
 

@@ -23,7 +23,7 @@ def empty_entries() -> Column:
     return F.array().cast(f"array<{ENTRY}>")
 
 
-def _by_score_then_movie(left: Column, right: Column) -> Column:
+def by_score_then_movie(left: Column, right: Column) -> Column:
     """Array comparator: score descending (NULL last), then movie_id ascending."""
     by_movie = (
         F.when(left["movie_id"] < right["movie_id"], -1).when(left["movie_id"] > right["movie_id"], 1).otherwise(0)
