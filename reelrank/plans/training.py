@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,20 @@ def _run_dir(name: str, data_dir: str) -> str:
     return f"{name}/{source_tag(data_dir)}"
 
 
-def _encoded(src: Inputs, train: DataFrame) -> tuple[DataFrame, model.IdMap]:
-    """Training ratings with ALS-ready ids, and the map back to the stored ids."""
-    ids = model.IdMap.for_ratings(train)
-    return ids.encode(train), ids
+@contextmanager
+def _training_rows(train: DataFrame):
+    """Training ratings with ALS-ready ids and the map back to the stored ids.
+
+    The rows are persisted for the job: the id-range check materialises them
+    once and every fit reuses them. They are released when the job ends;
+    nothing a job returns reads them.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ids = model.IdMap.for_ratings(cached)
+        yield ids.encode(cached), ids
+    finally:
+        cached.unpersist()
 
 
 def _save(fitted, ids: model.IdMap, path: str) -> None:
@@ -32,17 +45,17 @@ def _save(fitted, ids: model.IdMap, path: str) -> None:
 def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit rank 10, regularisation 0.1, 10 iterations on the training split; save it; return its factors."""
     src = Inputs(spark, data_dir)
-    train, ids = _encoded(src, _train(src))
-    fitted = model.fit(train, 10, 0.1, 10)
-    _save(fitted, ids, lake(spark).path(_run_dir("models/factor_model", data_dir)))
+    with _training_rows(_train(src)) as (train, ids):
+        fitted = model.fit(train, 10, 0.1, 10)
+        _save(fitted, ids, lake(spark).path(_run_dir("models/factor_model", data_dir)))
     return ids.decode_factors(model.factor_table(fitted))
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model twice to one place, reload it, and pair predictions before and after."""
     src = Inputs(spark, data_dir)
-    train, ids = _encoded(src, _train(src))
-    fitted = model.fit(train, 10, 0.1, 10)
+    with _training_rows(_train(src)) as (train, ids):
+        fitted = model.fit(train, 10, 0.1, 10)
     path = lake(spark).path(_run_dir("models/save_and_reload", data_dir))
     _save(fitted, ids, path)
     _save(fitted, ids, path)
@@ -58,29 +71,29 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validation over the main grid; the winner is refitted on all training rows and saved."""
     src = Inputs(spark, data_dir)
-    train, ids = _encoded(src, _train(src))
-    results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
-    _save(best, ids, lake(spark).path(_run_dir("models/cross_validated", data_dir)))
+    with _training_rows(_train(src)) as (train, ids):
+        results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
+        _save(best, ids, lake(spark).path(_run_dir("models/cross_validated", data_dir)))
     return results
 
 
 def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each main-grid config on the 60% training split, score on the 20% validation split."""
     src = Inputs(spark, data_dir)
-    train, ids = _encoded(src, src.part("train", 60, 80).select("user_id", "movie_id", "rating"))
-    validation = ids.encode(src.part("validation", 60, 80).select("user_id", "movie_id", "rating"))
-    results, _ = model.holdout_search(train, validation, model.MAIN_GRID)
+    with _training_rows(src.part("train", 60, 80).select("user_id", "movie_id", "rating")) as (train, ids):
+        validation = ids.encode(src.part("validation", 60, 80).select("user_id", "movie_id", "rating"))
+        results, _ = model.holdout_search(train, validation, model.MAIN_GRID)
     return results
 
 
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation over the wide grid, with the winner's test RMSE after a refit."""
     src = Inputs(spark, data_dir)
-    train, ids = _encoded(src, _train(src))
-    results, best = model.cross_validate(train, model.WIDE_GRID, folds=3, parallelism=4)
-    test_rmse = evaluate.error_row(model.predict(best, ids.encode(src.part("test")))).select("rmse").scalar()
-    report = results.withColumn("test_rmse", F.when(F.col("is_best"), test_rmse))
-    return lake(spark).write(report, _run_dir("tuning_report", data_dir))
+    with _training_rows(_train(src)) as (train, ids):
+        results, best = model.cross_validate(train, model.WIDE_GRID, folds=3, parallelism=4)
+        test_rmse = evaluate.error_row(model.predict(best, ids.encode(src.part("test")))).select("rmse").scalar()
+        report = results.withColumn("test_rmse", F.when(F.col("is_best"), test_rmse))
+        return lake(spark).write(report, _run_dir("tuning_report", data_dir))
 
 
 def param_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +107,9 @@ def param_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and MAE, fit time and top-ten list diversity of each main-grid config."""
     src = Inputs(spark, data_dir)
-    encoded, ids = _encoded(src, _train(src))
-    train = encoded.persist()
-    test = ids.encode(src.part("test").select("user_id", "movie_id", "rating"))
-    rows = []
-    try:
+    with _training_rows(_train(src)) as (train, ids):
+        test = ids.encode(src.part("test").select("user_id", "movie_id", "rating"))
+        rows = []
         for point in model.grid_points(model.MAIN_GRID):
             fitted, seconds = model.timed_fit(train, point)
             errors = evaluate.error_row(model.predict(fitted, test))
@@ -119,8 +130,6 @@ def compare_configs(spark: SparkSession, data_dir: str) -> DataFrame:
         for row in rows[1:]:
             out = out.unionByName(row)
         return lake(spark).write(out, _run_dir("compare_configs", data_dir))
-    finally:
-        train.unpersist()
 
 
 def train_and_recommend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +142,9 @@ def train_and_recommend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = store.write_parts(
         clean.withColumn("split", F.when(model.split_bucket() < 80, "train").otherwise("test")), f"{run}/split", "split", ["train", "test"]
     )
-    train, ids = _encoded(src, parts["train"].select("user_id", "movie_id", "rating"))
     test = parts["test"]
-    results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
+    with _training_rows(parts["train"].select("user_id", "movie_id", "rating")) as (train, ids):
+        results, best = model.cross_validate(train, model.MAIN_GRID, folds=2, parallelism=2)
     _save(best, ids, store.path(f"{run}/model"))
     winner = results.where("is_best").first()
     scored = evaluate.error_row(model.predict(best, ids.encode(test))).first()
@@ -162,8 +171,8 @@ def train_and_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     store = lake(spark)
     run = _run_dir("holdout_pipeline", data_dir)
     parts = store.write_parts(src.split(60, 80), f"{run}/split", "split", ["train", "validation", "test"])
-    train, ids = _encoded(src, parts["train"].select("user_id", "movie_id", "rating"))
-    results, models = model.holdout_search(train, ids.encode(parts["validation"]), model.HOLDOUT_GRID)
+    with _training_rows(parts["train"].select("user_id", "movie_id", "rating")) as (train, ids):
+        results, models = model.holdout_search(train, ids.encode(parts["validation"]), model.HOLDOUT_GRID)
     # Refitting the RMSE winner on the training rows with the same seed gives the same
     # factors, so the model already fitted for that grid point is reused.
     chosen = [r["best_rmse"] for r in results.orderBy("rank", "reg_param", "max_iter").collect()].index(True)
