@@ -367,3 +367,36 @@ acc AS (
 SELECT r.band, members, with_vector, with_list, rmse, coalesce(scored_pairs, 0) AS scored_pairs
 FROM reach r LEFT JOIN acc a ON a.band = r.band
 """
+
+
+def served_vs_fresh_lists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How far each member's served top ten has drifted from a fresh top ten under the stored vectors.
+
+    One row per member with both a current served list and a vector: how
+    many of the fresh top-k movies the served top k holds, and the Jaccard
+    similarity of the two sets.
+    """
+    src = Inputs(spark, data_dir)
+    members, movies = _vectors(src)
+    fresh = scoring.top_k_from_vectors(members, movies, k).select("user_id", "movie_id", F.lit(True).alias("in_fresh"))
+    served = src.current().where(F.col("rank") <= k).select("user_id", "movie_id", F.lit(True).alias("in_served"))
+    both_members = fresh.select("user_id").distinct().join(served.select("user_id").distinct(), "user_id")
+    pairs = fresh.join(served, ["user_id", "movie_id"], "full").join(both_members, "user_id", "left_semi")
+    counts = pairs.groupBy("user_id").agg(
+        F.count_if(F.col("in_fresh") & F.col("in_served")).alias("shared"),
+        F.count(F.lit(1)).alias("union_size"),
+    )
+    return counts.select(
+        "user_id", F.col("shared").cast("int").alias("shared"), (F.col("shared") / F.col("union_size")).alias("jaccard")
+    )
+
+
+SERVED_VS_FRESH_LISTS_SQL = f"""
+WITH fresh AS (SELECT user_id, movie_id FROM ({RECOMMEND_FROM_STORED_MODEL_SQL}) r),
+served AS (SELECT user_id, movie_id FROM ({CURRENT_LISTS_SQL}) c WHERE rank <= 10),
+both_members AS (SELECT DISTINCT user_id FROM fresh WHERE user_id IN (SELECT user_id FROM served)),
+pairs AS (SELECT coalesce(f.user_id, s.user_id) AS user_id, f.movie_id IS NOT NULL AND s.movie_id IS NOT NULL AS shared
+          FROM fresh f FULL JOIN served s ON f.user_id = s.user_id AND f.movie_id = s.movie_id)
+SELECT user_id, CAST(count(*) FILTER (WHERE shared) AS INTEGER) AS shared, count(*) FILTER (WHERE shared) / count(*) AS jaccard
+FROM pairs WHERE user_id IN (SELECT user_id FROM both_members) GROUP BY user_id
+"""
