@@ -139,8 +139,12 @@ def serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.enrich(src.current(), src.movies).select("user_id", "rank", "movie_id", "title", "score")
 
 
+# Bumped whenever the serving table's layout changes.
+SERVING_FORMAT = 1
+
+
 def serving_table_name(data_dir: str) -> str:
-    return f"serving/{source_tag(data_dir)}"
+    return f"serving/v{SERVING_FORMAT}/{source_tag(data_dir)}"
 
 
 def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ from reelrank.sources.lake import Lake
 from reelrank.sources.tables import read_stream
 
 BUCKETS = 64
+# Bumped whenever the table layout or stream state changes, so old checkpoints are never resumed
+# by incompatible code.
+STATE_VERSION = 1
 
 
 def user_bucket(buckets: int = BUCKETS):
@@ -62,9 +65,10 @@ def ratings_upsert_stream(spark: SparkSession, data_dir: str, max_files: int | N
     """Stream the raw rating lines into the clean ratings table and return the table."""
     tag = source_tag(data_dir)
     lake = Lake(spark)
-    table_path = lake.path(f"streams/ratings/{tag}/table")
-    quarantine_path = lake.path(f"streams/ratings/{tag}/quarantine")
-    checkpoint = lake.path(f"streams/ratings/{tag}/_state")
+    base = f"streams/v{STATE_VERSION}/ratings/{tag}"
+    table_path = lake.path(f"{base}/table")
+    quarantine_path = lake.path(f"{base}/quarantine")
+    checkpoint = lake.path(f"{base}/_state")
     query = (
         read_stream(spark, data_dir, "user_ratings", max_files)
         .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, table_path, quarantine_path))

@@ -30,6 +30,9 @@ from reelrank.sources.lake import Lake
 from reelrank.sources.tables import SCHEMAS, read_stream
 
 LATENESS = "4 days"
+# Bumped whenever a stream's state or output layout changes, so old checkpoints are never resumed
+# by incompatible code.
+STATE_VERSION = 1
 END_OF_STREAM = "__end_of_stream__"
 END_OF_STREAM_TS = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -42,10 +45,10 @@ class StreamPaths:
         lake = Lake(spark)
         # A stream's state and end marker live beside its output table, so they are
         # resumed, replaced and moved together.
-        base = lake.path(f"streams/{name}/{tag}")
+        base = lake.path(f"streams/v{STATE_VERSION}/{name}/{tag}")
         self.checkpoint = f"{base}/_state"
         self.control = f"{base}/_control"
-        self.output_name = f"streams/{name}/{tag}/table"
+        self.output_name = f"streams/v{STATE_VERSION}/{name}/{tag}/table"
         self.output = lake.path(self.output_name)
 
 

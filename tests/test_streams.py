@@ -57,6 +57,7 @@ def test_ratings_upsert_stream_equals_batch_cleaning_and_replays_safely(spark, s
     lake_root = spark.conf.get("reelrank.lake.root")
     from reelrank.config import source_tag
 
-    table = f"{lake_root}/streams/ratings/{source_tag(data)}/table"
-    ratings_stream.merge_batch(spark, batch, 0, table, f"{lake_root}/streams/ratings/{source_tag(data)}/quarantine")
+    base = f"{lake_root}/streams/v{ratings_stream.STATE_VERSION}/ratings/{source_tag(data)}"
+    table = f"{base}/table"
+    ratings_stream.merge_batch(spark, batch, 0, table, f"{base}/quarantine")
     assert_same(spark_rows(spark.read.parquet(table).select(*ratings.CLEAN_COLUMNS)), expected)
