@@ -172,7 +172,7 @@ SELECT * FROM (
 
 EXPORT_RATINGS_TEXT_SQL = f"""
 SELECT concat_ws('::', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR),
-                 CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) ELSE printf('%.1f', rating) END,
+                 CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) ELSE CAST(rating AS VARCHAR) END,
                  coalesce(CAST(rated_epoch AS VARCHAR), '')) AS line
 FROM ({CLEAN_RATINGS_SQL}) c
 """

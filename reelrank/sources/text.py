@@ -10,9 +10,13 @@ RATING_TEXT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoc
 
 
 def rating_text(rating) -> F.Column:
-    """A rating as typed by people: '4' when whole, '3.5' otherwise."""
+    """A rating as people type it: '4' when whole, otherwise its shortest exact decimal ('3.5').
+
+    Half stars come out with one decimal; a finer valid rating such as 3.25
+    keeps its digits, so reading the text back always gives the same number.
+    """
     whole = rating == F.floor(rating)
-    return F.when(whole, rating.cast("bigint").cast("string")).otherwise(F.format_string("%.1f", rating))
+    return F.when(whole, rating.cast("bigint").cast("string")).otherwise(rating.cast("string"))
 
 
 def rating_lines(clean: DataFrame) -> DataFrame:
