@@ -85,8 +85,16 @@ def _run_available(query_builder) -> None:
         raise query.exception()
 
 
+def drained(spark: SparkSession, paths: StreamPaths) -> bool:
+    """Whether the stream's end marker has already been written."""
+    control = spark.read.schema(SCHEMAS["api_requests"]).parquet(paths.control)
+    return not control.where(F.col("ts") >= F.lit(END_OF_STREAM_TS)).isEmpty()
+
+
 def drain(spark: SparkSession, paths: StreamPaths) -> None:
-    """Mark the end of the log in the stream's control folder."""
+    """Mark the end of the log in the stream's control folder (once)."""
+    if drained(spark, paths):
+        return
     marker = spark.createDataFrame(
         [(-1, END_OF_STREAM_TS, END_OF_STREAM, END_OF_STREAM, None, 0, None, 0)], SCHEMAS["api_requests"]
     )
@@ -111,7 +119,10 @@ def _append_stream(spark: SparkSession, data_dir: str, name: str, transform, fin
     if finish:
         drain(spark, paths)
         _run_available(build())
-    return spark.read.schema(transform_schema(spark, transform)).parquet(paths.output)
+    schema = transform_schema(spark, transform)
+    if not Lake(spark, paths.output).exists(""):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths.output)
 
 
 def transform_schema(spark: SparkSession, transform):

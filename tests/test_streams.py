@@ -36,6 +36,12 @@ def test_rates_stream_resumes_and_matches_batch(spark, request_dir):
     streamed = request_streams.request_rates_stream(spark, request_dir, finish=True, max_files=1)
     batch = telemetry.windowed_rates(telemetry.distinct_requests(Inputs(spark, request_dir).requests))
     assert_same(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)))
+    # A rerun of a drained stream resumes from its checkpoint, adds nothing and marks the end only once.
+    again = request_streams.request_rates_stream(spark, request_dir, finish=True, max_files=1)
+    assert_same(spark_rows(again), spark_rows(streamed))
+    paths = request_streams.StreamPaths(spark, "request_rates", request_dir)
+    control = spark.read.parquet(paths.control)
+    assert control.where(control.ts >= request_streams.END_OF_STREAM_TS).count() == 1
 
 
 def test_counts_and_alert_streams_match_batch(spark, request_dir):
