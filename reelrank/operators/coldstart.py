@@ -7,11 +7,12 @@ subquery: no join fans the list out, and nothing is collected on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.lists import by_score_then_movie, nest_entries, rerank
+from reelrank.operators.stats import global_rank
 
 
 def _popular_array(ranked: DataFrame, fields: list[str]) -> DataFrame:
@@ -51,17 +52,16 @@ def unseen_popular(new_users: DataFrame, popularity: DataFrame, movies: DataFram
     A member who rated h catalogued movies can lose at most h of the popular
     list, so only its first n + h places are candidates for them. Places are
     generated per member and joined to the popularity ranking of catalogued
-    movies (one row per catalogued movie, so bounded by the catalogue; Spark
-    broadcasts it when its measured size allows); the members' own ratings
-    are then removed by an anti join.
+    movies, computed by a distributed global rank (Spark broadcasts it when
+    its measured size allows); the members' own ratings are then removed by
+    an anti join.
     Work is linear in the members' histories and no member is paired with
     the whole catalogue.
     """
     catalogued = popularity.select("movie_id", F.col("popularity_score").alias("score")).join(
         movies.select("movie_id"), "movie_id", "left_semi"
     )
-    # One row per catalogued movie: a catalogue-bounded set ranked in one window.
-    ranked = catalogued.withColumn("place", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("movie_id"))))
+    ranked = global_rank(catalogued, [F.desc("score"), F.asc("movie_id")], "place")
     history = (
         clean.select("user_id", "movie_id")
         .join(movies.select("movie_id"), "movie_id", "left_semi")

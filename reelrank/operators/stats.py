@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.config import checkpoint_root
 from reelrank.operators.catalog import movie_genres
 
 
@@ -23,6 +24,25 @@ def ranked_top(df: DataFrame, n: int, order: list) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """``df`` with its 1-based position in a total ``order``, computed without one big task.
+
+    The rows are sorted by a range-partitioned sort and checkpointed, so
+    partitions and their order are stable; a row's rank is its position in
+    its partition (from ``monotonically_increasing_id``) plus the sizes of the
+    partitions before it (a running sum over one row per partition). ``order``
+    must be total, with a unique column last.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    part = F.spark_partition_id().cast("bigint")
+    tagged = ordered.select("*", part.alias("_part"), (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so this window is bounded by the partition count.
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return tagged.join(offsets, "_part").withColumn(name, F.col("_offset") + F.col("_pos") + 1).drop("_part", "_pos", "_offset")
+
+
 def most_active_users(clean: DataFrame, n: int = 10) -> DataFrame:
     """The n members with the most clean ratings; ties by user_id ascending."""
     counts = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_ratings"))

@@ -176,3 +176,13 @@ def test_request_measures_count_copies_once(spark):
     assert math.isclose(summary.error_rate, 2 / 12) and math.isclose(summary.request_error_rate, 2 / 3)
     alerts = {(r.metric, r.value) for r in telemetry.threshold_alerts(telemetry.windowed_rates(req)).collect()}
     assert ("mean_latency_s", 0.3) in alerts and ("request_error_rate", 2 / 3) in alerts
+
+
+def test_global_rank_matches_a_single_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000, 1, 9).select((F.col("id") % 37).alias("score"), F.col("id").alias("movie_id"))
+    order = [F.desc("score"), F.asc("movie_id")]
+    got = {r.movie_id: r.place for r in stats.global_rank(df, order, "place").collect()}
+    expected = {r.movie_id: r.place for r in df.withColumn("place", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == expected
