@@ -182,3 +182,37 @@ def train_and_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = model.predict(fitted, ids.encode(test.select("user_id", "movie_id", "rating")))
     entries = store.write(ids.decode(model.top_k_entries(fitted, 10)), f"{run}/lists")
     return store.write(evaluate.report(predictions, entries, test, src.movies, 10), f"{run}/metrics")
+
+
+def implicit_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ALS against implicit-preference ALS at each tuned alpha, on top-ten ranking quality.
+
+    Alpha weighs the confidence of an observed rating and only matters with
+    implicit feedback. Every configuration (rank 10, regularisation 0.1, 10
+    iterations) is fitted on the training split; its top-ten lists for all
+    trained members are scored against the test ratings of at least 4.0 with
+    precision@10 and recall@10, and its coverage of test members is reported.
+    """
+    src = Inputs(spark, data_dir)
+    test = src.part("test")
+    configs = [("explicit", None)] + [("implicit", a) for a in model.WIDE_ALPHAS]
+    rows = []
+    with _training_rows(_train(src)) as (train, ids):
+        for feedback, alpha in configs:
+            fitted = model.fit(train, 10, 0.1, 10, implicit=feedback == "implicit", alpha=alpha or 1.0)
+            top = ids.decode(model.top_k_entries(fitted, 10))
+            precision = evaluate.precision_at_k(top, test, 10).select("precision_at_k").scalar()
+            coverage = evaluate.user_coverage(top, test).select("test_user_coverage").scalar()
+            rows.append(
+                evaluate.recall_at_k(top, test, 10).select(
+                    F.lit(feedback).alias("feedback"),
+                    F.lit(alpha).cast("double").alias("alpha"),
+                    precision.alias("precision_at_k"),
+                    "recall_at_k",
+                    coverage.alias("test_user_coverage"),
+                )
+            )
+        out = rows[0]
+        for row in rows[1:]:
+            out = out.unionByName(row)
+        return lake(spark).write(out, _run_dir("implicit_feedback_model", data_dir))

@@ -106,3 +106,10 @@ def test_pipelines_produce_sound_lists_and_reports(spark, sf0001):
     assert report.coverage >= 0 and report.diversity >= 0
     configs = training.compare_configs(spark, sf0001).collect()
     assert len(configs) == 4 and all(0 <= r.mae <= r.rmse and r.fit_seconds > 0 and r.diversity >= 0 for r in configs)
+
+
+def test_implicit_feedback_comparison_is_sound(spark, sf0001):
+    rows = training.implicit_feedback_model(spark, sf0001).collect()
+    assert sorted((r.feedback, r.alpha or 0.0) for r in rows) == [("explicit", 0.0), ("implicit", 0.01), ("implicit", 0.1), ("implicit", 1.0)]
+    for r in rows:
+        assert 0 <= r.precision_at_k <= 1 and 0 <= r.recall_at_k <= 1 and 0 <= r.test_user_coverage <= 1
