@@ -61,8 +61,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return Lake(spark, path).exists("")
 
 
-def ratings_upsert_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Stream the raw rating lines into the clean ratings table and return the table."""
+def ratings_upsert_stream(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Stream the raw rating lines into the clean ratings table and return the table.
+
+    ``buckets`` sets how finely the table is split for rewrites; it is fixed
+    for the life of a table.
+    """
     tag = source_tag(data_dir)
     lake = Lake(spark)
     base = f"streams/v{STATE_VERSION}/ratings/{tag}"
@@ -71,7 +77,7 @@ def ratings_upsert_stream(spark: SparkSession, data_dir: str, max_files: int | N
     checkpoint = lake.path(f"{base}/_state")
     query = (
         read_stream(spark, data_dir, "user_ratings", max_files)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, table_path, quarantine_path))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, table_path, quarantine_path, buckets))
         .option("checkpointLocation", checkpoint)
         .queryName(f"ratings_upsert_{tag}")
         .trigger(availableNow=True)
