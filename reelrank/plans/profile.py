@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reelrank.operators import catalog, stats
 from reelrank.plans.common import CLEAN_RATINGS_SQL, GENRE_TOKENS_SQL, MOVIES_WITH_YEAR_SQL, Inputs
@@ -108,3 +109,34 @@ SELECT user_id, list(genre ORDER BY pos) AS preferred_genres FROM (
         FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id) GROUP BY user_id, genre) s
 ) t WHERE pos <= 3 GROUP BY user_id
 """
+
+
+def monthly_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings per UTC calendar month and genre: count, mean and share of the month's genre tokens.
+
+    Ratings without a time are left out. A rating counts once for each genre
+    of its (catalogued) movie, as in genre popularity; the share divides a
+    genre's count by all genre-counted ratings of that month.
+    """
+    src = Inputs(spark, data_dir)
+    day = F.date_from_unix_date(F.floor(F.col("rated_epoch") / F.lit(86400)).cast("int"))
+    timed = src.clean().where(F.col("rated_epoch").isNotNull()).select(
+        "movie_id", "rating", F.trunc(day, "month").alias("month")
+    )
+    per_genre = (
+        timed.join(catalog.movie_genres(src.movies), "movie_id")
+        .groupBy("month", "genre")
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+    )
+    # Partitioned by month: one row per genre in each window.
+    month_total = F.sum("num_ratings").over(Window.partitionBy("month"))
+    return per_genre.select("month", "genre", "num_ratings", "avg_rating", (F.col("num_ratings") / month_total).alias("share"))
+
+
+MONTHLY_GENRE_TRENDS_SQL = f"""
+SELECT month, genre, num_ratings, avg_rating, num_ratings / sum(num_ratings) OVER (PARTITION BY month) AS share
+FROM (SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(c.rated_epoch / 86400) AS INTEGER)) AS DATE) AS month, g.genre,
+             count(*) AS num_ratings, avg(c.rating) AS avg_rating
+      FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id)
+      WHERE c.rated_epoch IS NOT NULL GROUP BY 1, 2) t
+"""
