@@ -33,8 +33,9 @@ TOP_K_SCHEMA = "user_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE"
 PARTIAL_SCHEMA = "user_id BIGINT, movie_id BIGINT, score DOUBLE"
 # Largest movie-vector table shipped whole to executors: 2M x rank 10 FLOATs is 80 MB.
 MAX_BROADCAST_ITEMS = 2_000_000
-# Score matrix cells held at once per task (64 MB of DOUBLE).
-CELLS_PER_BLOCK = 8_000_000
+# Score matrix cells held at once per task: 32 MB of DOUBLE, plus one temporary of the same size,
+# so many concurrent tasks per executor stay well within Python worker memory.
+CELLS_PER_BLOCK = 4_000_000
 
 
 def predict_pairs(pairs: DataFrame, member_vectors: DataFrame, movie_vectors: DataFrame) -> DataFrame:
