@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
 from reelrank.operators import coldstart, evaluate, lists, scoring, stats
+from reelrank.operators.catalog import movie_genres
 from reelrank.operators.ratings import new_members
 from reelrank.plans.common import (
     CLEAN_RATINGS_SQL,
@@ -400,3 +401,32 @@ pairs AS (SELECT coalesce(f.user_id, s.user_id) AS user_id, f.movie_id IS NOT NU
 SELECT user_id, CAST(count(*) FILTER (WHERE shared) AS INTEGER) AS shared, count(*) FILTER (WHERE shared) / count(*) AS jaccard
 FROM pairs WHERE user_id IN (SELECT user_id FROM both_members) GROUP BY user_id
 """
+
+
+def genre_drift_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's test error per UTC month of rating and genre, to spot drift by genre.
+
+    Scored test pairs (as in the stored-model predictions) with a rating time
+    count once for each genre of their catalogued movie.
+    """
+    src = Inputs(spark, data_dir)
+    members, movies = _vectors(src)
+    scored = scoring.predict_pairs(src.part("test"), members, movies).where(F.col("rated_epoch").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("rated_epoch") / F.lit(SECONDS_PER_DAY)).cast("int"))
+    err = F.col("rating") - F.col("prediction")
+    return (
+        scored.withColumn("month", F.trunc(day, "month"))
+        .join(movie_genres(src.movies), "movie_id")
+        .groupBy("month", "genre")
+        .agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias"), F.count(F.lit(1)).alias("n"))
+    )
+
+
+GENRE_DRIFT_ERROR_SQL = f"""
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(t.rated_epoch / 86400) AS INTEGER)) AS DATE) AS month, g.genre,
+       sqrt(avg((t.rating - {_DOT_SQL}) ^ 2)) AS rmse, avg(t.rating - {_DOT_SQL}) AS bias, count(*) AS n
+FROM ({_TEST_SQL}) t JOIN member_vectors u ON u.user_id = t.user_id JOIN movie_vectors m ON m.movie_id = t.movie_id
+JOIN ({GENRE_TOKENS_SQL}) g ON g.movie_id = t.movie_id
+WHERE t.rated_epoch IS NOT NULL
+GROUP BY 1, 2
+"""
