@@ -15,6 +15,7 @@ SERVED = "user_id BIGINT, model_version STRING, generated_at TIMESTAMP, recommen
 
 
 def test_cleaning_keeps_latest_valid_rating(spark):
+    # Rating lines made up for the test, with bad text, NULLs and repeats on purpose.
     raw = spark.createDataFrame(
         [
             (1, 1, "5", 100), (1, 1, "3", 200), (1, 1, "3", 200),  # later 3 wins; exact repeat counts once
@@ -161,6 +162,7 @@ def test_top_k_paths_agree_with_brute_force(spark, bound):
 def test_request_measures_count_copies_once(spark):
     import datetime as dt
 
+    # A request log made up for the test: one re-shipped copy, a server error and a timeout.
     t = dt.datetime(2026, 11, 1, 0, 1, tzinfo=dt.timezone.utc)
     log = spark.createDataFrame(
         [

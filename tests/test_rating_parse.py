@@ -29,6 +29,7 @@ def python_rating(text: str | None):
 
 
 def test_translate_check_equals_pattern(spark):
+    # Rating texts made up for the test: random strings over the alphabet above plus edge cases.
     rnd = random.Random(11)
     generated = ["".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(0, 6))) for _ in range(4000)]
     texts = EDGE_CASES + generated + [None]
