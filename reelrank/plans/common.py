@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.lists import current_lists
-from reelrank.operators.ratings import clean_ratings, with_split
+from reelrank.operators.ratings import CLEAN_COLUMNS, clean_ratings, with_split
 from reelrank.sources.lake import Lake
 from reelrank.sources.tables import read_table
 
 log = logging.getLogger("reelrank")
 
+# Session setting naming a clean ratings table written earlier (by the clean_ratings job); when
+# set, jobs read it instead of cleaning the raw lines again.
+CLEAN_TABLE_KEY = "reelrank.clean_ratings.path"
+
 
 class Inputs:
     """Input tables of one data folder and the lazily derived views jobs start from."""
@@ -46,7 +50,15 @@ class Inputs:
         return self.table("api_requests")
 
     def clean(self) -> DataFrame:
-        """Clean ratings: one validated, latest rating per member and movie."""
+        """Clean ratings: one validated, latest rating per member and movie.
+
+        Computed from the raw lines, unless the session names an already
+        written clean ratings table under ``reelrank.clean_ratings.path``; a
+        scheduled pipeline cleans once and every later job reads that table.
+        """
+        path = self.spark.conf.get(CLEAN_TABLE_KEY, None)
+        if path:
+            return self.spark.read.parquet(path).select(*CLEAN_COLUMNS)
         return clean_ratings(self.raw_ratings)
 
     def split(self, train_below: int = 80, validation_below: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import shutil
 import tempfile
@@ -36,3 +38,20 @@ def test_genre_pick_merge_is_idempotent(spark, sf0001):
     once = spark_rows(ingest.latest_genre_picks(spark, sf0001))
     twice = spark_rows(ingest.latest_genre_picks(spark, sf0001))
     assert once == twice and len(once) > 0
+
+
+def test_jobs_can_read_a_written_clean_table(spark, sf0001):
+    from reelrank.plans import common, profile
+
+    computed = spark_rows(profile.most_active_users(spark, sf0001))
+    written = ingest.clean_ratings(spark, sf0001)
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    spark.conf.set(common.CLEAN_TABLE_KEY, path)
+    try:
+        assert spark_rows(profile.most_active_users(spark, sf0001)) == computed
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            profile.most_active_users(spark, sf0001).explain()
+        assert "user_ratings.parquet" not in out.getvalue()
+    finally:
+        spark.conf.unset(common.CLEAN_TABLE_KEY)
