@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from reelrank.config import build_session
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = build_session(f"reelrank-{args.job}")
     result = available[args.job](spark, args.data_dir)
     if args.out:
