@@ -5,7 +5,7 @@
 
 Jobs are the public functions of ``reelrank.plans`` and ``reelrank.streaming``
 that take ``(spark, data_dir)``. The result is shown, or written as Parquet
-with ``--out``.
+to a new folder with ``--out``.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"reelrank-{args.job}")
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        # Never replace what is already at a path the caller named: the write fails if it exists.
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
