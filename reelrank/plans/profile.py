@@ -140,3 +140,36 @@ FROM (SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(c.rated_epo
       FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id)
       WHERE c.rated_epoch IS NOT NULL GROUP BY 1, 2) t
 """
+
+
+def age_band_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre popularity per member age band: what members of each age rate, and how highly.
+
+    Clean ratings of catalogued movies count once per genre of the movie, as
+    in genre popularity, grouped by the rating member's age-band code (NULL
+    for members without a profile or an age). Ratings are summed per member
+    and genre first, so the join with the profiles sees one row per pair.
+    """
+    src = Inputs(spark, data_dir)
+    per_member = (
+        src.clean()
+        .join(catalog.movie_genres(src.movies), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    banded = per_member.join(src.members.select("user_id", "age"), "user_id", "left")
+    return banded.groupBy("age", "genre").agg(
+        F.sum("n").alias("num_ratings"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        F.sum("total").alias("genre_score"),
+        F.count(F.lit(1)).alias("members"),
+    )
+
+
+AGE_BAND_GENRE_POPULARITY_SQL = f"""
+SELECT p.age, g.genre, count(*) AS num_ratings, avg(c.rating) AS avg_rating, sum(c.rating) AS genre_score,
+       count(DISTINCT c.user_id) AS members
+FROM ({CLEAN_RATINGS_SQL}) c JOIN ({GENRE_TOKENS_SQL}) g USING (movie_id)
+LEFT JOIN member_profiles p ON p.user_id = c.user_id
+GROUP BY p.age, g.genre
+"""

@@ -20,7 +20,7 @@ BATCH_JOBS = [
     stored_model.user_coverage, stored_model.list_genre_profile, stored_model.baseline_mean_rmse,
     stored_model.cold_start_lists, stored_model.cold_start_unseen, stored_model.cold_start_genre_blend,
     stored_model.member_activity_segments, stored_model.served_vs_fresh_lists, profile.monthly_genre_trends,
-    stored_model.genre_drift_error,
+    stored_model.genre_drift_error, profile.age_band_genre_popularity,
     requests.request_counts, requests.latency_histogram, requests.windowed_rates, requests.threshold_alerts,
     requests.latency_quantiles_approx, requests.daily_unique_users_approx,
 ]
