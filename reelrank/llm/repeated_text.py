@@ -3,16 +3,15 @@
 Every string of ``LENGTH`` bytes contains an anchor: the place in it whose
 next 32 bytes have the smallest hash. Equal strings have equal anchors, so it
 is enough to index the suffixes that start at anchors, about one in 85. The
-strings that share an anchor form one stretch of text. A suffix is stored
-under the hash of its first 32 bytes and the hash of its stretch, with the
-number of such stretches.
+strings that share an anchor form one stretch of text.
 
-The indexed suffixes lie in sorted levels. A new batch of documents becomes a
-level of its own, and while two levels cover equally many batches they are
-merged, so there are only logarithmically many. Merge-scanning a batch against
-the levels tells which stretches occur elsewhere as a whole. Where only the
-anchor's bytes occur elsewhere, a repeat begins or ends, and there every
-string of the stretch is compared by its own hash.
+The indexed suffixes lie in sorted levels that count them by the hash of their
+first 32 bytes. A new batch of documents becomes a level of its own, and while
+two levels cover equally many batches they are merged, so there are only
+logarithmically many. Merge-scanning the suffixes against the levels leaves
+those that start like another one. Stretches that equal another as a whole are
+repeats; where they differ a repeat begins or ends, and there every string of
+the stretch is compared.
 
 Texts are UTF-8 bytes; null counts as empty. Hashes have 64 bits. Rows that
 repeat an id and text are copies of each other like any other two documents.
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import read_corpus, stored
@@ -34,6 +33,8 @@ from reelrank.llm.common import read_corpus, stored
 LENGTH, ANCHOR = 200, 32
 #: Bytes hashed at once; longer texts are cut with an overlap, which only cuts stretches in two.
 BYTES_AT_ONCE = 1 << 20
+#: Stretches compared at once, about.
+BUCKET = 1 << 14
 _POSITION = np.uint64((1 << 21) - 1)
 _BYTE_HASH = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -131,49 +132,62 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class SuffixLevels:
-    """The levels of indexed suffixes, each (anchor, whole, n, place): n equal stretches, one of them at place."""
+    """Levels of indexed suffixes (anchor, n): how many suffixes start with the anchor's bytes."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, suffixes: DataFrame) -> None:
         """Index a batch, then merge levels that cover equally many batches."""
-        place = F.struct("row", "first").alias("place")
-        level = stored(self._sorted(suffixes.select("anchor", "whole", F.lit(1).cast("bigint").alias("n"), place)))
-        covers = 1
+        level, covers = stored(self._merged(suffixes.select("anchor", F.lit(1).cast("bigint").alias("n")))), 1
         while self.levels and self.levels[-1][0] == covers:
             _, other = self.levels.pop()
-            level, covers = stored(self._sorted(other.union(level))), 2 * covers
+            level, covers = stored(self._merged(other.union(level))), 2 * covers
         self.levels.append((covers, level))
 
     @staticmethod
-    def _sorted(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("anchor", "whole").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
-        return merged.sortWithinPartitions("anchor", "whole")
+    def _merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor").agg(F.sum("n").alias("n")).sortWithinPartitions("anchor")
 
-    def repeats(self) -> DataFrame:
-        """Suffixes whose anchor occurs more than once, with the number of different stretches around it."""
+    def repeated(self) -> DataFrame:
+        """Anchors of more than one suffix."""
         rows = self.levels[0][1]
         for _, level in self.levels[1:]:
             rows = rows.union(level)
-        if len(self.levels) > 1:
-            rows = self._sorted(rows)
-        kinds = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-        return rows.join(kinds.select("anchor", "kinds"), "anchor")
+        return (self._merged(rows) if len(self.levels) > 1 else rows).where("n > 1").select("anchor")
 
 
-def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash and place of every string in the given stretches of each text."""
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of each stretch in ``edges``."""
     for batch in batches:
         for row, text, edges in zip(batch["row"], _encoded(batch["text"]), batch["edges"]):
-            for low in range(0, len(edges), 2048):
-                chunk = [(e["first"], e["last"]) for e in edges[low : low + 2048]]
-                data = np.frombuffer(b"".join(text[f : l + LENGTH] for f, l in chunk), dtype=np.uint8)
-                sizes = np.array([l - f + 1 for f, l in chunk])
-                begins = np.cumsum(sizes + LENGTH - 1) - (sizes + LENGTH - 1)
-                step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                hashes = _string_hashes(_hashes(data)[1])[np.repeat(begins, sizes) + step]
-                yield pd.DataFrame({"row": row, "at": np.repeat([f for f, _ in chunk], sizes) + step, "string": hashes.view(np.int64)})
+            for at in range(0, len(edges), 4096):
+                some = [e.asDict() if hasattr(e, "asDict") else e for e in edges[at : at + 4096]]
+                columns = {name: [e[name] for e in some] for name in ("first", "bucket", "split")}
+                yield pd.DataFrame({"row": row, **columns, "piece": [text[e["first"] : e["last"] + LENGTH] for e in some]})
+
+
+def _shared_strings(group: pd.DataFrame) -> pd.DataFrame:
+    """Runs of strings that occur twice in a bucket; of split anchors also every string, to be compared across buckets."""
+    sizes = group["piece"].map(len).to_numpy()
+    begins, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(group)), strings)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+    data = np.frombuffer(b"".join(group["piece"]), dtype=np.uint8)
+    hashes = _string_hashes(_hashes(data)[1])[begins[owner] + step]
+    _, one, which, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    shared = count[which] > 1
+    edge = np.flatnonzero(np.diff(owner, prepend=-1))
+    starts, stops = shared.copy(), shared.copy()
+    starts[1:] &= ~shared[:-1]
+    stops[:-1] &= ~shared[1:]
+    starts[edge] = shared[edge]
+    stops[edge[1:] - 1] = shared[edge[1:] - 1]
+    rows, places = group["row"].to_numpy()[owner], group["first"].to_numpy()[owner] + step
+    runs = pd.DataFrame({"row": rows[starts], "first": places[starts], "last": places[stops], "string": pd.array([None] * int(starts.sum()), "Int64")})
+    one = one[group["split"].to_numpy()[owner[one]]]
+    lone = pd.DataFrame({"row": rows[one], "first": places[one], "last": places[one], "string": pd.array(hashes[one].view(np.int64), "Int64")})
+    return pd.concat([runs, lone])
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,17 +219,29 @@ def without_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     levels = SuffixLevels()
     for part in range(batches):
         levels.add(suffixes.where(F.pmod("row", F.lit(batches)) == part))
-    known = suffixes.join(levels.repeats(), ["anchor", "whole"])
+    known = stored(suffixes.join(levels.repeated(), "anchor", "left_semi"))
+    buckets = known.count() // BUCKET + 1
+
+    place = F.struct("row", "first")
+    alike = known.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+    kinds = alike.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("parts"), F.count(F.lit(1)).alias("kinds"))
+    known = known.join(alike, ["anchor", "whole"]).join(kinds, "anchor")
     repeated = known.where("n > 1").select("row", "first", "last")
-    edges = known.where("kinds > 1").where((F.col("n") == 1) | (F.struct("row", "first") == F.col("place")))
-    per_text = edges.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("edges"))
+    # One stretch of each kind meets the others of its anchor, in parts of bounded size if there are very many.
+    part = F.pmod(F.xxhash64("row", "first"), F.col("parts"))
+    edge = F.struct("first", "last", F.pmod(F.xxhash64("anchor", part), F.lit(buckets)).alias("bucket"), (F.col("parts") > 1).alias("split"))
+    edges = known.where("kinds > 1").where((F.col("n") == 1) | (place == F.col("place")))
     texts = columns.withColumn("row", row)
-    strings = stored(
-        texts.dropDuplicates(["row"]).join(per_text, "row").select("row", "text", "edges").mapInPandas(_strings, "row bigint, at int, string bigint")
+    pieces = (
+        texts.join(edges.groupBy("row").agg(F.collect_list(edge).alias("edges")), "row")
+        .select("doc_id", "row", "text", "edges")
+        .mapInPandas(_pieces, "row bigint, first int, bucket bigint, split boolean, piece binary")
     )
-    shared = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = strings.join(shared, "string", "left_semi").select("row", F.col("at").alias("first"), F.col("at").alias("last"))
-    spans = repeated.union(single).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    runs = pieces.groupBy("bucket").applyInPandas(_shared_strings, "row bigint, first int, last int, string bigint")
+    # Strings of split anchors stand once per bucket, so few rows share a string here.
+    met = F.count(F.lit(1)).over(Window.partitionBy(F.coalesce("string", F.xxhash64("row", "first", "last"))))
+    shared = runs.withColumn("met", met).where("string IS NULL OR met > 1").select("row", "first", "last")
+    spans = repeated.union(shared).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInPandas(_cut, schema)
 
