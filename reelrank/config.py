@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-LAKE_ROOT_KEY = "reelrank.lake.root"
+LAKE_ROOT_KEY = "spark.reelrank.lake.root"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the tables the jobs write.
 
-    ``reelrank.lake.root`` wins when set; otherwise the tables go under the
-    session's warehouse directory, which a cluster points at shared storage.
+    ``spark.reelrank.lake.root`` wins when set; otherwise the tables go under
+    the session's warehouse directory. On a cluster that must be shared
+    storage: a local folder would scatter the tables over the machines.
     """
     root = spark.conf.get(LAKE_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and urlparse(warehouse).scheme in ("", "file"):
+        raise ValueError(f"set {LAKE_ROOT_KEY} to shared storage; the warehouse folder {warehouse} is local to each machine")
     return warehouse.rstrip("/") + "/reelrank"
 
 

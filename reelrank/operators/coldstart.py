@@ -109,8 +109,11 @@ def genre_blend(
         "movie_id", "genre", (F.col("item_term") + genre_term).alias("score")
     )
     per_genre_top = rerank(by_genre, [F.desc("score"), F.asc("movie_id")], n, by="genre").drop("rank")
-    any_genre_top = _top(by_genre.groupBy("movie_id").agg(F.max("score").alias("score")), n)
-    no_genre_top = _popular_array(_top(scored.select("movie_id", F.col("item_term").alias("score")), n), ["movie_id", "score"])
+    # A movie without genres has no genre term and competes on its popularity alone.
+    by_item = scored.select("movie_id", F.col("item_term").alias("score"))
+    every = by_genre.select("movie_id", "score").unionByName(by_item).groupBy("movie_id").agg(F.max("score").alias("score"))
+    any_genre_top = _top(every, n)
+    no_genre_top = _popular_array(_top(by_item, n), ["movie_id", "score"])
 
     members = new_users.join(preferences.select("user_id", "genres"), "user_id", "left")
     declared = members.where(F.size("genres") > 0)

@@ -29,10 +29,11 @@ from reelrank.operators.lists import rerank
 # Ship this module's scoring code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOP_K_SCHEMA = "user_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE"
 PARTIAL_SCHEMA = "user_id BIGINT, movie_id BIGINT, score DOUBLE"
-# Largest movie-vector table shipped whole to executors: 2M x rank 10 FLOATs is 80 MB.
-MAX_BROADCAST_ITEMS = 2_000_000
+# Bytes of movie ids and FLOAT features sent to the executors at once.
+BLOCK_BYTES = 64_000_000
+# Member x movie scores a task computes, about.
+CELLS_PER_TASK = 2_000_000_000
 # Score matrix cells held at once per task: 32 MB of DOUBLE, plus one temporary of the same size,
 # so many concurrent tasks per executor stay well within Python worker memory.
 CELLS_PER_BLOCK = 4_000_000
@@ -98,73 +99,41 @@ def score_top_k(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, i
 
 
 def top_k_from_vectors(
-    member_vectors: DataFrame,
-    movie_vectors: DataFrame,
-    k: int = 10,
-    max_broadcast_items: int = MAX_BROADCAST_ITEMS,
-    block_items: int = 200_000,
-    chunk_users: int = 20_000,
+    member_vectors: DataFrame, movie_vectors: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each member's ``k`` best movies by dot product: ``user_id, rank, movie_id, score``."""
-    items = movie_vectors.select("movie_id", "features")
-    n_items = items.count()
-    if n_items <= max_broadcast_items:
-        return _top_k_broadcast(member_vectors, items, k)
-    return _top_k_blocked(member_vectors, items, k, n_items, block_items, chunk_users)
-
+    """Each member's ``k`` best movies by dot product: ``user_id, rank, movie_id, score``.
 
-def _top_k_broadcast(member_vectors: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    The movies are cut into blocks of about ``block_bytes``, which are sent
+    to the executors one after another. Members stay where they are: each
+    task scores its members against a block and keeps their ``k`` best, and
+    the blocks' lists are merged per member. Members are dealt out by the
+    scoring work, not by the size of their file.
+    """
     spark = member_vectors.sparkSession
-    local = items.toPandas().sort_values("movie_id", kind="stable")
-    item_ids = local["movie_id"].to_numpy(dtype=np.int64)
-    matrix = _matrix(local["features"]).astype(np.float32)
-    shipped = spark.sparkContext.broadcast((item_ids, matrix))
+    items = movie_vectors.select("movie_id", "features")
+    n_items, width = items.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
+    blocks = max(1, math.ceil(n_items * (4 * width + 8) / block_bytes))
+    members = member_vectors.select("user_id", "features")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(members.count() * n_items / CELLS_PER_TASK))
+    members = members.repartition(tasks)
+    best = None
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) == block) if blocks > 1 else items
+        top = _top_k_of_block(members, part, k)
+        best = top if best is None else best.unionByName(top)
+    return rerank(best, [F.desc("score"), F.asc("movie_id")], k).select("user_id", "rank", "movie_id", "score")
+
+
+def _top_k_of_block(members: DataFrame, block: DataFrame, k: int) -> DataFrame:
+    local = block.toPandas().sort_values("movie_id", kind="stable")
+    shipped = members.sparkSession.sparkContext.broadcast((local["movie_id"].to_numpy(dtype=np.int64), _matrix(local["features"]).astype(np.float32)))
 
     def score_partition(batches):
-        ids, item_matrix = shipped.value
-        item_matrix = item_matrix.astype(np.float64)
+        ids, matrix = shipped.value
+        matrix = matrix.astype(np.float64)
         for batch in batches:
-            result = score_top_k(
-                batch["user_id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), ids, item_matrix, k
-            )
-            yield result[["user_id", "rank", "movie_id", "score"]]
-
-    return member_vectors.select("user_id", "features").mapInPandas(score_partition, TOP_K_SCHEMA)
-
+            yield score_top_k(batch["user_id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), ids, matrix, k)[
+                ["user_id", "movie_id", "score"]
+            ]
 
-def _top_k_blocked(
-    member_vectors: DataFrame, items: DataFrame, k: int, n_items: int, block_items: int, chunk_users: int
-) -> DataFrame:
-    blocks = max(1, math.ceil(n_items / block_items))
-    n_users = member_vectors.count()
-    chunks = max(1, math.ceil(n_users / chunk_users))
-    users = member_vectors.select(
-        "user_id",
-        "features",
-        F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-    )
-    item_rows = items.select(
-        "movie_id",
-        "features",
-        F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-    )
-
-    def score_group(user_pdf: pd.DataFrame, item_pdf: pd.DataFrame) -> pd.DataFrame:
-        item_pdf = item_pdf.sort_values("movie_id", kind="stable")
-        result = score_top_k(
-            user_pdf["user_id"].to_numpy(dtype=np.int64),
-            _matrix(user_pdf["features"]),
-            item_pdf["movie_id"].to_numpy(dtype=np.int64),
-            _matrix(item_pdf["features"]),
-            k,
-        )
-        return result[["user_id", "movie_id", "score"]]
-
-    partial = (
-        users.groupBy("block", "chunk")
-        .cogroup(item_rows.groupBy("block", "chunk"))
-        .applyInPandas(score_group, PARTIAL_SCHEMA)
-    )
-    return rerank(partial, [F.desc("score"), F.asc("movie_id")], k).select("user_id", "rank", "movie_id", "score")
+    return members.mapInPandas(score_partition, PARTIAL_SCHEMA)

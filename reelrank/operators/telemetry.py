@@ -91,9 +91,12 @@ def rate_columns() -> list[Column]:
     ]
 
 
-def windowed_rates(requests: DataFrame) -> DataFrame:
-    """Items per second, mean latency and error rates per 5-minute tumbling window."""
-    return requests.groupBy(F.window("ts", WINDOW)).agg(*_rate_aggregates()).select(*rate_columns())
+def windowed_rates(requests: DataFrame, slide: str | None = None) -> DataFrame:
+    """Items per second, mean latency and error rates per 5-minute window.
+
+    Windows follow one another, or start every ``slide`` and overlap.
+    """
+    return requests.groupBy(F.window("ts", WINDOW, slide)).agg(*_rate_aggregates()).select(*rate_columns())
 
 
 def threshold_alerts(rates: DataFrame, rules: list[tuple[str, float]] = ALERT_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.config import source_tag
 from reelrank.operators.lists import current_lists
 from reelrank.operators.ratings import CLEAN_COLUMNS, clean_ratings, with_split
 from reelrank.sources.lake import Lake
@@ -14,9 +15,21 @@ from reelrank.sources.tables import read_table
 
 log = logging.getLogger("reelrank")
 
-# Session setting naming a clean ratings table written earlier (by the clean_ratings job); when
-# set, jobs read it instead of cleaning the raw lines again.
-CLEAN_TABLE_KEY = "reelrank.clean_ratings.path"
+# Session setting: when "true", jobs read the clean ratings table that the clean_ratings job wrote for
+# the same input folder instead of cleaning the raw lines again.
+REUSE_CLEAN_KEY = "spark.reelrank.clean_ratings.reuse"
+
+
+def output(name: str, data_dir: str) -> str:
+    """Lake name of a job's output; every input folder has its own, so runs over two folders never mix."""
+    return f"{name}/{source_tag(data_dir)}"
+
+
+def content_version(table: DataFrame) -> str:
+    """A short tag of a table's rows, whatever their order: their number and the sum of their hashes."""
+    row_hash = F.xxhash64(*table.columns).cast("decimal(38,0)")
+    n, total = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_hash), F.lit(0))).first()
+    return f"{n}-{int(total) % 2**64:016x}"
 
 
 class Inputs:
@@ -52,13 +65,13 @@ class Inputs:
     def clean(self) -> DataFrame:
         """Clean ratings: one validated, latest rating per member and movie.
 
-        Computed from the raw lines, unless the session names an already
-        written clean ratings table under ``reelrank.clean_ratings.path``; a
+        Computed from the raw lines, unless ``spark.reelrank.clean_ratings.reuse``
+        is set and the clean_ratings job has written this folder's table; a
         scheduled pipeline cleans once and every later job reads that table.
         """
-        path = self.spark.conf.get(CLEAN_TABLE_KEY, None)
-        if path:
-            return self.spark.read.parquet(path).select(*CLEAN_COLUMNS)
+        name = output("clean_ratings", self.data_dir)
+        if self.spark.conf.get(REUSE_CLEAN_KEY, "false").lower() == "true" and lake(self.spark).exists(name):
+            return lake(self.spark).read(name).select(*CLEAN_COLUMNS)
         return clean_ratings(self.raw_ratings)
 
     def split(self, train_below: int = 80, validation_below: int | None = None) -> DataFrame:

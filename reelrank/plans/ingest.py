@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalog import normalized_genre_list
 from reelrank.operators import catalog, ratings
 from reelrank.config import source_tag
-from reelrank.plans.common import CLEAN_RATINGS_SQL, MOVIES_WITH_YEAR_SQL, Inputs, lake, log
+from reelrank.plans.common import CLEAN_RATINGS_SQL, MOVIES_WITH_YEAR_SQL, Inputs, lake, log, output
 from reelrank.sources import text
 from reelrank.sources.tables import SCHEMAS, table_path
 
@@ -30,13 +30,13 @@ def land_raw_tables(spark: SparkSession, data_dir: str, tables: list[str] = RAW_
     store = lake(spark)
     counts = None
     for name in tables:
-        landed = store.write(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), f"landed/{name}")
-        store.register_as(f"landed/{name}", name, CATALOG_DATABASE)
+        landed = store.write(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), output(f"landed/{name}", data_dir))
+        store.register_as(output(f"landed/{name}", data_dir), name, CATALOG_DATABASE)
         count = landed.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = count if counts is None else counts.unionByName(count)
         for row in landed.limit(5).collect():
             log.info("preview %s: %s", name, row.asDict())
-    result = store.write(counts, "landed/_row_counts")
+    result = store.write(counts, output("landed/_row_counts", data_dir))
     for row in result.collect():
         log.info("landed %s: %d rows", row.table_name, row.row_count)
     return result
@@ -51,8 +51,8 @@ def _readable(spark: SparkSession, path: str) -> bool:
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean ratings table (replacing it) and log its size."""
-    clean = lake(spark).write(Inputs(spark, data_dir).clean(), "clean_ratings")
+    """Clean the raw lines, write the result as the folder's clean ratings table (replacing it) and log its size."""
+    clean = lake(spark).write(ratings.clean_ratings(Inputs(spark, data_dir).raw_ratings), output("clean_ratings", data_dir))
     summary = clean.agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("members"), F.count_distinct("movie_id").alias("movies")
     ).first()
@@ -62,7 +62,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every rejected raw line with its reason to the quarantine table."""
-    return lake(spark).write(ratings.quarantine(Inputs(spark, data_dir).raw_ratings), "quarantine/ratings")
+    return lake(spark).write(ratings.quarantine(Inputs(spark, data_dir).raw_ratings), output("quarantine/ratings", data_dir))
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +73,12 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue with release years (replacing it) and return it."""
-    return lake(spark).write(catalog.movies_with_year(Inputs(spark, data_dir).movies), "movies_with_year")
+    return lake(spark).write(catalog.movies_with_year(Inputs(spark, data_dir).movies), output("movies_with_year", data_dir))
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 80/20 training and test sets as separate tables; return both, labelled."""
-    parts = lake(spark).write_parts(Inputs(spark, data_dir).split(), "split", "split", ["train", "test"])
+    parts = lake(spark).write_parts(Inputs(spark, data_dir).split(), output("split", data_dir), "split", ["train", "test"])
     return parts["train"].withColumn("split", F.lit("train")).unionByName(parts["test"].withColumn("split", F.lit("test")))
 
 
@@ -101,8 +101,7 @@ def export_ratings_text(spark: SparkSession, data_dir: str) -> DataFrame:
     lines are returned.
     """
     clean = Inputs(spark, data_dir).clean()
-    path = lake(spark).path("text/clean_ratings_table")
-    table = text.write_delimited_table(spark, text.rating_lines(clean), "clean_ratings_text", path, CATALOG_DATABASE)
+    table, path = text.write_delimited_table(spark, text.rating_lines(clean), "clean_ratings_text", CATALOG_DATABASE)
     text.assert_same_rows(clean, spark.table(table))
     log.info("text round trip of %s verified", table)
     return spark.read.text(path).select(F.col("value").alias("line"))

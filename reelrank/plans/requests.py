@@ -32,6 +32,11 @@ def windowed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.windowed_rates(_requests(spark, data_dir))
 
 
+def moving_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's series over five-minute windows that start every 15 seconds."""
+    return telemetry.windowed_rates(telemetry.distinct_requests(Inputs(spark, data_dir).requests), "15 seconds")
+
+
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute windows whose latency or request error rate passes its threshold."""
     return telemetry.threshold_alerts(windowed_rates(spark, data_dir))

@@ -10,6 +10,7 @@ from reelrank.operators import lists
 from reelrank.operators.ratings import latest_picks
 from reelrank.functions.catalog import normalized_genre_list
 from reelrank.plans.common import (
+    content_version,
     CLEAN_RATINGS_SQL,
     CURRENT_LISTS_SQL,
     GENRE_TOKENS_SQL,
@@ -143,8 +144,10 @@ def serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVING_FORMAT = 1
 
 
-def serving_table_name(data_dir: str) -> str:
-    return f"serving/v{SERVING_FORMAT}/{source_tag(data_dir)}"
+def serving_table_name(spark: SparkSession, data_dir: str) -> str:
+    src = Inputs(spark, data_dir)
+    version = f"{content_version(src.served)}-{content_version(src.movies)}"
+    return f"serving/v{SERVING_FORMAT}/{source_tag(data_dir)}/{version}"
 
 
 def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +157,7 @@ def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     row group covers a narrow id range and a single-member lookup reads only
     the blocks whose min/max statistics can hold that member.
     """
-    return lake(spark).write(serving_rows(spark, data_dir), serving_table_name(data_dir), cluster_by=["user_id"])
+    return lake(spark).write(serving_rows(spark, data_dir), serving_table_name(spark, data_dir), cluster_by=["user_id"])
 
 
 def lookup_serving_rows(spark: SparkSession, table_path: str, user_id: int) -> DataFrame:
@@ -165,9 +168,12 @@ def lookup_serving_rows(spark: SparkSession, table_path: str, user_id: int) -> D
 
 
 def serving_lookup_by_user(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
-    """One member's serving rows (the monitoring account by default), from the serving table."""
+    """One member's serving rows (the monitoring account by default), from the serving table.
+
+    The table is written first when there is none for the lists and titles as they are now.
+    """
     store = lake(spark)
-    name = serving_table_name(data_dir)
+    name = serving_table_name(spark, data_dir)
     if not store.exists(name):
         write_serving_table(spark, data_dir)
     return lookup_serving_rows(spark, store.path(name), user_id)

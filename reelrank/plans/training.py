@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
 from reelrank.operators import catalog, evaluate, lists, model
-from reelrank.plans.common import Inputs, lake, log
+from reelrank.plans.common import Inputs, content_version, lake, log
 
 
 def _train(src: Inputs) -> DataFrame:
@@ -21,6 +21,11 @@ def _run_dir(name: str, data_dir: str) -> str:
     return f"{name}/{source_tag(data_dir)}"
 
 
+def _report_name(src: Inputs) -> str:
+    """The tuning report's place, which changes with the content of the raw ratings it was computed from."""
+    return f"{_run_dir('tuning_report', src.data_dir)}/{content_version(src.raw_ratings)}"
+
+
 @contextmanager
 def _training_rows(train: DataFrame):
     """Training ratings with ALS-ready ids and the map back to the stored ids.
@@ -93,13 +98,13 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         results, best = model.cross_validate(train, model.WIDE_GRID, folds=3, parallelism=4)
         test_rmse = evaluate.error_row(model.predict(best, ids.encode(src.part("test")))).select("rmse").scalar()
         report = results.withColumn("test_rmse", F.when(F.col("is_best"), test_rmse))
-        return lake(spark).write(report, _run_dir("tuning_report", data_dir))
+        return lake(spark).write(report, _report_name(src))
 
 
 def param_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of cross-validated RMSE per tuning-parameter value, from the tuning report."""
     store = lake(spark)
-    name = _run_dir("tuning_report", data_dir)
+    name = _report_name(Inputs(spark, data_dir))
     report = store.read(name) if store.exists(name) else tuning_report(spark, data_dir)
     return model.param_sensitivity(report)
 

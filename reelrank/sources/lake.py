@@ -8,6 +8,8 @@ without recomputing it.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +37,15 @@ class Lake:
     ) -> DataFrame:
         """Overwrite table ``name`` with ``df`` and return the table as written.
 
+        Fails before touching anything when ``df`` reads the table it would replace.
+
         ``cluster_by`` range-partitions and sorts the rows on those columns so
         each file covers a narrow key range and Parquet row-group statistics
         let point lookups skip most of the data.
         """
+        target = urlparse(self.path(name)).path.rstrip("/") + "/"
+        if any(urlparse(f).path.startswith(target) for f in df.inputFiles()):
+            raise ValueError(f"{self.path(name)} cannot be replaced by a result that reads it; use replace_from_self")
         if cluster_by:
             if cluster_partitions:
                 df = df.repartitionByRange(cluster_partitions, *cluster_by)
@@ -85,10 +92,11 @@ class Lake:
         return self.write(df.checkpoint(eager=True), name)
 
     def register_as(self, name: str, table: str, database: str) -> str:
-        """Declare ``database.table`` over the folder of lake table ``name``; safe to repeat."""
+        """Declare ``database.table`` over the folder of lake table ``name``, also after the folder has moved."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         qualified = f"{database}.{table}"
         location = self.path(name).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
         return qualified

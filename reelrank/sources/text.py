@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +42,26 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = SEPAR
     ).option("mode", "FAILFAST").csv(path)
 
 
-def write_delimited_table(spark: SparkSession, lines: DataFrame, table: str, path: str, database: str) -> str:
-    """Write text lines to ``path`` and declare ``database.table`` over them as typed delimited text."""
-    lines.select("line").write.mode("overwrite").text(path)
+def write_delimited_table(spark: SparkSession, lines: DataFrame, table: str, database: str) -> tuple[str, str]:
+    """Write text lines as the managed table ``database.table``, typed delimited text; return its name and folder.
+
+    A catalog that lives only as long as its session forgets its tables but
+    leaves their folders; such a folder is declared again by its location.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{table}"
-    location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified} ({RATING_TEXT_SCHEMA}) USING csv "
-        f"OPTIONS (sep '{SEPARATOR}', quote '', header 'false') LOCATION '{location}'"
-    )
+    create = f"CREATE TABLE IF NOT EXISTS {qualified} ({RATING_TEXT_SCHEMA}) USING csv OPTIONS (sep '{SEPARATOR}', quote '', header 'false')"
+    try:
+        spark.sql(create)
+    except (AnalysisException, SparkRuntimeException) as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        folder = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
+        spark.sql(f"{create} LOCATION '{folder}/{table}'")
+    path = spark.sql(f"DESCRIBE FORMATTED {qualified}").where("col_name = 'Location'").first()["data_type"]
+    lines.select("line").write.mode("overwrite").text(path)
     spark.sql(f"REFRESH TABLE {qualified}")
-    return qualified
+    return qualified, path
 
 
 def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:

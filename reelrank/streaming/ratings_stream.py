@@ -4,6 +4,9 @@ Each micro-batch is validated like batch cleaning. Rejected lines go to a
 quarantine table partitioned by batch id; valid lines are reduced to one per
 (user_id, movie_id) and merged into the ratings table, which is partitioned
 by a hash bucket of user_id so a batch rewrites only the buckets it touches.
+A batch writes new versions of those buckets and then commits them with one
+manifest file; until then readers see the old versions, so a crash at any
+point loses nothing. Old versions stay for storage housekeeping to expire.
 The merge keeps the latest rated_epoch (then the higher rating), a reduction
 that gives the same table whatever the batch boundaries and however often a
 batch is replayed. Progress lives in the query's checkpoint.
@@ -14,53 +17,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.config import checkpoint_root, source_tag
+from reelrank.config import source_tag
 from reelrank.operators.ratings import CLEAN_COLUMNS, latest_per_pair, quarantine, valid_ratings
 from reelrank.sources.lake import Lake
 from reelrank.sources.tables import read_stream
 
 BUCKETS = 64
+CLEAN_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT"
 # Bumped whenever the table layout or stream state changes, so old checkpoints are never resumed
 # by incompatible code.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def user_bucket(buckets: int = BUCKETS):
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
 
+def bucket_versions(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, int]:
+    """The batch that last wrote each bucket, from the committed manifests (of batches before ``before``)."""
+    if not Lake(spark, table_path).exists("manifest"):
+        return {}
+    manifest = spark.read.schema("bucket INT, batch_id BIGINT").parquet(f"{table_path}/manifest")
+    if before is not None:
+        manifest = manifest.where(F.col("batch_id") < before)
+    return dict(manifest.groupBy("bucket").agg(F.max("batch_id")).collect())
+
+
+def read_buckets(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame:
+    """The ratings in the given bucket versions; no other file is opened."""
+    if not versions:
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    folders = [f"{table_path}/data/batch_id={batch}/bucket={bucket}" for bucket, batch in sorted(versions.items())]
+    return spark.read.schema(CLEAN_SCHEMA).parquet(*folders)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str, buckets: int = BUCKETS) -> None:
     """Merge one batch of raw lines into the ratings table and quarantine its rejects."""
     batch = batch.persist()
     try:
         quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        incoming = latest_per_pair(valid_ratings(batch)).withColumn("bucket", user_bucket(buckets))
-        if _exists(spark, table_path):
-            stored = spark.read.parquet(table_path)
-            touched = incoming.select("bucket").distinct()
-            current = stored.join(touched, "bucket", "left_semi").select(*CLEAN_COLUMNS, "bucket")
-            merged = latest_per_pair(current.unionByName(incoming.select(*CLEAN_COLUMNS, "bucket")).drop("bucket"))
-            merged = merged.withColumn("bucket", user_bucket(buckets))
-            checkpoint_root(spark)
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = incoming
-        (
-            merged.select(*CLEAN_COLUMNS, "bucket")
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+        incoming = latest_per_pair(valid_ratings(batch)).select(*CLEAN_COLUMNS).persist()
+        touched = [r[0] for r in incoming.select(user_bucket(buckets).alias("bucket")).distinct().collect()]
+        if touched:
+            versions = bucket_versions(spark, table_path, before=batch_id)
+            current = read_buckets(spark, table_path, {b: versions[b] for b in touched if b in versions})
+            merged = latest_per_pair(current.unionByName(incoming)).select(*CLEAN_COLUMNS, user_bucket(buckets).alias("bucket"))
+            # Rebalancing keeps a bucket's files at a sensible size, however large the bucket is.
+            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_path}/data/batch_id={batch_id}")
+            commit = spark.createDataFrame([(b, batch_id) for b in touched], "bucket INT, batch_id BIGINT").coalesce(1)
+            commit.write.mode("append").parquet(f"{table_path}/manifest")
+        incoming.unpersist()
     finally:
         batch.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return Lake(spark, path).exists("")
-
-
 def ratings_upsert_stream(
     spark: SparkSession, data_dir: str, max_files: int | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
@@ -86,4 +96,4 @@ def ratings_upsert_stream(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
+    return read_buckets(spark, table_path, bucket_versions(spark, table_path))

@@ -9,17 +9,13 @@ once, complete. All progress and state live in the query's checkpoint, and
 the file sink commits each micro-batch exactly once, so a stopped query
 resumes without losing or repeating rows.
 
-A file stream never ends by itself. ``drain`` marks the end of the log: it
-drops an end-of-stream marker into the query's control folder, whose far
-future event time moves the watermark past every open window, and runs the
-query once more so those windows are emitted. The marker is filtered out
-before any measure is computed; after a drain the stream is closed.
+A stream's table holds closed windows only. The registered calls return them
+together with the windows still open, which are computed in batch from the log's
+newest requests; the stream itself stays open, so later files continue it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,55 +23,30 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.config import source_tag
 from reelrank.operators import telemetry
 from reelrank.sources.lake import Lake
-from reelrank.sources.tables import SCHEMAS, read_stream
+from reelrank.sources.tables import read_stream, read_table
 
 LATENESS = "4 days"
 # Bumped whenever a stream's state or output layout changes, so old checkpoints are never resumed
 # by incompatible code.
-STATE_VERSION = 1
-END_OF_STREAM = "__end_of_stream__"
-END_OF_STREAM_TS = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+STATE_VERSION = 2
 
 
 class StreamPaths:
-    """Checkpoint, control and output folders of one named stream over one input folder."""
+    """Checkpoint and output folders of one named stream over one input folder."""
 
     def __init__(self, spark: SparkSession, name: str, data_dir: str):
         tag = source_tag(data_dir)
         lake = Lake(spark)
-        # A stream's state and end marker live beside its output table, so they are
-        # resumed, replaced and moved together.
+        # A stream's state lives beside its output table, so they are resumed, replaced and moved together.
         base = lake.path(f"streams/v{STATE_VERSION}/{name}/{tag}")
         self.checkpoint = f"{base}/_state"
-        self.control = f"{base}/_control"
         self.output_name = f"streams/v{STATE_VERSION}/{name}/{tag}/table"
         self.output = lake.path(self.output_name)
 
 
-def _ensure_control(spark: SparkSession, paths: StreamPaths) -> None:
-    if not Lake(spark, paths.control).exists(""):
-        spark.createDataFrame([], SCHEMAS["api_requests"]).write.mode("append").parquet(paths.control)
-
-
-def _log_with_marker(spark: SparkSession, data_dir: str, paths: StreamPaths, max_files: int | None) -> DataFrame:
-    _ensure_control(spark, paths)
-    log = read_stream(spark, data_dir, "api_requests", max_files)
-    control = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(paths.control)
-    return log.unionByName(control)
-
-
-def _distinct_requests(events: DataFrame) -> DataFrame:
-    watermarked = events.withWatermark("ts", LATENESS)
-    # Markers are recognised by their event time: a filter on the event-time column stays
-    # above the watermark, so the marker still advances it before being dropped.
-    real = watermarked.where(F.col("ts") < F.lit(END_OF_STREAM_TS))
-    return real.dropDuplicatesWithinWatermark(["request_id"])
-
-
 def closed_window_rates(events: DataFrame) -> DataFrame:
     """Five-minute rates of a request stream, each window emitted once after it closes."""
-    deduped = _distinct_requests(events)
-    return telemetry.windowed_rates(deduped)
+    return telemetry.windowed_rates(events.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"]))
 
 
 def _run_available(query_builder) -> None:
@@ -85,64 +56,39 @@ def _run_available(query_builder) -> None:
         raise query.exception()
 
 
-def drained(spark: SparkSession, paths: StreamPaths) -> bool:
-    """Whether the stream's end marker has already been written."""
-    control = spark.read.schema(SCHEMAS["api_requests"]).parquet(paths.control)
-    return not control.where(F.col("ts") >= F.lit(END_OF_STREAM_TS)).isEmpty()
-
-
-def drain(spark: SparkSession, paths: StreamPaths) -> None:
-    """Mark the end of the log in the stream's control folder (once)."""
-    if drained(spark, paths):
-        return
-    marker = spark.createDataFrame(
-        [(-1, END_OF_STREAM_TS, END_OF_STREAM, END_OF_STREAM, None, 0, None, 0)], SCHEMAS["api_requests"]
-    )
-    marker.coalesce(1).write.mode("append").parquet(paths.control)
-
-
-def _append_stream(spark: SparkSession, data_dir: str, name: str, transform, finish: bool, max_files: int | None) -> DataFrame:
+def _append_stream(spark: SparkSession, data_dir: str, name: str, transform, with_open: bool, max_files: int | None) -> DataFrame:
+    """Run the stream over the files it has not seen; return its table, and the open windows' rows if asked."""
     paths = StreamPaths(spark, name, data_dir)
-
-    def build():
-        events = _log_with_marker(spark, data_dir, paths, max_files)
-        return (
-            transform(events)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", paths.output)
-            .option("checkpointLocation", paths.checkpoint)
-            .queryName(f"{name}_{source_tag(data_dir)}")
-        )
-
-    _run_available(build())
-    if finish:
-        drain(spark, paths)
-        _run_available(build())
-    schema = transform_schema(spark, transform)
-    if not Lake(spark, paths.output).exists(""):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths.output)
-
-
-def transform_schema(spark: SparkSession, transform):
-    """The output schema of a stream transform, from the batch plan over an empty log."""
-    return transform(spark.createDataFrame([], SCHEMAS["api_requests"])).schema
-
-
-def request_rates_stream(spark: SparkSession, data_dir: str, finish: bool = True, max_files: int | None = None) -> DataFrame:
-    """Append each closed five-minute window's dashboard series to the rates table."""
-    return _append_stream(spark, data_dir, "request_rates", closed_window_rates, finish, max_files)
-
-
-def window_alerts(events: DataFrame) -> DataFrame:
-    """Threshold alerts of closed five-minute windows."""
-    return telemetry.threshold_alerts(closed_window_rates(events))
-
-
-def alert_stream(spark: SparkSession, data_dir: str, finish: bool = True, max_files: int | None = None) -> DataFrame:
-    """Append threshold alerts of each closed window to the alerts table."""
-    return _append_stream(spark, data_dir, "alerts", window_alerts, finish, max_files)
+    _run_available(
+        transform(closed_window_rates(read_stream(spark, data_dir, "api_requests", max_files)))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+        .queryName(f"{name}_{source_tag(data_dir)}")
+    )
+    log = read_table(spark, data_dir, "api_requests")
+    current = transform(telemetry.windowed_rates(telemetry.distinct_requests(log)))
+    written = Lake(spark, paths.output).exists("")
+    closed = spark.read.schema(current.schema).parquet(paths.output) if written else current.limit(0)
+    if not with_open:
+        return closed
+    # Windows close in order, so all after the last one written are open (or gave no row when they closed).
+    last = closed.agg(F.max("window_start")).first()[0] if written else None
+    if last is not None:
+        newer = log.where(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {telemetry.WINDOW}"))
+        current = transform(telemetry.windowed_rates(telemetry.distinct_requests(newer)))
+    return closed.unionByName(current)
+
+
+def request_rates_stream(spark: SparkSession, data_dir: str, with_open: bool = True, max_files: int | None = None) -> DataFrame:
+    """Append each closed five-minute window's dashboard series to the rates table; return all windows so far."""
+    return _append_stream(spark, data_dir, "request_rates", lambda rates: rates, with_open, max_files)
+
+
+def alert_stream(spark: SparkSession, data_dir: str, with_open: bool = True, max_files: int | None = None) -> DataFrame:
+    """Append threshold alerts of each closed window to the alerts table; return all alerts so far."""
+    return _append_stream(spark, data_dir, "alerts", telemetry.threshold_alerts, with_open, max_files)
 
 
 def request_counts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def spark(scratch):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("reelrank.lake.root", f"{scratch}/lake")
+        .config("spark.reelrank.lake.root", f"{scratch}/lake")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -134,8 +134,8 @@ def test_cold_start_lists(spark):
     assert unseen == {4: [2, 3], 8: [1, 2]}
 
 
-@pytest.mark.parametrize("bound", [0, 10_000])
-def test_top_k_paths_agree_with_brute_force(spark, bound):
+@pytest.mark.parametrize("block_bytes", [300, 1_000_000])
+def test_top_k_agrees_with_brute_force_in_any_blocks(spark, block_bytes):
     import random
 
     rnd = random.Random(7)
@@ -148,7 +148,7 @@ def test_top_k_paths_agree_with_brute_force(spark, bound):
         [(m, "v", [rnd.choice([0.0, 0.5, 1.0]) for _ in range(4)]) for m in range(1, 60)],
         "movie_id BIGINT, model_version STRING, features ARRAY<FLOAT>",
     )
-    got = scoring.top_k_from_vectors(members, movies, 5, max_broadcast_items=bound, block_items=17, chunk_users=11)
+    got = scoring.top_k_from_vectors(members, movies, 5, block_bytes=block_bytes)
     pairs = members.select("user_id", F.col("features").alias("uf")).join(
         movies.select("movie_id", F.col("features").alias("mf")), how="cross"
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from reelrank.config import source_tag
 from reelrank.operators import ratings, telemetry
 from reelrank.plans.common import Inputs
 from reelrank.streaming import ratings_stream, request_streams
@@ -30,18 +32,21 @@ def request_dir(sf0001):
     return split_table(sf0001, "api_requests", 4)
 
 
-def test_rates_stream_resumes_and_matches_batch(spark, request_dir):
-    # First run stops before the end of the log; the second resumes from the checkpoint and drains.
-    request_streams.request_rates_stream(spark, request_dir, finish=False, max_files=1)
-    streamed = request_streams.request_rates_stream(spark, request_dir, finish=True, max_files=1)
-    batch = telemetry.windowed_rates(telemetry.distinct_requests(Inputs(spark, request_dir).requests))
-    assert_same(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)))
-    # A rerun of a drained stream resumes from its checkpoint, adds nothing and marks the end only once.
-    again = request_streams.request_rates_stream(spark, request_dir, finish=True, max_files=1)
-    assert_same(spark_rows(again), spark_rows(streamed))
-    paths = request_streams.StreamPaths(spark, "request_rates", request_dir)
-    control = spark.read.parquet(paths.control)
-    assert control.where(control.ts >= request_streams.END_OF_STREAM_TS).count() == 1
+def test_rates_and_alerts_follow_a_log_that_grows(spark, request_dir):
+    # The last file arrives only after the registered calls have run; made by moving it aside in a copy.
+    growing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{growing}/api_requests.parquet")
+    files = sorted(os.listdir(f"{request_dir}/api_requests.parquet"))
+    for part in (files[:1], files[1:3], files[3:]):
+        for name in part:
+            shutil.copy(f"{request_dir}/api_requests.parquet/{name}", f"{growing}/api_requests.parquet/{name}")
+        rates = telemetry.windowed_rates(telemetry.distinct_requests(Inputs(spark, growing).requests))
+        streamed = request_streams.request_rates_stream(spark, growing, max_files=1)
+        assert_same(spark_rows(streamed), spark_rows(rates.select(*streamed.columns)))
+        alerts = request_streams.alert_stream(spark, growing, max_files=1)
+        assert_same(spark_rows(alerts), spark_rows(telemetry.threshold_alerts(rates).select(*alerts.columns)))
+    closed = request_streams.request_rates_stream(spark, growing, with_open=False)
+    assert 0 < closed.count() < rates.count()
 
 
 def test_counts_and_alert_streams_match_batch(spark, request_dir):
@@ -58,12 +63,33 @@ def test_ratings_upsert_stream_equals_batch_cleaning_and_replays_safely(spark, s
     first = spark_rows(ratings_stream.ratings_upsert_stream(spark, data, max_files=2))
     expected = spark_rows(ratings.clean_ratings(Inputs(spark, data).raw_ratings))
     assert_same(first, expected)
-    # A replay of the first batch merges rows the table already holds and changes nothing.
+    base = f"{spark.conf.get('spark.reelrank.lake.root')}/streams/v{ratings_stream.STATE_VERSION}/ratings/{source_tag(data)}"
+    table = f"{base}/table"
+    read = lambda: spark_rows(ratings_stream.read_buckets(spark, table, ratings_stream.bucket_versions(spark, table)))
+    # A replay of a batch after the others changes nothing.
     batch = Inputs(spark, data).raw_ratings.limit(200)
-    lake_root = spark.conf.get("reelrank.lake.root")
-    from reelrank.config import source_tag
+    ratings_stream.merge_batch(spark, batch, 99, table, f"{base}/quarantine")
+    ratings_stream.merge_batch(spark, batch, 99, table, f"{base}/quarantine")
+    assert_same(read(), expected)
 
-    base = f"{lake_root}/streams/v{ratings_stream.STATE_VERSION}/ratings/{source_tag(data)}"
-    table = f"{base}/table"
-    ratings_stream.merge_batch(spark, batch, 0, table, f"{base}/quarantine")
-    assert_same(spark_rows(spark.read.parquet(table).select(*ratings.CLEAN_COLUMNS)), expected)
+
+def test_a_merge_that_stops_before_its_commit_loses_nothing(spark, sf0001, monkeypatch):
+    raw = spark.read.parquet(f"{sf0001}/user_ratings.parquet")
+    first, second = raw.where("user_id % 3 > 0"), raw.where("user_id % 3 = 0 OR user_id % 7 = 0")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    read = lambda: spark_rows(ratings_stream.read_buckets(spark, table, ratings_stream.bucket_versions(spark, table)))
+    ratings_stream.merge_batch(spark, first, 0, table, table + "-bad", buckets=4)
+    before = read()
+    write = type(raw.write).parquet
+
+    def stopped(writer, path, *args, **options):
+        if path.endswith("/manifest"):
+            raise InterruptedError("stopped before the commit")
+        return write(writer, path, *args, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(raw.write), "parquet", stopped)
+        ratings_stream.merge_batch(spark, second, 1, table, table + "-bad", buckets=4)
+    assert_same(read(), before)
+    ratings_stream.merge_batch(spark, second, 1, table, table + "-bad", buckets=4)
+    assert_same(read(), spark_rows(ratings.clean_ratings(raw)))
