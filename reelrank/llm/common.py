@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import reelrank
 from reelrank.config import checkpoint_root
 from reelrank.sources.tables import table_path
 
@@ -20,8 +24,25 @@ _WORD_BYTES = bytes(
 )
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import it there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = Path(reelrank.__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="reelrank-")) / "reelrank.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in root.rglob("*.py"):
+                out.write(file, file.relative_to(root.parent))
+        context.addPyFile(str(archive))
+        _shipped.add(context.applicationId)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -69,12 +69,12 @@ def profile_sums(texts: list[str | None], rows: np.ndarray, n_rows: int, dimensi
     return out
 
 
-def _chunks(texts: pd.Series) -> Iterator[slice]:
-    """Slices of a batch with a bounded number of texts and, but for a single longer text, of characters."""
+def _chunks(texts: pd.Series, most: int) -> Iterator[slice]:
+    """Slices of a batch with at most ``most`` texts and, but for a single longer text, a bounded number of characters."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if i > start and (size > CHARS_AT_ONCE or i - start >= TEXTS_AT_ONCE):
+        if i > start and (size > CHARS_AT_ONCE or i - start >= most):
             yield slice(start, i)
             start, size = i, len(text or "")
     if len(texts):
@@ -91,12 +91,13 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = 1024, seed: int = 5)
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in _chunks(batch["text"]):
+            for part in _chunks(batch["text"], len(batch)):
                 langs, rows = np.unique(batch["lang"].iloc[part].to_numpy(dtype=str), return_inverse=True)
                 found = profile_sums(list(batch["text"].iloc[part]), rows, len(langs), dimensions, seed)
                 for lang, vector in zip(langs, found):
                     total[str(lang)] = total.get(str(lang), 0) + vector
-        yield pd.DataFrame({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
 
     parts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     parts = parts.mapInPandas(sums, "lang string, vector array<double>")
@@ -112,7 +113,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], dimen
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in _chunks(batch["text"]):
+            for part in _chunks(batch["text"], TEXTS_AT_ONCE):
                 texts = list(batch["text"].iloc[part])
                 sums = profile_sums(texts, np.arange(len(texts)), len(texts), dimensions, seed)
                 norms = np.linalg.norm(sums, axis=1)

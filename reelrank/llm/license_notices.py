@@ -104,7 +104,7 @@ def license_notices(
     names = [f.split()[0] for f in SCHEMA.split(", ")]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = [(i, *find_notices(t, core, more)) for i, t in zip(batch["doc_id"], batch["text"])]
             rows = pd.DataFrame(found, columns=names)
             yield rows.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})

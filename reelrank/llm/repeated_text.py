@@ -191,7 +191,7 @@ def _shared_strings(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in filter(len, batches):
         out = []
         for text, spans in zip(_encoded(batch["text"]), batch["spans"]):
             gone = np.zeros(len(text) + 1, dtype=np.int32)

@@ -137,7 +137,8 @@ def _document_counts(docs: DataFrame, terms: frozenset[bytes] | None = None) ->
                 held.update(found)
                 if label:
                     toxic.update(found)
-        yield pd.DataFrame({"term": list(held), "docs": list(held.values()), "toxic": [toxic[t] for t in held]})
+        if held:
+            yield pd.DataFrame({"term": list(held), "docs": list(held.values()), "toxic": [toxic[t] for t in held]})
 
     parts = docs.select("text", "toxic").mapInPandas(count, "term binary, docs bigint, toxic bigint")
     return parts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
@@ -166,7 +167,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, neighbours: int = 25, max
     idf = {t: float(np.log((1 + total) / (1 + held.get(t, 0))) + 1) for t in terms}
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             counts = [Counter(filter(chosen.__contains__, words(t))) for t in batch["text"]]
             parts = {"terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]}
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **parts})
@@ -180,7 +181,7 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by MAX_EXAMPLES and MAX_TERMS
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = [shared.value.score(t) for t in batch["text"]]
             rows = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in found]})
             yield rows.assign(predicted=(rows["score"] >= 0.5).astype(int), evidence=[e for _, e in found])
