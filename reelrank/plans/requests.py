@@ -34,7 +34,7 @@ def windowed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's series over five-minute windows that start every 15 seconds."""
-    return telemetry.windowed_rates(telemetry.distinct_requests(Inputs(spark, data_dir).requests), "15 seconds")
+    return telemetry.windowed_rates(_requests(spark, data_dir), "15 seconds")
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

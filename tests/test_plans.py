@@ -44,3 +44,15 @@ def test_no_python_rows_and_no_table_pairing(spark, sf001, job):
 def test_member_lookup_reads_only_matching_blocks(spark, sf001):
     plan = plan_text(serving.serving_lookup_by_user(spark, sf001))
     assert "EqualTo(user_id,1)" in plan
+
+
+def test_moving_rates_hold_the_tumbling_windows(spark, sf0001):
+    moving = requests.moving_request_rates(spark, sf0001).persist()
+    tumbling = {r["window_start"]: r for r in requests.windowed_rates(spark, sf0001).collect()}
+    same = {r["window_start"]: r for r in moving.where("unix_timestamp(window_start) % 300 = 0").collect()}
+    assert same.keys() == tumbling.keys()
+    for start, row in tumbling.items():
+        assert all(a == b or abs(a - b) < 1e-9 for a, b in zip(row[2:], same[start][2:]) if a is not None)
+    total = moving.selectExpr("sum(requests)").first()[0]
+    assert total == 20 * sum(r["requests"] for r in tumbling.values())
+    moving.unpersist()
