@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.config import checkpoint_root
@@ -124,3 +124,30 @@ def genre_preferences(clean: DataFrame, movies: DataFrame, n: int = 3) -> DataFr
             "preferred_genres"
         )
     )
+
+
+def utc_month(epoch_seconds: Column) -> Column:
+    """First day of the UTC calendar month of a time, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(epoch_seconds / 86_400).cast("int")), "month")
+
+
+def retention_by_cohort(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Members active in each month after joining, per sign-up month.
+
+    ``activity`` holds (user_id, month), repeats allowed. A cohort is everyone
+    who joined in one month; activity before it and by people without a
+    profile does not count.
+    """
+    joined = members.select("user_id", utc_month(F.unix_timestamp("joined_at")).alias("cohort_month"))
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        activity.where("month IS NOT NULL")
+        .distinct()
+        .join(joined, "user_id")
+        .where("month >= cohort_month")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    retention = (F.col("active") / F.col("members")).alias("retention")
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "members", "active", retention)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog, stats
+from reelrank.operators.ratings import valid_ratings
 from reelrank.plans.common import CLEAN_RATINGS_SQL, GENRE_TOKENS_SQL, MOVIES_WITH_YEAR_SQL, Inputs
 
 
@@ -62,6 +63,14 @@ def genre_preferences_from_ratings(spark: SparkSession, data_dir: str) -> DataFr
     return stats.genre_preferences(src.clean(), src.movies, 3)
 
 
+def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each sign-up month rate or watch in the months after joining."""
+    src = Inputs(spark, data_dir)
+    rated = valid_ratings(src.raw_ratings).select("user_id", stats.utc_month(F.col("rated_epoch")).alias("month"))
+    watched = src.table("viewing_history").select("user_id", stats.utc_month(F.unix_timestamp("watched_at")).alias("month"))
+    return stats.retention_by_cohort(src.members, rated.unionByName(watched))
+
+
 # Expected-result SQL (DuckDB) stating each job's result over the input tables.
 RATING_DISTRIBUTION_SQL = f"SELECT rating, count(*) AS n FROM ({CLEAN_RATINGS_SQL}) c GROUP BY rating"
 

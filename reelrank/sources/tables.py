@@ -28,6 +28,7 @@ SCHEMAS: dict[str, str] = {
         "request_id BIGINT, ts TIMESTAMP, instance STRING, endpoint STRING, user_id BIGINT, "
         "status INT, latency_s DOUBLE, n_items INT"
     ),
+    "viewing_history": "user_id BIGINT, movie_id BIGINT, watched_at TIMESTAMP, watched_s INT",
 }
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from reelrank.operators.ratings import valid_ratings
 from reelrank.plans import ingest, profile, requests, serving, stored_model
 
 BATCH_JOBS = [
@@ -56,3 +60,20 @@ def test_moving_rates_hold_the_tumbling_windows(spark, sf0001):
     total = moving.selectExpr("sum(requests)").first()[0]
     assert total == 20 * sum(r["requests"] for r in tumbling.values())
     moving.unpersist()
+
+
+def test_retention_equals_a_count_by_hand(spark, odd):
+    members, views = (pq.read_table(f"{odd}/{t}.parquet").to_pylist() for t in ("member_profiles", "viewing_history"))
+    rated = valid_ratings(spark.read.parquet(f"{odd}/user_ratings.parquet")).where("rated_epoch IS NOT NULL").collect()
+    month = lambda t: t.year * 12 + t.month - 1
+    at = {(v["user_id"], month(v["watched_at"])) for v in views if v["watched_at"]}
+    at |= {(r["user_id"], month(dt.datetime.fromtimestamp(r["rated_epoch"], dt.timezone.utc))) for r in rated}
+    joined = [(m["user_id"], month(m["joined_at"])) for m in members]
+    size = Counter(m for _, m in joined)
+    months = {}
+    for user, m in at:
+        months.setdefault(user, []).append(m)
+    active = Counter((cohort, m - cohort) for user, cohort in joined for m in months.get(user, ()) if m >= cohort)
+    wanted = {(c, s): (size[c], n, n / size[c]) for (c, s), n in active.items()}
+    found = {(month(r[0]), r[1]): tuple(r[2:]) for r in profile.retention_by_cohort(spark, odd).collect()}
+    assert found == wanted
