@@ -16,10 +16,10 @@ import logging
 import sys
 
 from reelrank.config import build_session
-from reelrank.plans import ingest, profile, requests, serving, stored_model, training
+from reelrank.plans import fresh_lists, ingest, profile, requests, serving, stored_model, training
 from reelrank.streaming import ratings_stream, request_streams
 
-MODULES = [ingest, profile, serving, stored_model, training, requests, request_streams, ratings_stream]
+MODULES = [ingest, profile, serving, stored_model, fresh_lists, training, requests, request_streams, ratings_stream]
 
 
 def jobs() -> dict:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.catalog import genre_tokens
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.lists import by_score_then_movie, nest_entries, rerank
 from reelrank.operators.stats import global_rank
@@ -134,3 +135,48 @@ def genre_blend(
     declared_lists = nest_entries(rerank(best, [F.desc("score"), F.asc("movie_id")], n))
     undeclared_lists = same_list_for_all(undeclared, _popular_array(any_genre_top, ["movie_id", "score"]))
     return declared_lists.unionByName(undeclared_lists)
+
+
+def age_band_lists(
+    new_users: DataFrame,
+    members: DataFrame,
+    popularity: DataFrame,
+    band_genres: DataFrame,
+    movies: DataFrame,
+    age_limits: DataFrame,
+    n: int = 10,
+) -> DataFrame:
+    """New members' best movies for their age: ``user_id, rank, movie_id, score``.
+
+    A movie scores the mean of its popularity, relative to the most popular
+    catalogued movie, and of its genres' popularity in the age band
+    (``band_genres``), relative to the band's favourite genre. Movies the band
+    is too young for are left out. Lists are made once per band, of which
+    there are as many as age codes, and then joined to the members.
+    """
+    banded = new_users.join(members.select("user_id", "age"), "user_id", "left")
+    liked = band_genres.groupBy(F.col("age").alias("liked_age")).agg(
+        F.map_from_entries(F.collect_list(F.struct("genre", "genre_score"))).alias("genres"), F.max("genre_score").alias("best")
+    )
+    bands = banded.select("age").distinct().join(liked, F.col("age").eqNullSafe(F.col("liked_age")), "left")
+    every_band = bands.agg(F.collect_list(F.struct("age", "genres", "best"))).scalar()
+
+    rated = popularity.select("movie_id", "popularity_score").join(
+        movies.select("movie_id", genre_tokens(F.col("genres")).alias("tokens")), "movie_id"
+    )
+    top_popularity = rated.agg(F.max("popularity_score")).scalar()
+    candidates = (
+        rated.join(age_limits.select("movie_id", "min_age"), "movie_id", "left")
+        .withColumn("item", F.col("popularity_score") / top_popularity)
+        .withColumn("band", F.explode(every_band))
+        .where("coalesce(min_age, 0) = 0 OR band.age >= min_age")
+    )
+    share = F.aggregate(
+        "tokens",
+        F.lit(0.0),
+        lambda total, genre: total + F.coalesce(F.try_element_at("band.genres", genre) / F.col("band.best"), F.lit(0.0)),
+    )
+    genre = F.coalesce(F.try_divide(share, F.size("tokens")), F.lit(0.0))
+    scored = candidates.select(F.col("band.age").alias("band_age"), "movie_id", F.round((F.col("item") + genre) / 2, 6).alias("score"))
+    best = rerank(scored, [F.desc("score"), F.asc("movie_id")], n, by="band_age")
+    return banded.join(best, F.col("age").eqNullSafe(F.col("band_age"))).select("user_id", "rank", "movie_id", "score")

@@ -267,3 +267,40 @@ def release_year_mix(entries: DataFrame, movies: DataFrame, ref_year: int = 2026
         (F.col("entries") / total).alias("share"),
         ((F.lit(ref_year) - F.col("release_year")) < recent).alias("is_recent"),
     )
+
+
+def watched_from_lists(served: DataFrame, views: DataFrame, k: int = 10) -> DataFrame:
+    """Per model version, what members watched of each list's top ``k`` while it was shown.
+
+    A list is shown from its generated_at until the member's next list.
+    Repeated views count once, and lists without entries only end the list
+    before them. Each view meets the one list it falls under.
+    """
+    following = Window.partitionBy("user_id").orderBy("generated_at", "model_version")
+    best_first = F.array_sort(F.filter("recommendations", lambda e: e["movie_id"].isNotNull()), by_score_then_movie)
+    top = F.slice(F.array_distinct(F.transform(best_first, lambda e: e["movie_id"])), 1, k)
+    shown = served.select(
+        F.col("user_id").alias("member"), "model_version", "generated_at", F.lead("generated_at").over(following).alias("until"), top.alias("top")
+    ).where(F.size("top") > 0)
+    live = (
+        (F.col("member") == F.col("user_id"))
+        & (F.col("watched_at") >= F.col("generated_at"))
+        & (F.col("until").isNull() | (F.col("watched_at") < F.col("until")))
+    )
+    listed = F.array_contains("top", F.col("movie_id"))
+    seconds = F.coalesce("watched_s", F.lit(0))
+    per_list = (
+        shown.join(views.distinct(), live, "left")
+        .groupBy("member", "model_version", "generated_at")
+        .agg(
+            F.count_distinct(F.when(listed, F.col("movie_id"))).alias("watched"),
+            F.sum(F.when(listed, seconds).otherwise(0)).alias("listed_s"),
+            F.sum(seconds).alias("all_s"),
+        )
+    )
+    return per_list.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("lists"),
+        (F.avg("watched") / k).alias("precision_at_k"),
+        F.avg((F.col("watched") > 0).cast("int")).alias("hit_share"),
+        F.try_divide(F.sum("listed_s"), F.sum("all_s")).alias("watch_time_share"),
+    )

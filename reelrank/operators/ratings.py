@@ -183,9 +183,14 @@ def normalize_per_user(clean: DataFrame, z_max: float = 3.0) -> DataFrame:
 
 
 def new_members(members: DataFrame, clean: DataFrame, member_vectors: DataFrame) -> DataFrame:
-    """Members (profiled or rating) with no factor vector."""
-    everyone = members.select("user_id").unionByName(clean.select("user_id")).where(F.col("user_id").isNotNull())
-    return everyone.join(member_vectors.select("user_id"), "user_id", "left_anti").distinct()
+    """Members (profiled or rating) with no factor vector.
+
+    A left join, because Spark would push an anti join below the aggregation
+    and send every rating through it instead of every member.
+    """
+    everyone = members.select("user_id").unionByName(clean.select("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    known = member_vectors.select("user_id", F.lit(True).alias("known"))
+    return everyone.join(known, "user_id", "left").where(F.col("known").isNull()).select("user_id")
 
 
 def latest_picks(picks: DataFrame) -> DataFrame:

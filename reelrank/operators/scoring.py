@@ -5,11 +5,9 @@ computed in DOUBLE from FLOAT factors and summed left to right, so batch SQL
 and the vectorised top-k path below produce identical scores.
 
 Top-k over every (member, movie) pair never materialises the pairs. The
-movie side is a catalogue table, shared by all members; when its row count is
-within ``max_broadcast_items`` it is shipped once to every executor and each
-task scores its members against it in NumPy blocks. Beyond that bound the
-movies are split into blocks, members into chunks, and each (block, chunk)
-group is scored in its own task before a per-member merge of the partial top-k.
+movies go to the executors in blocks of a fixed size; each task scores its
+members against a block with NumPy and keeps their best, and the blocks'
+lists are merged per member.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from reelrank.functions.vectors import dot
 from reelrank.operators.lists import rerank
@@ -54,14 +53,44 @@ def predict_pairs(pairs: DataFrame, member_vectors: DataFrame, movie_vectors: Da
 def _matrix(features: pd.Series) -> np.ndarray:
     if len(features) == 0:
         return np.zeros((0, 0), dtype=np.float64)
-    return np.stack([np.asarray(f, dtype=np.float32) for f in features]).astype(np.float64)
+    return np.stack([np.asarray(f, dtype=np.float64) for f in features])
 
 
-def score_top_k(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int) -> pd.DataFrame:
+def cosines(scores: np.ndarray, members: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """Rule for ``top_k_from_vectors``: cosines to 6 decimals, leaving out a movie's own.
+
+    Both sides are movies and carry ``length``, the length of their features.
+    """
+    scores = np.round(scores / (members["length"].to_numpy()[:, None] * items["length"].to_numpy()), 6)
+    scores[members["user_id"].to_numpy()[:, None] == items["movie_id"].to_numpy()] = -np.inf
+    return scores
+
+
+def unseen_and_allowed(scores: np.ndarray, members: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """Rule for ``top_k_from_vectors``: scores times the movie's ``decay`` to 6 decimals, for movies the member may get.
+
+    Movies in the member's ``seen`` array and movies whose ``min_age`` (0: none)
+    is above the member's ``age`` or meets an unknown one are left out.
+    """
+    scores = np.round(scores * items["decay"].to_numpy(), 6)
+    ages, limits = members["age"].to_numpy(dtype=np.float64), items["min_age"].to_numpy()
+    scores[(limits != 0) & ~(ages[:, None] >= limits)] = -np.inf
+    ids = items["movie_id"].to_numpy()
+    for row, seen in enumerate(members["seen"]):
+        at = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
+        scores[row, at[ids[at] == seen]] = -np.inf
+    return scores
+
+
+def score_top_k(
+    user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int, adjust=None
+) -> pd.DataFrame:
     """Exact top-k per user: score descending, equal scores by movie id ascending.
 
     ``item_ids`` must be sorted ascending. Scores are accumulated feature by
     feature in DOUBLE, the same arithmetic as the SQL dot product.
+    ``adjust(scores, rows)`` may change the scores of those users before the
+    cut; a score of minus infinity leaves the movie out.
     """
     n_items = len(item_ids)
     if len(user_ids) == 0 or n_items == 0 or k <= 0:
@@ -75,19 +104,21 @@ def score_top_k(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, i
         scores = block[:, 0:1] * items[None, :, 0]
         for j in range(1, items.shape[1]):
             scores += block[:, j : j + 1] * items[None, :, j]
+        if adjust is not None:
+            scores = adjust(scores, slice(start, start + len(block)))
         if kk < n_items:
             part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
             kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
         else:
             kth = scores.min(axis=1)
         for row in range(block.shape[0]):
-            cand = np.flatnonzero(scores[row] >= kth[row])
+            cand = np.flatnonzero((scores[row] >= kth[row]) & (scores[row] > -np.inf))
             order = np.lexsort((cand, -scores[row, cand]))[:kk]
             chosen = cand[order]
-            out_users.append(np.full(kk, user_ids[start + row], dtype=np.int64))
+            out_users.append(np.full(len(chosen), user_ids[start + row], dtype=np.int64))
             out_items.append(item_ids[chosen])
             out_scores.append(scores[row, chosen])
-            out_ranks.append(ranks)
+            out_ranks.append(ranks[: len(chosen)])
     return pd.DataFrame(
         {
             "user_id": np.concatenate(out_users),
@@ -99,7 +130,7 @@ def score_top_k(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, i
 
 
 def top_k_from_vectors(
-    member_vectors: DataFrame, movie_vectors: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES
+    member_vectors: DataFrame, movie_vectors: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES, rule=None
 ) -> DataFrame:
     """Each member's ``k`` best movies by dot product: ``user_id, rank, movie_id, score``.
 
@@ -108,31 +139,39 @@ def top_k_from_vectors(
     task scores its members against a block and keeps their ``k`` best, and
     the blocks' lists are merged per member. Members are dealt out by the
     scoring work, not by the size of their file.
+
+    ``rule(scores, members, items)`` turns a task's dot products into the
+    scores to rank by, from the further columns of both sides; minus infinity
+    leaves a movie out of a member's list.
     """
     spark = member_vectors.sparkSession
-    items = movie_vectors.select("movie_id", "features")
+    items = movie_vectors if rule else movie_vectors.select("movie_id", "features")
     n_items, width = items.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
     blocks = max(1, math.ceil(n_items * (4 * width + 8) / block_bytes))
-    members = member_vectors.select("user_id", "features")
+    members = member_vectors if rule else member_vectors.select("user_id", "features")
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(members.count() * n_items / CELLS_PER_TASK))
     members = members.repartition(tasks)
     best = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) == block) if blocks > 1 else items
-        top = _top_k_of_block(members, part, k)
+        top = _top_k_of_block(members, part, k, rule)
         best = top if best is None else best.unionByName(top)
     return rerank(best, [F.desc("score"), F.asc("movie_id")], k).select("user_id", "rank", "movie_id", "score")
 
 
-def _top_k_of_block(members: DataFrame, block: DataFrame, k: int) -> DataFrame:
-    local = block.toPandas().sort_values("movie_id", kind="stable")
-    shipped = members.sparkSession.sparkContext.broadcast((local["movie_id"].to_numpy(dtype=np.int64), _matrix(local["features"]).astype(np.float32)))
+def _top_k_of_block(members: DataFrame, block: DataFrame, k: int, rule) -> DataFrame:
+    local = block.toPandas().sort_values("movie_id", kind="stable").reset_index(drop=True)
+    matrix = _matrix(local["features"])
+    if block.schema["features"].dataType.elementType == FloatType():
+        matrix = matrix.astype(np.float32)
+    shipped = members.sparkSession.sparkContext.broadcast((local.drop(columns="features"), matrix))
 
     def score_partition(batches):
-        ids, matrix = shipped.value
-        matrix = matrix.astype(np.float64)
+        items, matrix = shipped.value
+        ids, matrix = items["movie_id"].to_numpy(dtype=np.int64), matrix.astype(np.float64)
         for batch in batches:
-            yield score_top_k(batch["user_id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), ids, matrix, k)[
+            adjust = None if rule is None else lambda scores, rows: rule(scores, batch.iloc[rows], items)
+            yield score_top_k(batch["user_id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), ids, matrix, k, adjust)[
                 ["user_id", "movie_id", "score"]
             ]
 

@@ -110,6 +110,26 @@ def genre_popularity(clean: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def age_band_genres(clean: DataFrame, movies: DataFrame, members: DataFrame) -> DataFrame:
+    """Genre popularity per age-band code of the rating members (NULL without a profile or an age).
+
+    Ratings are summed per member and genre first, so the join with the
+    profiles sees one row per pair.
+    """
+    per_member = (
+        clean.join(movie_genres(movies), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    banded = per_member.join(members.select("user_id", "age"), "user_id", "left")
+    return banded.groupBy("age", "genre").agg(
+        F.sum("n").alias("num_ratings"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        F.sum("total").alias("genre_score"),
+        F.count(F.lit(1)).alias("members"),
+    )
+
+
 def genre_preferences(clean: DataFrame, movies: DataFrame, n: int = 3) -> DataFrame:
     """Each member's n favourite genres by summed rating, best first, ties by name."""
     scores = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from reelrank.sources.tables import SCHEMAS, table_path
 
 RAW_TABLES = ["user_ratings", "movie_catalog", "member_profiles"]
 CATALOG_DATABASE = "reelrank"
+# The raw '::'-delimited files and their columns.
+RAW_FILES = {
+    "ratings.dat": SCHEMAS["user_ratings"],
+    "movies.dat": SCHEMAS["movie_catalog"],
+    "users.dat": "user_id BIGINT, gender STRING, age INT, occupation INT, zipcode STRING",
+}
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str, tables: list[str] = RAW_TABLES) -> DataFrame:
@@ -42,9 +50,9 @@ def land_raw_tables(spark: SparkSession, data_dir: str, tables: list[str] = RAW_
     return result
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
+def _readable(spark: SparkSession, path: str, form: str = "parquet") -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(form).load(path).schema
         return True
     except AnalysisException:
         return False
@@ -107,6 +115,27 @@ def export_ratings_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def wide_ratings_from_files(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
+    """Build the wide ratings table from the raw '::'-delimited files of a folder.
+
+    Every clean rating comes with its movie's title and genres and its
+    member's profile, NULL where either is missing. Fails before writing
+    anything when a file is missing; malformed lines go to a quarantine table
+    with the name of their file.
+    """
+    paths = {name: f"{data_dir.rstrip('/')}/{name}" for name in RAW_FILES}
+    missing = [name for name, path in paths.items() if not _readable(spark, path, "text")]
+    if missing:
+        raise FileNotFoundError(f"required files missing from {data_dir}: {', '.join(missing)}")
+    read = {name: text.read_delimited(spark, paths[name], schema, encoding=encoding) for name, schema in RAW_FILES.items()}
+    aside = [lines.select(F.lit(name).alias("file"), "line") for name, (_, lines) in read.items()]
+    lake(spark).write(reduce(DataFrame.unionByName, aside), output("quarantine/raw_lines", data_dir))
+    lines, movies, members = (rows for rows, _ in read.values())
+    wide = ratings.clean_ratings(lines).join(movies, "movie_id", "left").join(members, "user_id", "left")
+    columns = [*ratings.CLEAN_COLUMNS, "title", "genres", "gender", "age", "occupation", "zipcode"]
+    return lake(spark).write(wide.select(*columns), output("wide_ratings", data_dir))
+
+
 def latest_genre_picks(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the declared genre picks into the preferences table keyed by user_id.
 

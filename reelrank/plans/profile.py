@@ -156,23 +156,10 @@ def age_band_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Clean ratings of catalogued movies count once per genre of the movie, as
     in genre popularity, grouped by the rating member's age-band code (NULL
-    for members without a profile or an age). Ratings are summed per member
-    and genre first, so the join with the profiles sees one row per pair.
+    for members without a profile or an age).
     """
     src = Inputs(spark, data_dir)
-    per_member = (
-        src.clean()
-        .join(catalog.movie_genres(src.movies), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    )
-    banded = per_member.join(src.members.select("user_id", "age"), "user_id", "left")
-    return banded.groupBy("age", "genre").agg(
-        F.sum("n").alias("num_ratings"),
-        (F.sum("total") / F.sum("n")).alias("avg_rating"),
-        F.sum("total").alias("genre_score"),
-        F.count(F.lit(1)).alias("members"),
-    )
+    return stats.age_band_genres(src.clean(), src.movies, src.members)
 
 
 AGE_BAND_GENRE_POPULARITY_SQL = f"""

@@ -355,3 +355,37 @@ FROM (SELECT user_id, generated_at FROM (
 LEFT JOIN ({CLEAN_RATINGS_SQL}) c ON c.user_id = n.user_id
 GROUP BY n.user_id, n.generated_at
 """
+
+
+def watched_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, what members watched of their served top ten while the list was shown."""
+    src = Inputs(spark, data_dir)
+    return lists.watched_from_lists(src.served, src.table("viewing_history"), 10)
+
+
+WATCHED_FROM_LISTS_SQL = """
+WITH shown AS (
+  SELECT user_id, model_version, generated_at,
+         lead(generated_at) OVER (PARTITION BY user_id ORDER BY generated_at, model_version) AS until
+  FROM served_lists),
+entries AS (
+  SELECT user_id, model_version, e.movie_id AS movie_id, max(e.score) AS score
+  FROM (SELECT user_id, model_version, unnest(recommendations) AS e FROM served_lists) x
+  WHERE e.movie_id IS NOT NULL GROUP BY ALL),
+top AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, model_version ORDER BY score DESC NULLS LAST, movie_id) AS rank FROM entries) r
+  WHERE rank <= 10),
+live AS (
+  SELECT s.user_id, s.model_version, t.movie_id AS listed_id, coalesce(v.watched_s, 0) AS seconds
+  FROM shown s JOIN (SELECT DISTINCT * FROM viewing_history) v
+    ON v.user_id = s.user_id AND v.watched_at >= s.generated_at AND (s.until IS NULL OR v.watched_at < s.until)
+  LEFT JOIN top t ON t.user_id = s.user_id AND t.model_version = s.model_version AND t.movie_id = v.movie_id),
+per_list AS (
+  SELECT l.user_id, l.model_version, count(DISTINCT listed_id) AS watched, coalesce(sum(seconds), 0) AS all_s,
+         coalesce(sum(seconds) FILTER (WHERE listed_id IS NOT NULL), 0) AS listed_s
+  FROM (SELECT DISTINCT user_id, model_version FROM top) l LEFT JOIN live ON live.user_id = l.user_id AND live.model_version = l.model_version
+  GROUP BY l.user_id, l.model_version)
+SELECT model_version, count(*) AS lists, avg(watched) / 10 AS precision_at_k, avg(CAST(watched > 0 AS INTEGER)) AS hit_share,
+       sum(listed_s) / nullif(sum(all_s), 0) AS watch_time_share
+FROM per_list GROUP BY model_version
+"""

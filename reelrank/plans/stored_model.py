@@ -173,6 +173,13 @@ def cold_start_genre_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return coldstart.genre_blend(fresh, popularity, genre_scores, src.movies, prefs, 10, 0.5)
 
 
+def age_aware_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New members' ten best movies by overall popularity and by their age band's favourite genres."""
+    src, clean, fresh, popularity = _cold_start_inputs(spark, data_dir)
+    band_genres = stats.age_band_genres(clean, src.movies, src.members)
+    return coldstart.age_band_lists(fresh, src.members, popularity, band_genres, src.movies, src.table("age_limits"), 10)
+
+
 # Expected-result SQL (DuckDB) stating each job's result over the input tables.
 _TEST_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'test'"
 _TRAIN_SQL = f"SELECT user_id, movie_id, rating, rated_epoch FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'train'"
@@ -294,6 +301,27 @@ SELECT n.user_id, coalesce((SELECT list({{'movie_id': r.movie_id, 'score': r.sco
 FROM ({NEW_USERS_SQL}) n
 """
 
+AGE_AWARE_COLD_START_SQL = f"""
+WITH genres AS MATERIALIZED ({GENRE_TOKENS_SQL}),
+banded AS (SELECT n.user_id, p.age FROM ({NEW_USERS_SQL}) n LEFT JOIN member_profiles p ON p.user_id = n.user_id),
+liked AS (
+  SELECT p.age, g.genre, sum(c.rating) AS score
+  FROM ({CLEAN_RATINGS_SQL}) c JOIN genres g ON g.movie_id = c.movie_id LEFT JOIN member_profiles p ON p.user_id = c.user_id
+  GROUP BY p.age, g.genre),
+shares AS (SELECT age, genre, score / max(score) OVER (PARTITION BY age) AS share FROM liked),
+items AS (SELECT movie_id, score / max(score) OVER () AS item FROM ({_POPULARITY_SQL}) p WHERE movie_id IN (SELECT movie_id FROM movie_catalog)),
+candidates AS (
+  SELECT b.age, i.movie_id, i.item FROM (SELECT DISTINCT age FROM banded) b, items i LEFT JOIN age_limits a ON a.movie_id = i.movie_id
+  WHERE coalesce(a.min_age, 0) = 0 OR b.age >= a.min_age),
+scored AS (
+  SELECT c.age, c.movie_id, round((any_value(c.item) + coalesce(sum(s.share) / nullif(count(g.genre), 0), 0)) / 2, 6) AS score
+  FROM candidates c LEFT JOIN genres g ON g.movie_id = c.movie_id
+  LEFT JOIN shares s ON s.genre = g.genre AND s.age IS NOT DISTINCT FROM c.age
+  GROUP BY c.age, c.movie_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY age ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM scored)
+SELECT b.user_id, r.rank, r.movie_id, r.score FROM banded b JOIN ranked r ON r.age IS NOT DISTINCT FROM b.age AND r.rank <= 10
+"""
+
 EVALUATION_REPORT_SQL = f"""
 WITH lists AS ({RECOMMEND_FROM_STORED_MODEL_SQL}),
      errs AS (SELECT sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg(abs(rating - prediction)) AS mae

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
-from reelrank.operators import catalog, evaluate, lists, model
+from reelrank.operators import catalog, evaluate, lists, model, scoring
 from reelrank.plans.common import Inputs, content_version, lake, log
 
 
@@ -73,6 +73,46 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, test_seconds: int = 7 * 86_400) -> DataFrame:
+    """Refit on all but the newest week of ratings and publish whichever model predicts that week better.
+
+    Both models score the same pairs: ratings of that week whose member and
+    movie both models know. The stored model stays on a tie or when there is
+    nothing to score. The winner's vectors are published as two tables in the
+    layout of the stored model's, for the jobs that build lists.
+    """
+    src, store = Inputs(spark, data_dir), lake(spark)
+    run = _run_dir("promotion", data_dir)
+    clean = store.write(src.clean(), f"{run}/clean_ratings")
+    latest = clean.agg(F.max("rated_epoch")).first()[0]
+    newest = F.coalesce(F.col("rated_epoch") > F.lit(latest).cast("bigint") - test_seconds, F.lit(False))
+    with _training_rows(clean.where(~newest).select("user_id", "movie_id", "rating")) as (train, ids):
+        fitted = model.fit(train, 10, 0.1, 10)
+        _save(fitted, ids, store.path(f"{run}/model"))
+    factors = store.write(ids.decode_factors(model.factor_table(fitted)), f"{run}/factors")
+
+    version = F.lit(f"retrained-{latest}").alias("model_version")
+    vectors = {
+        "stored": (src.table("member_vectors"), src.table("movie_vectors")),
+        "retrained": tuple(
+            factors.where(F.col("side") == side).select(F.col("id").alias(key), version, "features")
+            for side, key in (("user", "user_id"), ("movie", "movie_id"))
+        ),
+    }
+    pairs = clean.where(newest).select("user_id", "movie_id", "rating")
+    for name, (members, movies) in vectors.items():
+        pairs = scoring.predict_pairs(pairs, members, movies).withColumnRenamed("prediction", name)
+    error = {name: F.sqrt(F.avg(F.pow(F.col("rating") - F.col(name), 2))).alias(name) for name in vectors}
+    scored = pairs.agg(*error.values(), F.count(F.lit(1)).alias("n")).first()
+    better = scored["n"] > 0 and scored["retrained"] < scored["stored"]
+    winner = "retrained" if better else "stored"
+    for table, name in zip(vectors[winner], ("member_vectors", "movie_vectors")):
+        store.write(table, f"{run}/published/{name}")
+    log.info("promoted the %s model: rmse %s stored, %s retrained over %d ratings", winner, scored["stored"], scored["retrained"], scored["n"])
+    rows = [(name, scored[name], scored["n"], name == winner) for name in vectors]
+    return spark.createDataFrame(rows, "model STRING, rmse DOUBLE, scored_rows BIGINT, promoted BOOLEAN")
+
+
 def cross_validate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validation over the main grid; the winner is refitted on all training rows and saved."""
     src = Inputs(spark, data_dir)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 SEPARATOR = "::"
 RATING_TEXT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT"
@@ -31,15 +34,25 @@ def rating_lines(clean: DataFrame) -> DataFrame:
     return clean.select(F.concat_ws(SEPARATOR, *fields).alias("line"))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = SEPARATOR, encoding: str = "UTF-8") -> DataFrame:
-    """Scan headerless delimited text with columns by position.
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, sep: str = SEPARATOR, encoding: str = "UTF-8"
+) -> tuple[DataFrame, DataFrame]:
+    """Headerless delimited text, columns by position: the typed rows, and the lines set aside (``line``).
 
-    Quoting is off, so a field that starts with a double quote is read as is
-    instead of swallowing the next separator; empty numeric fields are NULL.
+    Lines are cut at every separator, with no quoting, so a title that starts
+    with a double quote is read as is. Empty fields are NULL. Lines with
+    another number of fields, or with text where a number belongs, are set
+    aside.
     """
-    return spark.read.schema(schema).option("sep", sep).option("quote", "").option("encoding", encoding).option(
-        "header", "false"
-    ).option("mode", "FAILFAST").csv(path)
+    columns = StructType.fromDDL(schema).fields
+    line = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    cut = spark.read.text(path).select(line.alias("line")).withColumn("fields", F.split("line", re.escape(sep), -1))
+    texts = [F.nullif(F.get("fields", i), F.lit("")) for i in range(len(columns))]
+    typed = [t if c.dataType == StringType() else t.try_cast(c.dataType) for t, c in zip(texts, columns)]
+    bad = F.size("fields") != len(columns)
+    for text, value in zip(texts, typed):
+        bad |= text.isNotNull() & value.isNull()
+    return cut.where(~bad).select(*[v.alias(c.name) for v, c in zip(typed, columns)]), cut.where(bad).select("line")
 
 
 def write_delimited_table(spark: SparkSession, lines: DataFrame, table: str, database: str) -> tuple[str, str]:
@@ -64,10 +77,6 @@ def write_delimited_table(spark: SparkSession, lines: DataFrame, table: str, dat
     return qualified, path
 
 
-def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_delimited(spark, path, RATING_TEXT_SCHEMA)
-
-
 def assert_same_rows(expected: DataFrame, actual: DataFrame) -> None:
     """Fail unless both DataFrames hold the same multiset of rows.
 

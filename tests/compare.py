@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "user_ratings", "movie_catalog", "member_profiles", "genre_picks", "member_vectors",
-    "movie_vectors", "served_lists", "age_limits", "api_requests",
+    "movie_vectors", "served_lists", "age_limits", "api_requests", "viewing_history",
 ]
 
 
