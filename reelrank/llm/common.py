@@ -62,6 +62,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, facts: DataFrame, on: list[str], share: int = 4096) -> DataFrame:
+    """``rows`` inner-joined with ``facts``, which has one row per key and in ``n`` the number of rows that hold the key.
+
+    Keys that hold over one in ``share`` of all rows, of which there are fewer
+    than ``share``, are broadcast, so that their rows stay where they are; only
+    the others are shuffled.
+    """
+    often = F.col("n") * share > rows.count()
+    hot = facts.where(often)
+    rest = rows.join(F.broadcast(hot.select(*on)), on, "left_anti").join(facts.where(~often), on)
+    return rows.join(F.broadcast(hot), on).unionByName(rest)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids`` (doc_id). Rows with one id go or stay together; a null id stays."""
     gone = ids.select(F.col("doc_id").alias("_gone_id"))

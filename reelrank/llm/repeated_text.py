@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus, stored
+from reelrank.llm.common import join_counted, read_corpus, stored
 
 LENGTH, ANCHOR = 200, 32
 #: Bytes hashed at once; longer texts are cut with an overlap, which only cuts stretches in two.
@@ -150,11 +150,11 @@ class SuffixLevels:
         return rows.groupBy("anchor").agg(F.sum("n").alias("n")).sortWithinPartitions("anchor")
 
     def repeated(self) -> DataFrame:
-        """Anchors of more than one suffix."""
+        """Anchors of more than one suffix, with their number ``n``."""
         rows = self.levels[0][1]
         for _, level in self.levels[1:]:
             rows = rows.union(level)
-        return (self._merged(rows) if len(self.levels) > 1 else rows).where("n > 1").select("anchor")
+        return (stored(self._merged(rows)) if len(self.levels) > 1 else rows).where("n > 1")
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,13 +219,13 @@ def without_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     levels = SuffixLevels()
     for part in range(batches):
         levels.add(suffixes.where(F.pmod("row", F.lit(batches)) == part))
-    known = stored(suffixes.join(levels.repeated(), "anchor", "left_semi"))
+    known = stored(join_counted(suffixes, levels.repeated(), ["anchor"]).drop("n"))
     buckets = known.count() // BUCKET + 1
 
     place = F.struct("row", "first")
     alike = known.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
     kinds = alike.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("parts"), F.count(F.lit(1)).alias("kinds"))
-    known = known.join(alike, ["anchor", "whole"]).join(kinds, "anchor")
+    known = join_counted(known, stored(alike.join(kinds, "anchor")), ["anchor", "whole"])
     repeated = known.where("n > 1").select("row", "first", "last")
     # One stretch of each kind meets the others of its anchor, in parts of bounded size if there are very many.
     part = F.pmod(F.xxhash64("row", "first"), F.col("parts"))
