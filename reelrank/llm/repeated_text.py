@@ -159,12 +159,16 @@ class SuffixLevels:
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text of each stretch in ``edges``."""
+    columns, out = ["row", "first", "bucket", "split", "piece"], []
     for batch in batches:
         for row, text, edges in zip(batch["row"], _encoded(batch["text"]), batch["edges"]):
-            for at in range(0, len(edges), 4096):
-                some = [e.asDict() if hasattr(e, "asDict") else e for e in edges[at : at + 4096]]
-                columns = {name: [e[name] for e in some] for name in ("first", "bucket", "split")}
-                yield pd.DataFrame({"row": row, **columns, "piece": [text[e["first"] : e["last"] + LENGTH] for e in some]})
+            for e in edges:
+                out.append((row, e["first"], e["bucket"], e["split"], text[e["first"] : e["last"] + LENGTH]))
+                if len(out) == BUCKET:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
 def _shared_strings(group: pd.DataFrame) -> pd.DataFrame:
