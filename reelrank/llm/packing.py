@@ -19,12 +19,13 @@ import base64
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,28 @@ from reelrank.operators.stats import global_rank
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: The look-ahead in SPLIT exhausts the tokenizer's stack on about a million spaces in a row, so long runs are split here.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 
 
 @lru_cache(2)
-def encoder(ranks_file: str) -> tiktoken.Encoding:
+def encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """The tokenizer of a rank file, loaded once per process; it gives the ids of the same vocabulary's JSON file."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pieces = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("bytes-whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space of a run belongs to what follows it.
+            end = run.end() - (run.end() < len(text))
+            ids += pieces.encode_ordinary(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + pieces.encode_ordinary(text[at:])
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
@@ -54,7 +69,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_tok
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encode = encoder(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
