@@ -25,24 +25,28 @@ from reelrank.llm.common import read_corpus, words
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase in lower-case words, its label and the errors (inserted, lost or changed letters) allowed in it."""
+    """A phrase in lower-case words, its label and the errors (inserted, lost or changed letters) allowed in it.
+
+    ``key`` is the word that tells the notice from those of other licenses; it must stand unchanged.
+    """
 
     label: str
     phrase: str
     errors: int
+    key: str = ""
 
 
 # The notices whose exact places are counted.
 CORE_NOTICES = (
-    Notice("mit", "under the mit license", 2),
-    Notice("apache-2", "apache license version 2", 2),
+    Notice("mit", "under the mit license", 2, "mit"),
+    Notice("apache-2", "apache license version 2", 2, "2"),
     # One letter tells cc by nc from cc by nd, so no error is allowed.
     Notice("cc-by-nc", "cc by nc", 0),
 )
 # Further notices that only add labels.
 MORE_NOTICES = (
     Notice("gpl", "gnu general public license", 2),
-    Notice("mpl-2", "mozilla public license version 2", 2),
+    Notice("mpl-2", "mozilla public license version 2", 2, "2"),
     Notice("bsd", "redistribution and use in source and binary forms", 3),
 )
 SCHEMA = (
@@ -77,7 +81,8 @@ def fuzzy_places(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
         while (at := joined.find(phrase[start:end], at + 1)) >= 0:
             low, high = max(0, at - start - notice.errors - 1), at - start + len(phrase) + notice.errors + 1
             if joined[at - start : at - start + len(phrase)] != phrase and (m := pattern.search(joined, low, high)):
-                spans[m.span()] = sum(m.fuzzy_counts)
+                if not notice.key or notice.key.encode() in m[0].split():
+                    spans[m.span()] = sum(m.fuzzy_counts)
     return [(joined.count(b" ", 0, s) - 1, joined.count(b" ", s, e) + 1, errors) for (s, e), errors in sorted(spans.items())]
 
 
