@@ -14,6 +14,7 @@ each get it; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -43,6 +44,7 @@ MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 MOST_STRINGS = 64
+RUN = 256
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 
@@ -71,28 +73,53 @@ def required_trigrams(pattern: str) -> list[frozenset[str]]:
     return sorted(set(min(choices, key=len)), key=sorted) if choices else []
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """An array cut into arrays of RUN items. Steps that extend a result copy it, so long arrays are handled run by run."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int")), lambda i: F.slice(items, i * RUN + 1, RUN))
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each number of an array (INT) the sum up to and including it."""
+
+    def totals(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + x)))
+
+    def joined(runs: Column) -> Column:
+        sums = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, x: total + x))
+        starts = F.slice(totals(sums, F.lit(0)), 1, F.size(runs))
+        return F.flatten(F.zip_with(runs, starts, lambda run, start: F.slice(totals(run, start), 2, RUN)))
+
+    return _let(numbers, lambda n: _let(_runs(n), joined))
+
+
 def _spans(rule: Rule, order: int, text: Column) -> Column:
     """The rule's matches in ``text`` as structs (start, order, kind, end) in code points.
 
     The texts between the matches and the matches themselves alternate, so
     their lengths add up to the positions.
     """
-    pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("before"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-    )
-    none = F.array().cast(SPANS)
+    columns = {"gap": F.split(text, rule.pattern, -1), "size": F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))}
+    if rule.group:
+        columns["value"] = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    parts = F.arrays_zip(*[F.transform(c, F.length).alias(name) for name, c in columns.items()])
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["all"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        found = F.when(F.length(part["value"]) >= rule.least, F.array(span)).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(state["spans"], found).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running_totals(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))))
+        found = F.zip_with(parts, ends, lambda p, end: F.struct(p.alias("part"), end.alias("end")))
+        found = F.filter(found, lambda f: f["part"]["value" if rule.group else "size"] >= rule.least)
+        return F.transform(
+            found,
+            lambda f: F.struct(
+                (f["end"] - f["part"]["size"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), f["end"].alias("end")
+            ),
+        )
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    return _let(parts, placed)
 
 
 def _written(spans: Column) -> Column:
@@ -134,7 +161,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         docs.alias("d").join(candidates.alias("c"), same[0] & same[1]).select("d.*", "c.rules"),
         [(o, r) for o, r in enumerate(rules) if queries[o]],
         lambda o: F.array_contains("rules", o),
-    ).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    ).dropDuplicates(["doc_id", "text_hash"])
     scanned = matches(docs, [(o, r) for o, r in enumerate(rules) if not queries[o]], lambda o: F.lit(True))
     spans = F.sort_array(F.concat("d.spans", F.coalesce("c.spans", F.array().cast(SPANS))))
     return scanned.alias("d").join(verified.alias("c"), same[0] & same[1], "left").select("d.doc_id", "d.text_hash", spans.alias("spans"))
@@ -151,13 +178,26 @@ def find_secrets(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, more: tup
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span (sorted by start) replaced by ``mark``; overlapping spans become one."""
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        added = F.when(span["start"] >= state["at"], F.concat(before, F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], added).alias("out"))
+    def state(at: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"))
+
+    def cut(part: Column, run: Column, begin: Column) -> Column:
+        """The same for the spans of one run and the part of the text they lie in, which starts at ``begin``."""
+
+        def step(done: Column, span: Column) -> Column:
+            before = F.substring(part, done["at"] - begin + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+            added = F.when(span["start"] >= done["at"], F.concat(before, F.lit(mark))).otherwise(F.lit(""))
+            return state(F.greatest(done["at"], span["end"]), F.concat(done["out"], added))
+
+        return F.aggregate(run, state(begin, F.lit("")), step)
+
+    def add(done: Column, run: Column) -> Column:
+        end = F.greatest(done["at"], F.array_max(F.transform(run, lambda s: s["end"])))
+        found = _let(F.substring(text, done["at"] + 1, end - done["at"]), lambda part: cut(part, run, done["at"]))
+        return _let(found, lambda f: state(f["at"], F.concat(done["out"], f["out"])))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    whole = F.aggregate(_runs(spans), state(F.lit(0), F.lit("")), add)
+    return _let(whole, lambda w: F.concat(w["out"], F.substring(text, w["at"] + 1, F.length(text))))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
