@@ -138,9 +138,10 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     branches = [(order, i, t, len(q)) for order, sets in queries.items() for i, q in enumerate(sets) for t in sorted(q)]
     asked = sorted({b[2] for b in branches})
 
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in asked]))
-    postings = docs.select("doc_id", "text_hash", F.explode(held).alias("trigram")).distinct()
+    def held(lower: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in asked]))
+
+    postings = docs.select("doc_id", "text_hash", F.explode(_let(F.lower("text"), held)).alias("trigram")).distinct()
     asks = docs.sparkSession.createDataFrame(branches, "rule int, branch int, trigram string, needed int")
     candidates = (
         postings.join(F.broadcast(asks), "trigram")
