@@ -3,7 +3,9 @@
 Each pass orders the vectors by the bits of their own set of random
 projections, read as one long key, so vectors with a small angle between them
 tend to stand close together; every vector is compared with the next few in
-that order. Verified pairs of all passes are united into components. Within a
+that order. The number of passes follows from the number of vectors and from how
+crowded they lie in a sample, so that growing tables lose no more links.
+Verified pairs of all passes are united into components. Within a
 component every vector is then compared with every other in bounded blocks,
 so the link counts do not depend on the window.
 
@@ -15,6 +17,8 @@ never link. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +30,8 @@ from reelrank.llm.common import connected_components, read_corpus, star_edges, s
 from reelrank.operators.stats import global_rank
 
 KEY_BITS = 63
+#: Distinct vectors whose angles tell how crowded the table is.
+SAMPLE = 2048
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -35,6 +41,29 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def passes_needed(sample: np.ndarray, n: int, threshold: float, window: int, recall: float) -> int:
+    """Passes after which a pair at the threshold has been compared with a chance of ``recall``, on average over ``sample``.
+
+    ``sample`` holds rows of length one out of ``n``. Two vectors at an angle
+    of x agree in a bit with a chance of 1 - x / pi. A pair that agrees in so
+    many leading bits that at most ``window`` vectors are expected to share
+    them stands within the window.
+    """
+    cosines = (sample @ sample.T).clip(-1, 1)
+    # Links of a vector do not count as its crowd: each of them connects it.
+    agree = np.where(cosines >= threshold, 0, 1 - np.arccos(cosines) / math.pi)
+    pair = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    crowd, found = agree.copy(), np.full(len(sample), 1.0 if n <= window else pair)
+    for _ in range(KEY_BITS - 1):
+        open_ = n * crowd.mean(axis=1) > window
+        if not open_.any():
+            break
+        found[open_] *= pair
+        crowd *= agree
+    found = found.clip(min(1.0, window / n))
+    return bisect_left(range(1 << 40), True, key=lambda passes: ((1 - found) ** passes).mean() <= 1 - recall)
+
+
 def _projection_keys(passes: int, seed: int):
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = 1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64)
@@ -90,11 +119,13 @@ def near_vector_groups(
     window: int = 32,
     block: int = 1024,
     seed: int = 7,
+    recall: float = 0.99,
 ) -> DataFrame:
     """One row per vector: vec_id, n_links (others with a cosine of at least ``threshold``), component_id, kept.
 
-    More ``passes`` or a wider ``window`` find more of the links that alone
-    hold a component together; ``block`` bounds the rows a task compares at once.
+    There are at least ``passes`` passes, and as many as it takes to compare a
+    pair at the threshold with an expected chance of ``recall``; crowded tables
+    take more. ``block`` bounds the rows a task compares at once.
     """
     vector = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("v"))
@@ -103,6 +134,10 @@ def near_vector_groups(
     good = rows.where(usable)
     distinct = good.groupBy("v").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct.withColumn("rep", F.monotonically_increasing_id()))
+    sample = pd.Series([r["v"] for r in distinct.select("v").orderBy(F.xxhash64("rep")).limit(SAMPLE).collect()], dtype=object)
+    n = distinct.count()
+    for _, part in sample.groupby(sample.map(len)):
+        passes = max(passes, passes_needed(unit_rows(part), n * len(part) // len(sample), threshold, window, recall))
     keys = distinct.mapInPandas(_projection_keys(passes, seed), "size int, pass int, key bigint, rep bigint")
     ranked = global_rank(keys, ["size", "pass", "key", "rep"]).join(distinct.select("rep", "v"), "rep")
     own = F.expr(f"rank div {block}")
