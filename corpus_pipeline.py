@@ -5,8 +5,7 @@ documents that hold benchmark passages go, secrets are blanked out, and the
 rest is tokenized and packed. Every stage takes the whole table its
 predecessor wrote; all but the last return the columns of ``documents``.
 
-Stages address documents by doc_id: rows that share an id go or stay together,
-and rows without an id pass the near-duplicate and benchmark stages. An empty
+Every row is judged by itself, also where ids are missing or repeated. An empty
 table stays empty.
 """
 
@@ -17,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus, stored, without_ids
+from reelrank.llm.common import read_corpus, stored, with_row_keys
 from reelrank.llm.contamination import contaminated_documents
 from reelrank.llm.near_texts import near_text_groups
 from reelrank.llm.packing import RANKS, pack, token_pieces
@@ -31,13 +30,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Only the document with the smallest id of each group of near duplicates."""
-    return without_ids(docs, near_text_groups(docs).where("NOT kept"))
+    """Only one row of each group of near duplicates: the one with the smallest id, rows without an id last."""
+    rows = with_row_keys(docs)
+    groups = near_text_groups(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).getField("_row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold ten consecutive words of a benchmark item."""
-    return without_ids(docs, contaminated_documents(docs, read_corpus(spark, sf_dir, "benchmark")).where("contaminated"))
+    rows = with_row_keys(docs)
+    found = contaminated_documents(rows.select(F.col("_row").alias("doc_id"), "text"), read_corpus(spark, sf_dir, "benchmark"))
+    gone = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import reelrank
 from reelrank.config import checkpoint_root
+from reelrank.operators.stats import global_rank
 from reelrank.sources.tables import table_path
 
 # Bytes that separate words become spaces and A-Z become a-z. Words hold 0-9, a-z and every byte of a
@@ -75,10 +76,16 @@ def join_counted(rows: DataFrame, facts: DataFrame, on: list[str], share: int =
     return rows.join(F.broadcast(hot), on).unionByName(rest)
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids`` (doc_id). Rows with one id go or stay together; a null id stays."""
-    gone = ids.select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+def with_row_keys(docs: DataFrame, name: str = "_row") -> DataFrame:
+    """``docs``, a table as read from Parquet files, with a key of its own for every row.
+
+    The key is made of the row's file and its place there, so it is the same
+    each time the table is read, whatever the ids in it are.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    files = global_rank(placed.select("_file").distinct(), ["_file"], "_file_rank")
+    key = F.shiftleft("_file_rank", 40) + F.col("_at")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, key.alias(name))
 
 
 def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

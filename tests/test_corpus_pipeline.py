@@ -1,0 +1,38 @@
+"""Stages of the corpus pipeline on rows whose ids are missing or repeated."""
+
+from __future__ import annotations
+
+import numpy as np
+
+import corpus_pipeline
+from reelrank.llm.common import stored
+
+
+def prose(seed: int, n: int = 60) -> str:
+    """Made-up text."""
+    return " ".join(f"w{i}" for i in np.random.default_rng(seed).integers(0, 5000, n))
+
+
+def table(spark, rows):
+    return stored(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d, e = map(prose, range(5))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (2, d), (None, e)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), "")
+    assert rows_of(kept) == sorted([(1, a), (2, b), (None, c), (2, d), (None, e)], key=str)
+    assert corpus_pipeline.drop_near_duplicates(spark, table(spark, rows).limit(0), "").count() == 0
+
+
+def test_rows_with_benchmark_passages_go_whatever_their_id(spark, tmp_path):
+    item = prose(9, 12)
+    spark.createDataFrame([("i1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean, leak = [prose(i) for i in range(3)], f"{prose(5)} {item}"
+    rows = [(1, clean[0]), (1, leak), (None, leak), (None, clean[1]), (1, clean[2])]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, table(spark, rows), str(tmp_path))
+    assert rows_of(kept) == sorted([(1, clean[0]), (None, clean[1]), (1, clean[2])], key=str)
