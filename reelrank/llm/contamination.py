@@ -9,8 +9,10 @@ intersected from the phrase's rarest term on, so most phrases end at the first
 list. What remains are exact occurrences. Items whose three rarest terms of a
 phrase stand close together without the phrase itself are reported as near.
 
-Null texts have no words. Items with a null id or without words are not
-searched; texts under one repeated id count as one item. Rows are handled one
+Null texts have no words, and items without words are not searched. An item
+without an id counts in the hits, so documents that hold it are contaminated,
+but as it cannot be named it is left out of the item count and of the list the
+checksum is made of. Texts under one repeated id count as one item. Rows are handled one
 by one, so repeated documents repeat their result; empty tables are fine.
 """
 
@@ -79,17 +81,17 @@ def build_index(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(segments, INDEX))
 
 
-def phrases(items: list[tuple[str, str]], width: int) -> dict[tuple[bytes, ...], set[str]]:
-    """Every run of ``width`` words of the items (a shorter item is one phrase), with the ids it comes from."""
+def phrases(items: list[tuple[str | None, str]], width: int) -> dict[tuple[bytes, ...], set[str]]:
+    """Every run of ``width`` words of the items (a shorter item is one phrase), with the ids it comes from, if any."""
     out: dict[tuple[bytes, ...], set[str]] = {}
     for item_id, text in items:
         tokens = words(text)
         for at in range(max(1, len(tokens) - width + 1) if tokens else 0):
-            out.setdefault(tuple(tokens[at : at + width]), set()).add(item_id)
+            out.setdefault(tuple(tokens[at : at + width]), set()).update(() if item_id is None else (item_id,))
     return out
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[str, str]]]:
+def _blocks(items: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
     """The benchmark in blocks of bounded text, at least one block."""
     block, size, sent = [], 0, False
     for item_id, text in items.toLocalIterator():
@@ -164,7 +166,7 @@ def _together(name: str) -> Column:
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 20) -> DataFrame:
     """One row per document: word and hit counts, the benchmark items found, and items that are near."""
     index = build_index(docs)
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset=["text"])
     parts = []
     for block in _blocks(items):
         found = phrases(block, width)
