@@ -109,7 +109,10 @@ def _after(sorted_positions: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _search(ordered: list[tuple[list[tuple[bytes, int]], int, set[str]]], slop: int):
-    """Search phrases, each given as its (term, offset) pairs from the rarest term on, its width and its items."""
+    """Search phrases, each given as its (term, offset) pairs from the rarest term on, its width and its items.
+
+    Phrases of width 0 miss words that the corpus does not hold; they can only be near.
+    """
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         listed = group["term"].notna()
@@ -123,7 +126,7 @@ def _search(ordered: list[tuple[list[tuple[bytes, int]], int, set[str]]], slop:
             first, offset = terms[0]
             if first not in lists:
                 continue
-            at = lists[first] - offset
+            at = lists[first] - offset if width else lists[first][:0]
             for term, offset in terms[1:]:
                 if (other := lists.get(term)) is None or not len(at):
                     at = at[:0]
@@ -174,9 +177,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 1
         lists = index.join(F.broadcast(terms), "term", "left_semi")
         often = {bytes(r["term"]): r["n"] for r in lists.groupBy("term").agg(F.sum("n").alias("n")).collect()}
         ordered = [
-            (sorted(((t, i) for i, t in enumerate(p)), key=lambda x: (often[x[0]], x)), len(p), ids)
+            (sorted(held, key=lambda x: (often[x[0]], x)), len(p) if len(held) == len(p) else 0, ids)
             for p, ids in found.items()
-            if all(t in often for t in p)
+            if (held := [(t, i) for i, t in enumerate(p) if t in often])
         ]
         rows = lists.select("segment", "term", "positions", "doc_ids", "starts", "lengths").union(
             index.where("term IS NULL").select("segment", "term", "positions", "doc_ids", "starts", "lengths")
