@@ -40,7 +40,7 @@ _LOWER = {c: c + 32 for c in range(65, 91)}
 WORDS_AT_ONCE = 500_000
 #: Letters by which the trie is dealt out to the tasks that build it; no search starts above them.
 STEM = 3
-EDGES = "node bigint, first string, label string, child bigint, ends boolean"
+EDGES = "node bigint, first string, label string, child bigint, ends boolean, follow string"
 
 
 def dropped_letter(doc_id: int | None, word: str, one_in: int) -> str:
@@ -81,21 +81,25 @@ def _half(side: str, length):
     return (length + (side == "b")) // 2
 
 
-def radix_edges(side: str, words: Iterator[str]) -> Iterator[tuple[int, str, str, int, bool]]:
-    """Edges (node, first letter, label, child, whether a word ends there) of the trie of sorted ``words`` below their stems.
+def radix_edges(side: str, words: Iterator[str]) -> Iterator[tuple]:
+    """Edges of the trie of sorted ``words`` below their stems.
 
-    Nodes stand where the trie branches, where words end, and where words start their search.
+    An edge is (node, first letter, label, child, whether a word ends at the
+    child, the letters with which edges go on from there). Nodes stand where the trie branches, where words end, and where words start their search.
     """
     last, path, ends = "", [], set()
+    follow: dict[int, str] = {}
 
-    def close(down_to: int) -> Iterator[tuple[int, str, str, int, bool]]:
+    def close(down_to: int) -> Iterator[tuple]:
         while path and path[-1] > down_to:
             child = path.pop()
             if path and path[-1] < down_to:
                 path.append(down_to)
             if path:
                 label = last[path[-1] : child]
-                yield _node(side, last[: path[-1]]), label[0], label, _node(side, last[:child]), child in ends
+                follow[path[-1]] = follow.get(path[-1], "") + label[0]
+                yield _node(side, last[: path[-1]]), label[0], label, _node(side, last[:child]), child in ends, follow.get(child, "")
+            follow.pop(child, None)
             ends.discard(child)
 
     for word in words:
@@ -147,10 +151,16 @@ def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     def part(start: Column, length: Column) -> Column:
         return text.substr(start + 1, length)
 
+    def open_(at: Column) -> Column:
+        """Whether the rest of the word can go on or end at the child."""
+        letter = part(at, F.lit(1))
+        return F.when(letter == "", F.col("ends")).otherwise(F.contains("follow", letter))
+
     fresh, letter, rest = F.col("near").isNull(), part(at, F.lit(1)), part(at + 1, F.length("text"))
-    same = part(at, size) == label
-    replaced = fresh & (at < F.length("text")) & (F.col("first") > letter) & (part(at + 1, size - 1) == label.substr(F.lit(2), size))
-    dropped = fresh & (F.col("first") != letter) & (part(at + 1, size) == label)
+    same = (F.col("first") == letter) & (part(at, size) == label) & (fresh | open_(at + size))
+    rest_same = part(at + 1, size - 1) == label.substr(F.lit(2), size)
+    replaced = fresh & (letter != "") & (F.col("first") > letter) & rest_same & open_(at + size)
+    dropped = fresh & (F.col("first") != letter) & (part(at + 1, size) == label) & open_(at + size + 1)
     before = text.substr(F.lit(1), at)
     moves = F.array(
         F.when(same, F.struct((at + size).alias("at"), F.col("near").alias("near"))),
