@@ -47,6 +47,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def exact_ids(rows: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``rows`` with the ids turned from text back to numbers.
+
+    pandas makes a whole column of numbers with a missing one floating-point,
+    which rounds large ids, so ids pass through it as text.
+    """
+    return rows.withColumn(name, F.col(name).cast("bigint"))
+
+
 def words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8: runs of digits, ASCII letters (lower-cased) and non-ASCII characters."""
     return text.encode("utf-8", "replace").translate(_WORD_BYTES).split() if text else []

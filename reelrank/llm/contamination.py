@@ -150,7 +150,7 @@ def _search(ordered: list[tuple[list[tuple[bytes, int]], int, set[str]]], slop:
             {
                 "segment": group["segment"].iloc[0],
                 "doc": np.arange(len(starts)),
-                "doc_id": pd.array([None if i is None or i != i else int(i) for i in doc["doc_ids"]], dtype="Int64"),
+                "doc_id": list(doc["doc_ids"]),
                 "n_words": lengths,
                 "hits": [np.flatnonzero(hit[s : s + n]) if i in exact else [] for i, (s, n) in enumerate(zip(starts, lengths))],
                 "items": [sorted(exact.get(i, ())) for i in range(len(starts))],
@@ -170,6 +170,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 1
     """One row per document: word and hit counts, the benchmark items found, and items that are near."""
     index = build_index(docs)
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset=["text"])
+    columns = ["segment", "term", "positions", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "starts", "lengths"]
     parts = []
     for block in _blocks(items):
         found = phrases(block, width)
@@ -181,13 +182,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 1
             for p, ids in found.items()
             if (held := [(t, i) for i, t in enumerate(p) if t in often])
         ]
-        rows = lists.select("segment", "term", "positions", "doc_ids", "starts", "lengths").union(
-            index.where("term IS NULL").select("segment", "term", "positions", "doc_ids", "starts", "lengths")
-        )
+        rows = lists.select(*columns).union(index.where("term IS NULL").select(*columns))
         parts.append(
             rows.groupBy("segment").applyInPandas(
                 _search(ordered, slop),
-                "segment bigint, doc int, doc_id bigint, n_words bigint, hits array<int>, items array<string>, near_items array<string>",
+                "segment bigint, doc int, doc_id string, n_words bigint, hits array<int>, items array<string>, near_items array<string>",
             )
         )
     merged = parts[0]
@@ -201,7 +200,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 1
             F.sort_array(_together("near_items")).alias("near_items"),
         )
         .select(
-            "doc_id",
+            F.col("doc_id").cast("bigint").alias("doc_id"),
             "n_words",
             "n_hit",
             F.size("items").cast("bigint").alias("n_items"),

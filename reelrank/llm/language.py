@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus
+from reelrank.llm.common import exact_ids, read_corpus
 
 UNKNOWN = "und"
 SYMBOLS = 128
@@ -121,10 +121,10 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], dimen
                 cosines[:, :-1] = sums @ unit.T / np.maximum(norms, 1e-12)[:, None]
                 best = np.where(norms > 0, cosines.argmax(axis=1), len(langs) - 1)
                 score = np.clip(cosines[np.arange(len(texts)), best], 0, 1)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].astype("Int64"), "lang_pred": langs[best], "score": score})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "lang_pred": langs[best], "score": score})
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return columns.mapInPandas(predict, "doc_id bigint, lang_pred string, score double")
+    columns = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), F.col("text").cast("string"))
+    return exact_ids(columns.mapInPandas(predict, "doc_id string, lang_pred string, score double"))
 
 
 def in_fold(doc_id: str | Column, folds: int, fold: int) -> Column:

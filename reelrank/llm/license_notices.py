@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus, words
+from reelrank.llm.common import exact_ids, read_corpus, words
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ MORE_NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms", 3),
 )
 SCHEMA = (
-    "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
+    "doc_id string, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
     "labels string, score double, notices array<struct<label:string,first_word:bigint,n_words:int,errors:int>>"
 )
 
@@ -112,9 +112,9 @@ def license_notices(
         for batch in filter(len, batches):
             found = [(i, *find_notices(t, core, more)) for i, t in zip(batch["doc_id"], batch["text"])]
             rows = pd.DataFrame(found, columns=names)
-            yield rows.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
+            yield rows.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(scan, SCHEMA)
+    return exact_ids(docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), F.col("text").cast("string")).mapInPandas(scan, SCHEMA))
 
 
 def document_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

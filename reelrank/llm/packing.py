@@ -23,7 +23,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -36,6 +35,8 @@ from reelrank.operators.stats import global_rank
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: The vocabulary's special token, which is one token wherever a text holds it.
+SPECIAL = {"<|endoftext|>": 50256}
 #: The look-ahead in SPLIT exhausts the tokenizer's stack on about a million spaces in a row, so long runs are split here.
 LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 
@@ -45,7 +46,7 @@ def encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """The tokenizer of a rank file, loaded once per process; it gives the ids of the same vocabulary's JSON file."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    pieces = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pieces = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
     whole = tiktoken.Encoding("bytes-whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
@@ -53,9 +54,9 @@ def encoder(ranks_file: str) -> Callable[[str], list[int]]:
         for run in LONG_SPACE.finditer(text):
             # The last space of a run belongs to what follows it.
             end = run.end() - (run.end() < len(text))
-            ids += pieces.encode_ordinary(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            ids += pieces.encode(text[at : run.start()], allowed_special="all") + whole.encode_ordinary(text[run.start() : end])
             at = end
-        return ids + pieces.encode_ordinary(text[at:])
+        return ids + pieces.encode(text[at:], allowed_special="all")
 
     return encode
 
@@ -135,15 +136,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     runs = np.array(best_fit_runs(counts, capacity), dtype=np.int64).reshape(-1, 5)
     ranked = global_rank(pieces, [F.desc("length"), *(c for c in pieces.columns if c != "length")])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = pieces.columns
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rank = batch.pop("rank").to_numpy() - 1
+            rank = batch.column(len(names)).to_numpy() - 1
             first, length, sequence, each, offset = runs[np.searchsorted(runs[:, 0], rank, side="right") - 1].T
             number = rank - first
-            yield batch.assign(sequence_id=sequence + number // each, offset=offset + number % each * length)
+            placed = pa.array(sequence + number // each), pa.array(offset + number % each * length)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *placed], names=[*names, "sequence_id", "offset"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.select(*pieces.columns, "rank").mapInPandas(place, f"{fields}, sequence_id bigint, offset bigint")
+    return ranked.select(*names, "rank").mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus, stored, words
+from reelrank.llm.common import exact_ids, read_corpus, stored, words
 
 SEGMENT_WORDS = 2_000_000
 #: Queries searched together in a segment, about.
@@ -158,9 +158,7 @@ def _search(k: int, n_docs: int, n_terms: int):
                 best, scores = index.best(term[part], weight[part], k)
                 found.append((np.full(len(best), name), best, scores))
         query, best, scores = map(np.concatenate, zip(*found))
-        # Ids stay integers: missing ones are kept apart.
-        ids = pd.array([None if i is None or i != i else int(i) for i in about["doc_ids"]], dtype="Int64")
-        return pd.DataFrame({"query": query, "doc_id": ids[best], "score": scores})
+        return pd.DataFrame({"query": query, "doc_id": np.asarray(about["doc_ids"], dtype=object)[best], "score": scores})
 
     return search
 
@@ -194,12 +192,14 @@ def best_documents(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     every = about.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns({"queries": none, "weights": none})
     hits = (
         rows.unionByName(every.select(*columns))
+        .withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
         .groupBy("segment", "block")
-        .applyInPandas(_search(k, n_docs, n_terms), "query bigint, doc_id bigint, score bigint")
+        .applyInPandas(_search(k, n_docs, n_terms), "query bigint, doc_id string, score bigint")
     )
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return (
-        hits.withColumn("rank", place)
+        exact_ids(hits)
+        .withColumn("rank", place)
         .where(F.col("rank") <= k)
         .join(queries.select("query", "item_id"), "query")
         .select("item_id", "rank", "doc_id", "score")

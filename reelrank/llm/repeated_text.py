@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import join_counted, read_corpus, stored
+from reelrank.llm.common import exact_ids, join_counted, read_corpus, stored
 
 LENGTH, ANCHOR = 200, 32
 #: Bytes hashed at once; longer texts are cut with an overlap, which only cuts stretches in two.
@@ -207,7 +207,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             kept = np.frombuffer(text, dtype=np.uint8)[~removed].tobytes()
             out.append((len(text), int(removed.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
         columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        yield pd.concat([batch[["doc_id"]].astype("Int64").reset_index(drop=True), pd.DataFrame(out, columns=columns)], axis=1)
+        yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(out, columns=columns)], axis=1)
 
 
 def without_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
@@ -246,8 +246,8 @@ def without_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     met = F.count(F.lit(1)).over(Window.partitionBy(F.coalesce("string", F.xxhash64("row", "first", "last"))))
     shared = runs.withColumn("met", met).where("string IS NULL OR met > 1").select("row", "first", "last")
     spans = repeated.union(shared).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInPandas(_cut, schema)
+    schema = "doc_id string, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
+    return exact_ids(texts.join(spans, "row", "left").select(F.col("doc_id").cast("string"), "text", "spans").mapInPandas(_cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +48,16 @@ def shard_rows(rows: DataFrame, order: list[str], shards: int = 8, seed: int = 1
     numbered = global_rank(rows, order, "row_number")
     n = rows.count()
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [c for c in numbered.columns if c != "row_number"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = permuted(batch.pop("row_number").to_numpy() - 1, n, seed)
-            yield batch.assign(shard=at % shards, slot=at // shards)
+            at = permuted(batch.column(len(names)).to_numpy() - 1, n, seed)
+            placed = pa.array(at % shards, pa.int32()), pa.array(at // shards)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *placed], names=[*names, "shard", "slot"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "row_number")
-    return numbered.mapInPandas(place, f"{fields}, shard int, slot bigint")
+    return numbered.select(*names, "row_number").mapInArrow(place, f"{fields}, shard int, slot bigint")
 
 
 def shuffled_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

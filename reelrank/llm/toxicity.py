@@ -30,12 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_corpus, words
+from reelrank.llm.common import exact_ids, read_corpus, words
 from reelrank.llm.language import in_fold
 
 #: Labelled documents the terms and examples are learned from, at most.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 256
 #: Chi-squared statistic a term must reach, and documents it must stand in.
 LEAST_CHI2, LEAST_DOCS = 30.0, 5
 COMMON_WEIGHT = 1.0
@@ -160,7 +159,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, neighbours: int = 25, max
     if 0 < bad < n:
         strong = _document_counts(labelled).where(F.col("docs") >= LEAST_DOCS).where((F.col("docs") < n) & (a * d > b * c))
         ranked = strong.select("term", chi2.alias("chi2")).where(F.col("chi2") >= LEAST_CHI2)
-        terms = [bytes(r["term"]) for r in ranked.orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()]
+        terms = [bytes(r["term"]) for r in ranked.orderBy(F.desc("chi2"), "term").collect()]
     chosen = frozenset(terms)
     held = {bytes(r["term"]): r["docs"] for r in _document_counts(docs.withColumn("toxic", F.lit(0)), chosen).collect()} if terms else {}
     total = docs.count()
@@ -178,16 +177,16 @@ def learn_examples(docs: DataFrame, labels: DataFrame, neighbours: int = 25, max
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """doc_id, score, predicted and evidence (ids of the nearest examples) of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by MAX_EXAMPLES and MAX_TERMS
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the examples, of which there are MAX_EXAMPLES at most
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
             found = [shared.value.score(t) for t in batch["text"]]
-            rows = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in found]})
+            rows = pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in found]})
             yield rows.assign(predicted=(rows["score"] >= 0.5).astype(int), evidence=[e for _, e in found])
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return columns.mapInPandas(score, "doc_id bigint, score double, predicted int, evidence array<bigint>")
+    columns = docs.select(F.col("doc_id").cast("bigint").cast("string").alias("doc_id"), F.col("text").cast("string"))
+    return exact_ids(columns.mapInPandas(score, "doc_id string, score double, predicted int, evidence array<bigint>"))
 
 
 def without_toxic(docs: DataFrame, index: ExampleIndex) -> DataFrame:
