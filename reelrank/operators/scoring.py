@@ -4,10 +4,10 @@ A predicted rating is the dot product of a member's and a movie's features,
 computed in DOUBLE from FLOAT factors and summed left to right, so batch SQL
 and the vectorised top-k path below produce identical scores.
 
-Top-k over every (member, movie) pair never materialises the pairs. The
-movies go to the executors in blocks of a fixed size; each task scores its
-members against a block with NumPy and keeps their best, and the blocks'
-lists are merged per member.
+Top-k over every (member, movie) pair never materialises the pairs, and no
+vector passes through the driver. Spark brings chunks of members and blocks of
+movies together, tasks score them with NumPy, and blocks whose scores cannot
+reach a member's k-th best so far are skipped.
 """
 
 from __future__ import annotations
@@ -18,24 +18,26 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
 
+from reelrank.config import checkpoint_root
 from reelrank.functions.vectors import dot
 from reelrank.operators.lists import rerank
+from reelrank.operators.stats import global_rank
 
 # Ship this module's scoring code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIAL_SCHEMA = "user_id BIGINT, movie_id BIGINT, score DOUBLE"
-# Bytes of movie ids and FLOAT features sent to the executors at once.
-BLOCK_BYTES = 64_000_000
-# Member x movie scores a task computes, about.
-CELLS_PER_TASK = 2_000_000_000
-# Score matrix cells held at once per task: 32 MB of DOUBLE, plus one temporary of the same size,
-# so many concurrent tasks per executor stay well within Python worker memory.
-CELLS_PER_BLOCK = 4_000_000
+# Movies in a block that a chunk of members is scored against.
+BLOCK_ITEMS = 50_000
+# Member x movie scores a task computes at most, about.
+CELLS_PER_TASK = 1_000_000_000
+# Members and movies scored at once: 32 MB of DOUBLE for each of a few arrays.
+MEMBERS_AT_ONCE, ITEMS_AT_ONCE = 2000, 2000
+# What rounding to six decimals can add to a score.
+ROUNDING = 1e-6
 
 
 def predict_pairs(pairs: DataFrame, member_vectors: DataFrame, movie_vectors: DataFrame) -> DataFrame:
@@ -82,97 +84,108 @@ def unseen_and_allowed(scores: np.ndarray, members: pd.DataFrame, items: pd.Data
     return scores
 
 
-def score_top_k(
-    user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int, adjust=None
-) -> pd.DataFrame:
-    """Exact top-k per user: score descending, equal scores by movie id ascending.
-
-    ``item_ids`` must be sorted ascending. Scores are accumulated feature by
-    feature in DOUBLE, the same arithmetic as the SQL dot product.
-    ``adjust(scores, rows)`` may change the scores of those users before the
-    cut; a score of minus infinity leaves the movie out.
-    """
-    n_items = len(item_ids)
-    if len(user_ids) == 0 or n_items == 0 or k <= 0:
-        return pd.DataFrame({"user_id": [], "movie_id": [], "score": [], "rank": []})
-    kk = min(k, n_items)
-    rows_per_block = max(1, CELLS_PER_BLOCK // n_items)
-    out_users, out_items, out_scores, out_ranks = [], [], [], []
-    ranks = np.arange(1, kk + 1, dtype=np.int32)
-    for start in range(0, len(user_ids), rows_per_block):
-        block = users[start : start + rows_per_block]
-        scores = block[:, 0:1] * items[None, :, 0]
-        for j in range(1, items.shape[1]):
-            scores += block[:, j : j + 1] * items[None, :, j]
-        if adjust is not None:
-            scores = adjust(scores, slice(start, start + len(block)))
-        if kk < n_items:
-            part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-            kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
-        else:
-            kth = scores.min(axis=1)
-        for row in range(block.shape[0]):
-            cand = np.flatnonzero((scores[row] >= kth[row]) & (scores[row] > -np.inf))
-            order = np.lexsort((cand, -scores[row, cand]))[:kk]
-            chosen = cand[order]
-            out_users.append(np.full(len(chosen), user_ids[start + row], dtype=np.int64))
-            out_items.append(item_ids[chosen])
-            out_scores.append(scores[row, chosen])
-            out_ranks.append(ranks[: len(chosen)])
-    return pd.DataFrame(
-        {
-            "user_id": np.concatenate(out_users),
-            "movie_id": np.concatenate(out_items).astype(np.int64),
-            "score": np.concatenate(out_scores),
-            "rank": np.concatenate(out_ranks),
-        }
-    )
+class Movies:
+    """A block of movies in parts of falling ``reach``, for scoring many members with early ends."""
+
+    def __init__(self, items: pd.DataFrame, part: int = ITEMS_AT_ONCE):
+        items = items.sort_values("reach", ascending=False, kind="stable")
+        self.parts = []
+        for at in range(0, len(items), part):
+            some = items.iloc[at : at + part].sort_values("movie_id", kind="stable").reset_index(drop=True)
+            self.parts.append((some, _matrix(some["features"]), some["reach"].max()))
+
+    def best(self, members: pd.DataFrame, k: int, rule=None) -> pd.DataFrame:
+        """The ``k`` best movies of each row of ``members`` as user_id, movie_id, score, and ties of the last.
+
+        No score of a part exceeds the member's ``span`` times the part's
+        ``reach``, so a member is done with a part, and all that follow, once
+        this bound is below the k-th best score so far or the given ``floor``.
+        """
+        users, spans = _matrix(members["features"]), members["span"].to_numpy(dtype=np.float64)
+        top = np.full((len(members), k), -np.inf)
+        least = members["floor"].to_numpy(dtype=np.float64).copy()
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+        for items, matrix, reach in self.parts:
+            at = np.flatnonzero(spans * reach * (1 + 1e-9) + ROUNDING >= least)
+            if not len(at):
+                break
+            # Accumulated feature by feature in DOUBLE, the same arithmetic as the SQL dot product.
+            scores = users[at, 0:1] * matrix[:, 0]
+            for j in range(1, matrix.shape[1]):
+                scores += users[at, j : j + 1] * matrix[:, j]
+            if rule is not None:
+                scores = rule(scores, members.iloc[at], items)
+            both = np.concatenate([top[at], scores], axis=1)
+            top[at] = np.partition(both, -k, axis=1)[:, -k:]
+            least[at] = np.maximum(least[at], top[at].min(axis=1))
+            row, column = np.nonzero((scores >= least[at, None]) & (scores > -np.inf))
+            found.append((at[row], items["movie_id"].to_numpy(dtype=np.int64)[column], scores[row, column]))
+        row, movie, score = map(np.concatenate, zip(*found))
+        kept = score >= least[row]
+        return pd.DataFrame({"user_id": members["user_id"].to_numpy(dtype=np.int64)[row[kept]], "movie_id": movie[kept], "score": score[kept]})
+
+
+def _score_groups(members: DataFrame, movies: DataFrame, keys: list[str], k: int, rule) -> DataFrame:
+    """The best movies of each group's members among the group's movies."""
+
+    def score(some: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or block.empty:
+            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
+        index = Movies(block)
+        rows = [index.best(some.iloc[at : at + MEMBERS_AT_ONCE], k, rule) for at in range(0, len(some), MEMBERS_AT_ONCE)]
+        return pd.concat(rows)
+
+    return members.groupBy(*keys).cogroup(movies.groupBy(*keys)).applyInPandas(score, PARTIAL_SCHEMA)
 
 
 def top_k_from_vectors(
-    member_vectors: DataFrame, movie_vectors: DataFrame, k: int = 10, block_bytes: int = BLOCK_BYTES, rule=None
+    member_vectors: DataFrame,
+    movie_vectors: DataFrame,
+    k: int = 10,
+    block_items: int = BLOCK_ITEMS,
+    rule=None,
+    span: Column | None = None,
+    reach: Column | None = None,
 ) -> DataFrame:
     """Each member's ``k`` best movies by dot product: ``user_id, rank, movie_id, score``.
 
-    The movies are cut into blocks of about ``block_bytes``, which are sent
-    to the executors one after another. Members stay where they are: each
-    task scores its members against a block and keeps their ``k`` best, and
-    the blocks' lists are merged per member. Members are dealt out by the
-    scoring work, not by the size of their file.
+    The movies are cut into blocks by the length of their vectors, longest
+    first, and the members into chunks; Spark brings the two together. Every
+    member meets the first block. Their k-th best score there decides which
+    further blocks can still hold a better movie, and only those are scored.
 
     ``rule(scores, members, items)`` turns a task's dot products into the
     scores to rank by, from the further columns of both sides; minus infinity
-    leaves a movie out of a member's list.
+    leaves a movie out of a member's list. No score may exceed the member's
+    ``span`` times the movie's ``reach``, by default the lengths of their vectors.
     """
-    spark = member_vectors.sparkSession
-    items = movie_vectors if rule else movie_vectors.select("movie_id", "features")
-    n_items, width = items.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
-    blocks = max(1, math.ceil(n_items * (4 * width + 8) / block_bytes))
-    members = member_vectors if rule else member_vectors.select("user_id", "features")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(members.count() * n_items / CELLS_PER_TASK))
-    members = members.repartition(tasks)
-    best = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) == block) if blocks > 1 else items
-        top = _top_k_of_block(members, part, k, rule)
-        best = top if best is None else best.unionByName(top)
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    movies = (movie_vectors if rule else movie_vectors.select("movie_id", "features")).withColumn("reach", length if reach is None else reach)
+    members = (member_vectors if rule else member_vectors.select("user_id", "features")).withColumn("span", length if span is None else span)
+    # The same table may stand on both sides, so the movies' columns get names of their own to Spark.
+    movies = movies.select(*(F.col(c).alias(c) for c in movies.columns))
+    n_items = movies.count()
+    blocks = -(-n_items // block_items)
+    chunks = max(members.sparkSession.sparkContext.defaultParallelism, math.ceil(members.count() * n_items / CELLS_PER_TASK))
+    chunk = F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int")
+    members = members.withColumn("chunk", chunk)
+    every_chunk = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
+    if blocks > 1:
+        movies = global_rank(movies, [F.desc("reach"), "movie_id"], "place")
+        movies = movies.withColumn("block", F.expr(f"cast((place - 1) div {block_items} as int)")).drop("place")
+    first = movies.where("block = 0").drop("block") if blocks > 1 else movies
+    no_floor = F.lit(float("-inf"))
+    best = _score_groups(members.withColumn("floor", no_floor), first.withColumn("chunk", every_chunk), ["chunk"], k, rule)
+    if blocks > 1:
+        checkpoint_root(members.sparkSession)
+        best = rerank(best, [F.desc("score"), F.asc("movie_id")], k).drop("rank").checkpoint()
+        # One number for each block.
+        reaches = [r[1] for r in movies.groupBy("block").agg(F.max("reach")).orderBy("block").collect()]
+        floors = best.groupBy("user_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("floor"))
+        members = members.join(floors, "user_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+        open_ = F.filter(F.array(*map(F.lit, reaches[1:])), lambda r: F.col("span") * r * (1 + 1e-9) + ROUNDING >= F.col("floor"))
+        needed = members.withColumn("blocks", F.size(open_)).where("blocks > 0")
+        needed = needed.withColumn("block", F.explode(F.sequence(F.lit(1), F.col("blocks")))).drop("blocks")
+        met = movies.join(needed.select(F.col("chunk").alias("chunk"), F.col("block").alias("block")).distinct(), "block")
+        best = best.unionByName(_score_groups(needed, met, ["chunk", "block"], k, rule))
     return rerank(best, [F.desc("score"), F.asc("movie_id")], k).select("user_id", "rank", "movie_id", "score")
-
-
-def _top_k_of_block(members: DataFrame, block: DataFrame, k: int, rule) -> DataFrame:
-    local = block.toPandas().sort_values("movie_id", kind="stable").reset_index(drop=True)
-    matrix = _matrix(local["features"])
-    if block.schema["features"].dataType.elementType == FloatType():
-        matrix = matrix.astype(np.float32)
-    shipped = members.sparkSession.sparkContext.broadcast((local.drop(columns="features"), matrix))
-
-    def score_partition(batches):
-        items, matrix = shipped.value
-        ids, matrix = items["movie_id"].to_numpy(dtype=np.int64), matrix.astype(np.float64)
-        for batch in batches:
-            adjust = None if rule is None else lambda scores, rows: rule(scores, batch.iloc[rows], items)
-            yield score_top_k(batch["user_id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), ids, matrix, k, adjust)[
-                ["user_id", "movie_id", "score"]
-            ]
-
-    return members.mapInPandas(score_partition, PARTIAL_SCHEMA)

@@ -26,7 +26,8 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         .select("movie_id", "features", length.alias("length"))
         .where("length > 0")
     )
-    near = scoring.top_k_from_vectors(vectors.withColumnRenamed("movie_id", "user_id"), vectors, k, rule=scoring.cosines)
+    one = F.lit(1.0)  # no cosine is larger
+    near = scoring.top_k_from_vectors(vectors.withColumnRenamed("movie_id", "user_id"), vectors, k, rule=scoring.cosines, span=one, reach=one)
     titles = src.movies.select(F.col("movie_id").alias("similar_id"), "title")
     return (
         near.select(F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_id"), F.col("score").alias("similarity"))
@@ -60,7 +61,8 @@ def refresh_member_lists(spark: SparkSession, data_dir: str, k: int = 10, ref_ye
     def best(who: DataFrame, what: DataFrame, source: str) -> DataFrame:
         known = who.join(src.members.select("user_id", "age"), "user_id", "left").join(seen, "user_id", "left")
         known = store.write(known.withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>"))), f"{run}/members/{source}")
-        top = scoring.top_k_from_vectors(known, what.join(movies, "movie_id"), k, rule=scoring.unseen_and_allowed)
+        reach = F.sqrt(dot(F.col("features"), F.col("features"))) * F.col("decay")
+        top = scoring.top_k_from_vectors(known, what.join(movies, "movie_id"), k, rule=scoring.unseen_and_allowed, reach=reach)
         return lists.nest_entries(top).withColumn("source", F.lit(source))
 
     popularity = stats.item_popularity(clean).select("movie_id", F.array("popularity_score").alias("features"))

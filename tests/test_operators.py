@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,8 +136,8 @@ def test_cold_start_lists(spark):
     assert unseen == {4: [2, 3], 8: [1, 2]}
 
 
-@pytest.mark.parametrize("block_bytes", [300, 1_000_000])
-def test_top_k_agrees_with_brute_force_in_any_blocks(spark, block_bytes):
+@pytest.mark.parametrize("block_items", [7, 1_000_000])
+def test_top_k_agrees_with_brute_force_in_any_blocks(spark, block_items):
     import random
 
     rnd = random.Random(7)
@@ -148,7 +150,7 @@ def test_top_k_agrees_with_brute_force_in_any_blocks(spark, block_bytes):
         [(m, "v", [rnd.choice([0.0, 0.5, 1.0]) for _ in range(4)]) for m in range(1, 60)],
         "movie_id BIGINT, model_version STRING, features ARRAY<FLOAT>",
     )
-    got = scoring.top_k_from_vectors(members, movies, 5, block_bytes=block_bytes)
+    got = scoring.top_k_from_vectors(members, movies, 5, block_items=block_items)
     pairs = members.select("user_id", F.col("features").alias("uf")).join(
         movies.select("movie_id", F.col("features").alias("mf")), how="cross"
     )
@@ -159,6 +161,26 @@ def test_top_k_agrees_with_brute_force_in_any_blocks(spark, block_bytes):
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, brute.select(*key).collect()))
 
 
+def test_members_skip_movies_that_cannot_enter_their_list():
+    rng = np.random.default_rng(8)
+    members = pd.DataFrame({"user_id": range(50), "features": list(rng.random((50, 4))), "floor": -np.inf})
+    movies = pd.DataFrame({"movie_id": range(1000), "features": list(rng.random((1000, 4)) * rng.random((1000, 1)) ** 2)})
+    members["span"], movies["reach"] = (np.linalg.norm(np.stack(d["features"]), axis=1) for d in (members, movies))
+    scored = []
+
+    def rule(scores, some, items):
+        scored.append(scores.size)
+        return scores
+
+    found = scoring.Movies(movies, part=50).best(members, 5, rule)
+    every = np.stack(members["features"]) @ np.stack(movies["features"]).T
+    best = found.sort_values(["user_id", "score"], ascending=[True, False]).groupby("user_id")["movie_id"].apply(list)
+    assert [b[:5] for b in best] == np.argsort(-every, axis=1)[:, :5].tolist()
+    assert sum(scored) < every.size / 2
+    members["floor"] = 10.0
+    assert scoring.Movies(movies).best(members, 5).empty
+
+
 def test_request_measures_count_copies_once(spark):
     import datetime as dt
 
