@@ -68,6 +68,15 @@ def cosines(scores: np.ndarray, members: pd.DataFrame, items: pd.DataFrame) -> n
     return scores
 
 
+def unseen(scores: np.ndarray, members: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """Rule for ``top_k_from_vectors``: leaves out the movies in each member's ``seen`` array."""
+    ids = items["movie_id"].to_numpy()
+    for row, seen in enumerate(members["seen"]):
+        at = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
+        scores[row, at[ids[at] == seen]] = -np.inf
+    return scores
+
+
 def unseen_and_allowed(scores: np.ndarray, members: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
     """Rule for ``top_k_from_vectors``: scores times the movie's ``decay`` to 6 decimals, for movies the member may get.
 
@@ -77,11 +86,7 @@ def unseen_and_allowed(scores: np.ndarray, members: pd.DataFrame, items: pd.Data
     scores = np.round(scores * items["decay"].to_numpy(), 6)
     ages, limits = members["age"].to_numpy(dtype=np.float64), items["min_age"].to_numpy()
     scores[(limits != 0) & ~(ages[:, None] >= limits)] = -np.inf
-    ids = items["movie_id"].to_numpy()
-    for row, seen in enumerate(members["seen"]):
-        at = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
-        scores[row, at[ids[at] == seen]] = -np.inf
-    return scores
+    return unseen(scores, members, items)
 
 
 class Movies:

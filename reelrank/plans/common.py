@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.config import source_tag
 from reelrank.operators.lists import current_lists
 from reelrank.operators.ratings import CLEAN_COLUMNS, clean_ratings, with_split
+from reelrank.sources import releases
 from reelrank.sources.lake import Lake
 from reelrank.sources.tables import read_table
 
@@ -18,6 +20,9 @@ log = logging.getLogger("reelrank")
 # Session setting: when "true", jobs read the clean ratings table that the clean_ratings job wrote for
 # the same input folder instead of cleaning the raw lines again.
 REUSE_CLEAN_KEY = "spark.reelrank.clean_ratings.reuse"
+# Session setting: when "true", jobs that make or judge lists use the model promoted last for the same
+# input folder instead of the stored one.
+PROMOTED_MODEL_KEY = "spark.reelrank.model.promoted"
 
 
 def output(name: str, data_dir: str) -> str:
@@ -32,6 +37,16 @@ def content_version(table: DataFrame) -> str:
     return f"{n}-{int(total) % 2**64:016x}"
 
 
+def files_version(*tables: DataFrame) -> str:
+    """A short tag of the tables' files by name, size and time of change; their columns are not read."""
+    tag = hashlib.sha1()
+    for table in tables:
+        about = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = table.select(about.alias("file")).groupBy("file").agg(F.count(F.lit(1)))
+        tag.update(repr(sorted(str(r.file) for r in files.collect())).encode("utf-8"))
+    return tag.hexdigest()[:16]
+
+
 class Inputs:
     """Input tables of one data folder and the lazily derived views jobs start from."""
 
@@ -62,6 +77,18 @@ class Inputs:
     def requests(self) -> DataFrame:
         return self.table("api_requests")
 
+    def vectors(self) -> tuple[DataFrame, DataFrame]:
+        """Member and movie vectors of the model that lists are made from.
+
+        That is the stored model, unless ``spark.reelrank.model.promoted`` is set
+        and a model has been promoted for this folder.
+        """
+        if self.spark.conf.get(PROMOTED_MODEL_KEY, "false").lower() == "true":
+            store, name = lake(self.spark), output("promoted_model", self.data_dir)
+            if release := releases.current(store, name):
+                return tuple(store.read(releases.table_name(name, release, t)) for t in ("member_vectors", "movie_vectors"))
+        return self.table("member_vectors"), self.table("movie_vectors")
+
     def clean(self) -> DataFrame:
         """Clean ratings: one validated, latest rating per member and movie.
 

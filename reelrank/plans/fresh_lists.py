@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.operators import catalog, lists, scoring, stats
+from reelrank.operators import catalog, foldin, lists, scoring, stats
 from reelrank.operators.ratings import new_members
 from reelrank.plans.common import CLEAN_RATINGS_SQL, MOVIES_WITH_YEAR_SQL, Inputs, lake, log, output
 from reelrank.plans.stored_model import NEW_USERS_SQL
+from reelrank.plans.training import retrained_against_stored
+from reelrank.sources.releases import Release
+
+# When the stored model was built: 2026-11-15 UTC.
+MODEL_EPOCH = 1_794_700_800
 
 
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -36,18 +41,18 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     )
 
 
-def refresh_member_lists(spark: SparkSession, data_dir: str, k: int = 10, ref_year: int = 2026, rate: float = 0.1) -> DataFrame:
-    """Every member's ``k`` best unseen movies they may watch, recent ones favoured; also written nested.
+def next_lists(
+    src: Inputs, clean: DataFrame, members: DataFrame, vectors: DataFrame, run: str, k: int = 10, ref_year: int = 2026, rate: float = 0.1
+) -> DataFrame:
+    """Every member's ``k`` best unseen movies they may watch, recent ones favoured, nested by member with their source.
 
-    Members with a vector are scored by the stored model, all others by
-    popularity. Both go through the same top-k: popularity is a movie's only
-    feature there, and a new member's is 1. All filters apply before the cut.
-    A member's rated movies travel with the member, so that array is as long
-    as the catalogue at most.
+    Members with a vector are scored by the model, all others by popularity.
+    Both go through the same top-k: popularity is a movie's only feature
+    there, and a new member's is 1. All filters apply before the cut. A
+    member's rated movies travel with the member, so that array is as long
+    as the catalogue at most. ``run`` is the lake folder for steps in between.
     """
-    src, store = Inputs(spark, data_dir), lake(spark)
-    run = output("refreshed_lists", data_dir)
-    clean = store.write(src.clean(), f"{run}/clean_ratings")
+    store = lake(src.spark)
     # A movie without a known year counts as new: greatest skips NULLs.
     age = F.greatest(F.lit(ref_year) - F.col("release_year"), F.lit(0))
     movies = (
@@ -56,7 +61,6 @@ def refresh_member_lists(spark: SparkSession, data_dir: str, k: int = 10, ref_ye
         .select("movie_id", F.exp(-F.lit(rate) * age).alias("decay"), F.coalesce("min_age", F.lit(0)).alias("min_age"))
     )
     seen = clean.join(src.movies, "movie_id", "left_semi").groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
-    members, vectors = src.table("member_vectors"), src.table("movie_vectors")
 
     def best(who: DataFrame, what: DataFrame, source: str) -> DataFrame:
         known = who.join(src.members.select("user_id", "age"), "user_id", "left").join(seen, "user_id", "left")
@@ -68,14 +72,66 @@ def refresh_member_lists(spark: SparkSession, data_dir: str, k: int = 10, ref_ye
     popularity = stats.item_popularity(clean).select("movie_id", F.array("popularity_score").alias("features"))
     fresh = new_members(src.members, clean, members).withColumn("features", F.array(F.lit(1.0)))
     by_model = best(members.select("user_id", "features"), vectors.select("movie_id", "features"), "model")
-    nested = store.write(by_model.unionByName(best(fresh, popularity, "popular")), f"{run}/nested")
-    for row in nested.groupBy("source").count().collect():
-        log.info("refreshed lists: %d members served by source %s", row["count"], row["source"])
+    return by_model.unionByName(best(fresh, popularity, "popular"))
+
+
+def flat_lists(nested: DataFrame) -> DataFrame:
+    """Nested lists with their source as ranked entries."""
     return nested.select("user_id", "source", F.posexplode("recommendations").alias("pos", "e")).select(
         "user_id", (F.col("pos") + 1).alias("rank"), "e.movie_id", "e.score", "source"
     )
 
 
+def _log_sources(nested: DataFrame) -> None:
+    for row in nested.groupBy("source").count().collect():
+        log.info("lists: %d members served by source %s", row["count"], row["source"])
+
+
+def refresh_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's ten best unseen movies under the stored model, or by popularity; also written nested."""
+    src, store = Inputs(spark, data_dir), lake(spark)
+    run = output("refreshed_lists", data_dir)
+    clean = store.write(src.clean(), f"{run}/clean_ratings")
+    nested = store.write(next_lists(src, clean, *src.vectors(), run), f"{run}/nested")
+    _log_sources(nested)
+    return flat_lists(nested)
+
+
+def release_model_and_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, keep the better model, and release its vectors and every member's list from it together.
+
+    Readers go by the last committed release, so they never see lists of one
+    model beside vectors of another.
+    """
+    contest = retrained_against_stored(spark, data_dir)
+    name = output("promoted_model", data_dir)
+    release = Release(lake(spark), name)
+    members, movies = release.write(contest.members, "member_vectors"), release.write(contest.movies, "movie_vectors")
+    lists_now = next_lists(Inputs(spark, data_dir), contest.clean, members, movies, output("released_lists", data_dir))
+    nested = release.write(lists_now.withColumn("model", F.lit(contest.winner)), "member_lists")
+    release.commit(contest.winner)
+    _log_sources(nested)
+    return flat_lists(nested).withColumn("model", F.lit(contest.winner))
+
+
+def refit_changed_members(spark: SparkSession, data_dir: str, k: int = 10, trained_until: int = MODEL_EPOCH) -> DataFrame:
+    """Ten unseen movies for members who are new or have rated since the model was built.
+
+    Their vectors are fitted to all their current ratings with the movies'
+    vectors as they are, and written for later list jobs.
+    """
+    src, store = Inputs(spark, data_dir), lake(spark)
+    run = output("refitted_members", data_dir)
+    members, movies = src.vectors()
+    clean = store.write(src.clean(), f"{run}/clean_ratings")
+    rated_since = clean.where(F.col("rated_epoch") >= trained_until).select("user_id").distinct()
+    changed = new_members(src.members, clean, members).unionByName(rated_since).distinct()
+    ratings = clean.join(changed, "user_id", "left_semi")
+    fitted = store.write(foldin.fitted_members(ratings, movies), f"{run}/member_vectors")
+    seen = ratings.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+    return scoring.top_k_from_vectors(fitted.join(seen, "user_id"), movies.select("movie_id", "features"), k, rule=scoring.unseen)
+
+
 # Expected-result SQL (DuckDB) stating each job's result over the input tables.
 SIMILAR_MOVIES_SQL = """
 WITH v AS (

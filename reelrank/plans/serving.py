@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.config import source_tag
 from reelrank.operators import lists
 from reelrank.operators.ratings import latest_picks
 from reelrank.functions.catalog import normalized_genre_list
 from reelrank.plans.common import (
-    content_version,
     CLEAN_RATINGS_SQL,
     CURRENT_LISTS_SQL,
     GENRE_TOKENS_SQL,
     LATEST_GENRE_PICKS_SQL,
     MOVIES_WITH_YEAR_SQL,
     Inputs,
+    files_version,
     lake,
+    output,
 )
+from reelrank.sources import releases
+from reelrank.sources.releases import Release
 
 # Versions of the two stored model runs compared by list_version_changes.
 OLDER_VERSION = "mf-2026-10-25"
@@ -140,43 +142,46 @@ def serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.enrich(src.current(), src.movies).select("user_id", "rank", "movie_id", "title", "score")
 
 
-# Bumped whenever the serving table's layout changes.
-SERVING_FORMAT = 1
-
-
-def serving_table_name(spark: SparkSession, data_dir: str) -> str:
-    src = Inputs(spark, data_dir)
-    version = f"{content_version(src.served)}-{content_version(src.movies)}"
-    return f"serving/v{SERVING_FORMAT}/{source_tag(data_dir)}/{version}"
+def file_ranges(rows: DataFrame) -> DataFrame:
+    """The lowest and highest user_id in each file of a table."""
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file")
+    return rows.groupBy(file).agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
 
 
 def write_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat serving table clustered by user_id, replacing it, and return it.
+    """Write the flat serving table clustered by user_id, with an index of the ids each file holds, and return it.
 
-    Rows are range-partitioned and sorted by user_id, so every file and
-    row group covers a narrow id range and a single-member lookup reads only
-    the blocks whose min/max statistics can hold that member.
+    Rows are range-partitioned and sorted by user_id, so every file covers a
+    narrow id range. Table and index replace the earlier ones together.
     """
-    return lake(spark).write(serving_rows(spark, data_dir), serving_table_name(spark, data_dir), cluster_by=["user_id"])
+    src = Inputs(spark, data_dir)
+    version = files_version(src.served, src.movies)
+    release = Release(lake(spark), output("serving", data_dir))
+    rows = release.write(serving_rows(spark, data_dir), "rows", cluster_by=["user_id"])
+    release.write(file_ranges(rows).coalesce(1), "ranges")
+    release.commit(version)
+    return rows
 
 
-def lookup_serving_rows(spark: SparkSession, table_path: str, user_id: int) -> DataFrame:
-    """One member's rows of a serving table; the id filter is pushed into the Parquet scan."""
-    return spark.read.parquet(table_path).where(F.col("user_id") == F.lit(user_id)).select(
-        "user_id", "rank", "movie_id", "title", "score"
-    )
+def lookup_serving_rows(rows: DataFrame, ranges: DataFrame, user_id: int) -> DataFrame:
+    """One member's rows of a serving table, read only from the files whose id range can hold them."""
+    files = [r.file for r in ranges.where(F.lit(user_id).between(F.col("low"), F.col("high"))).select("file").collect()]
+    found = rows.sparkSession.read.schema(rows.schema).parquet(*files) if files else rows.where(F.lit(False))
+    return found.where(F.col("user_id") == F.lit(user_id)).select("user_id", "rank", "movie_id", "title", "score")
 
 
 def serving_lookup_by_user(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
     """One member's serving rows (the monitoring account by default), from the serving table.
 
-    The table is written first when there is none for the lists and titles as they are now.
+    The table is written first when there is none for the lists' and titles' files as they are now.
     """
-    store = lake(spark)
-    name = serving_table_name(spark, data_dir)
-    if not store.exists(name):
+    store, name, src = lake(spark), output("serving", data_dir), Inputs(spark, data_dir)
+    release = releases.current(store, name)
+    if release is None or release.label != files_version(src.served, src.movies):
         write_serving_table(spark, data_dir)
-    return lookup_serving_rows(spark, store.path(name), user_id)
+        release = releases.current(store, name)
+    rows, ranges = (store.read(releases.table_name(name, release, t)) for t in ("rows", "ranges"))
+    return lookup_serving_rows(rows, ranges, user_id)
 
 
 # Expected-result SQL (DuckDB) stating each job's result over the input tables.

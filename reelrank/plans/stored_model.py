@@ -22,7 +22,7 @@ from reelrank.plans.serving import current_preferences
 
 
 def _vectors(src: Inputs) -> tuple[DataFrame, DataFrame]:
-    return src.table("member_vectors"), src.table("movie_vectors")
+    return src.vectors()
 
 
 def new_users(spark: SparkSession, data_dir: str) -> DataFrame:

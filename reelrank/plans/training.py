@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.config import source_tag
 from reelrank.operators import catalog, evaluate, lists, model, scoring
-from reelrank.plans.common import Inputs, content_version, lake, log
+from reelrank.plans.common import Inputs, content_version, lake, log, output
+from reelrank.sources.releases import Release
 
 
 def _train(src: Inputs) -> DataFrame:
@@ -73,13 +75,23 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, test_seconds: int = 7 * 86_400) -> DataFrame:
-    """Refit on all but the newest week of ratings and publish whichever model predicts that week better.
+@dataclass
+class Contest:
+    """Two models' errors on the newest ratings, and the vectors of the better one."""
+
+    clean: DataFrame
+    winner: str
+    members: DataFrame
+    movies: DataFrame
+    errors: DataFrame
+
+
+def retrained_against_stored(spark: SparkSession, data_dir: str, test_seconds: int = 7 * 86_400) -> Contest:
+    """Refit on all but the newest week of ratings, save the model, and compare it with the stored one on that week.
 
     Both models score the same pairs: ratings of that week whose member and
-    movie both models know. The stored model stays on a tie or when there is
-    nothing to score. The winner's vectors are published as two tables in the
-    layout of the stored model's, for the jobs that build lists.
+    movie both models know. The stored model wins a tie, and when there is
+    nothing to score.
     """
     src, store = Inputs(spark, data_dir), lake(spark)
     run = _run_dir("promotion", data_dir)
@@ -106,11 +118,24 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, test_seconds: int =
     scored = pairs.agg(*error.values(), F.count(F.lit(1)).alias("n")).first()
     better = scored["n"] > 0 and scored["retrained"] < scored["stored"]
     winner = "retrained" if better else "stored"
-    for table, name in zip(vectors[winner], ("member_vectors", "movie_vectors")):
-        store.write(table, f"{run}/published/{name}")
-    log.info("promoted the %s model: rmse %s stored, %s retrained over %d ratings", winner, scored["stored"], scored["retrained"], scored["n"])
+    log.info("chose the %s model: rmse %s stored, %s retrained over %d ratings", winner, scored["stored"], scored["retrained"], scored["n"])
     rows = [(name, scored[name], scored["n"], name == winner) for name in vectors]
-    return spark.createDataFrame(rows, "model STRING, rmse DOUBLE, scored_rows BIGINT, promoted BOOLEAN")
+    errors = spark.createDataFrame(rows, "model STRING, rmse DOUBLE, scored_rows BIGINT, promoted BOOLEAN")
+    return Contest(clean, winner, *vectors[winner], errors)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the model and publish the better of the stored and the new one, with both errors as the result.
+
+    The winner's two vector tables are released together, in the layout of
+    the stored model's; list jobs use them when ``spark.reelrank.model.promoted`` is set.
+    """
+    contest = retrained_against_stored(spark, data_dir)
+    release = Release(lake(spark), output("promoted_model", data_dir))
+    release.write(contest.members, "member_vectors")
+    release.write(contest.movies, "movie_vectors")
+    release.commit(contest.winner)
+    return contest.errors
 
 
 def cross_validate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.plans import ingest, training
 from reelrank.plans.common import CLEAN_RATINGS_SQL, lake, output
+from reelrank.sources import releases
 from tests.compare import duck
 
 # The stored model's error on the newest week, over pairs whose member and movie also have earlier ratings.
@@ -30,7 +31,8 @@ def test_promotes_the_model_with_the_lower_error(spark, sf001):
     assert n > 0 and rows["stored"].scored_rows == rows["retrained"].scored_rows == n
     better = rows["retrained"].rmse < rows["stored"].rmse
     assert rows["retrained"].promoted == better and rows["stored"].promoted == (not better)
-    published = lake(spark).read(training._run_dir("promotion", sf001) + "/published/movie_vectors")
+    name = output("promoted_model", sf001)
+    published = lake(spark).read(releases.table_name(name, releases.current(lake(spark), name), "movie_vectors"))
     assert published.columns == ["movie_id", "model_version", "features"] and not published.isEmpty()
     assert published.where(F.col("model_version").startswith("retrained")).isEmpty() == (not better)
 
