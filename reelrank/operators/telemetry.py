@@ -91,12 +91,25 @@ def rate_columns() -> list[Column]:
     ]
 
 
-def windowed_rates(requests: DataFrame, slide: str | None = None) -> DataFrame:
-    """Items per second, mean latency and error rates per 5-minute window.
+def windowed_rates(requests: DataFrame) -> DataFrame:
+    """Items per second, mean latency and error rates per 5-minute window."""
+    return requests.groupBy(F.window("ts", WINDOW)).agg(*_rate_aggregates()).select(*rate_columns())
 
-    Windows follow one another, or start every ``slide`` and overlap.
+
+def moving_rates(requests: DataFrame, slide: str = "15 seconds") -> DataFrame:
+    """The same series over 5-minute windows that start every ``slide``, which must divide them.
+
+    Requests are first added up per pane, the time from one start to the next,
+    so that panes and not requests are copied into the overlapping windows.
     """
-    return requests.groupBy(F.window("ts", WINDOW, slide)).agg(*_rate_aggregates()).select(*rate_columns())
+    panes = requests.groupBy(F.window("ts", slide).alias("pane")).agg(
+        *_rate_aggregates(), F.sum("latency_s").alias("latency"), F.count("latency_s").alias("timed")
+    )
+    windows = panes.groupBy(F.window("pane.start", WINDOW, slide).alias("window")).agg(
+        *(F.sum(c).alias(c) for c in ("requests", "items", "errors")),
+        F.try_divide(F.sum("latency"), F.sum("timed").cast("double")).alias("mean_latency"),
+    )
+    return windows.select(*rate_columns())
 
 
 def threshold_alerts(rates: DataFrame, rules: list[tuple[str, float]] = ALERT_RULES) -> DataFrame:
@@ -149,3 +162,35 @@ def daily_unique_users(log: DataFrame, endpoint: str = "/recommendations", rsd:
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("user_id", rsd).alias("users"),
     )
+
+
+def daily_summaries(log: DataFrame, endpoint: str = "/recommendations") -> DataFrame:
+    """One row per UTC day with requests: their number, and sketches of the members served and of the latencies.
+
+    The sketches of several days can be merged. A member estimate has a relative
+    standard error of 0.8%, a latency quantile a rank error below 0.5%.
+    """
+    day = utc_day(F.col("ts")).alias("day")
+    return distinct_requests(log.where(F.col("endpoint") == endpoint)).groupBy(day).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.hll_sketch_agg(F.when(F.col("status") == 200, F.col("user_id")), 14).alias("members"),
+        F.count("latency_s").alias("timed"),
+        F.kll_sketch_agg_double("latency_s", 1000).alias("latencies"),
+    )
+
+
+def rolling_levels(summaries: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Requests, members and the 95th percentile latency over the last ``spans`` days, for each day with a summary."""
+    reached = F.explode(F.array(*(F.lit(n) for n in spans))).alias("days")
+    each = summaries.select("*", reached)
+    each = each.select(
+        "requests", "members", "timed", "latencies", "days", F.explode(F.sequence("day", F.date_add("day", F.col("days") - 1))).alias("day")
+    )
+    levels = each.join(summaries.select("day"), "day", "left_semi").groupBy("day", "days").agg(
+        F.sum("requests").alias("requests"),
+        F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members"),
+        F.sum("timed").alias("timed"),
+        F.kll_merge_agg_double(F.when(F.col("timed") > 0, F.col("latencies"))).alias("latencies"),
+    )
+    p95 = F.when(F.col("timed") > 0, F.kll_sketch_get_quantile_double("latencies", F.lit(0.95)))
+    return levels.select("day", "days", "requests", "members", p95.alias("p95_latency_s"))

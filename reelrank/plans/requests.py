@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import telemetry
-from reelrank.plans.common import DISTINCT_REQUESTS_SQL, Inputs
+from reelrank.plans.common import DISTINCT_REQUESTS_SQL, Inputs, lake, output
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def windowed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's series over five-minute windows that start every 15 seconds."""
-    return telemetry.windowed_rates(_requests(spark, data_dir), "15 seconds")
+    return telemetry.moving_rates(_requests(spark, data_dir))
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,30 @@ def daily_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.daily_unique_users(Inputs(spark, data_dir).requests)
 
 
+def rolling_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and response times over the last 1, 7 and 28 days, for every day, from stored daily summaries.
+
+    A day is summarised again only if its part of the log has changed since,
+    which its number of rows and the sum of their ids' hashes tell.
+    """
+    log, store = Inputs(spark, data_dir).requests, lake(spark)
+    name = output("daily_service_levels", data_dir)
+    asked = log.where(F.col("endpoint") == "/recommendations")
+    day = telemetry.utc_day(F.col("ts"))
+    mark = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64("request_id").cast("decimal(38,0)"))).alias("mark")
+    marks = asked.groupBy(day.alias("day")).agg(mark)
+    known = store.exists(name)
+    if known:
+        marks = marks.join(store.read(name).select("day", "mark"), ["day", "mark"], "left_anti")
+    # One small row per day.
+    changed = spark.createDataFrame(marks.collect(), "day DATE, mark STRING")
+    if not known or not changed.isEmpty():
+        days = F.broadcast(changed.select("day"))
+        summaries = telemetry.daily_summaries(asked.withColumn("day", day).join(days, "day", "left_semi").drop("day")).join(F.broadcast(changed), "day")
+        store.write_partitions(summaries, name, ["day"])
+    return telemetry.rolling_levels(store.read(name))
+
+
 # Expected-result SQL (DuckDB) stating each exact job's result over the input tables.
 REQUEST_COUNTS_SQL = f"""
 SELECT endpoint, count(*) AS requests, coalesce(sum(n_items), 0) AS items, count(*) FILTER (WHERE status >= 500) AS errors

@@ -58,6 +58,12 @@ class Lake:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def write_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        """Replace only the partitions of table ``name`` that ``df`` has rows for, and return the table."""
+        parts = df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        parts.partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
