@@ -44,6 +44,11 @@ def _training_rows(train: DataFrame):
         cached.unpersist()
 
 
+def _scored_rows(src: Inputs, job: str, rows: DataFrame) -> DataFrame:
+    """Ratings that every fit of a job is scored on, written once instead of cleaned for each."""
+    return lake(src.spark).write(rows.select("user_id", "movie_id", "rating"), f"{_run_dir(job, src.data_dir)}_scored")
+
+
 def _save(fitted, ids: model.IdMap, path: str) -> None:
     model.save(fitted, path)
     ids.save(f"{path}_ids")
@@ -151,8 +156,8 @@ def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each main-grid config on the 60% training split, score on the 20% validation split."""
     src = Inputs(spark, data_dir)
     with _training_rows(src.part("train", 60, 80).select("user_id", "movie_id", "rating")) as (train, ids):
-        validation = ids.encode(src.part("validation", 60, 80).select("user_id", "movie_id", "rating"))
-        results, _ = model.holdout_search(train, validation, model.MAIN_GRID)
+        validation = _scored_rows(src, "holdout_search", src.part("validation", 60, 80))
+        results, _ = model.holdout_search(train, ids.encode(validation), model.MAIN_GRID)
     return results
 
 
@@ -178,7 +183,7 @@ def compare_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and MAE, fit time and top-ten list diversity of each main-grid config."""
     src = Inputs(spark, data_dir)
     with _training_rows(_train(src)) as (train, ids):
-        test = ids.encode(src.part("test").select("user_id", "movie_id", "rating"))
+        test = ids.encode(_scored_rows(src, "compare_configs", src.part("test")))
         rows = []
         for point in model.grid_points(model.MAIN_GRID):
             fitted, seconds = model.timed_fit(train, point)
@@ -264,7 +269,7 @@ def implicit_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     precision@10 and recall@10, and its coverage of test members is reported.
     """
     src = Inputs(spark, data_dir)
-    test = src.part("test")
+    test = _scored_rows(src, "implicit_feedback_model", src.part("test"))
     configs = [("explicit", None)] + [("implicit", a) for a in model.WIDE_ALPHAS]
     rows = []
     with _training_rows(_train(src)) as (train, ids):

@@ -28,7 +28,11 @@ from reelrank.sources.tables import read_stream, read_table
 LATENESS = "4 days"
 # Bumped whenever a stream's state or output layout changes, so old checkpoints are never resumed
 # by incompatible code.
-STATE_VERSION = 2
+STATE_VERSION = 3
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamPaths:
@@ -50,7 +54,17 @@ def closed_window_rates(events: DataFrame) -> DataFrame:
 
 
 def _run_available(query_builder) -> None:
-    query: StreamingQuery = query_builder.trigger(availableNow=True).start()
+    """Run a stream over all files there are, with its state in RocksDB: four days of request ids outgrow a heap."""
+    conf = SparkSession.active().conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        # A query keeps the settings it was started with, across restarts too.
+        query: StreamingQuery = query_builder.trigger(availableNow=True).start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -65,7 +65,7 @@ def test_ratings_upsert_stream_equals_batch_cleaning_and_replays_safely(spark, s
     assert_same(first, expected)
     base = f"{spark.conf.get('spark.reelrank.lake.root')}/streams/v{ratings_stream.STATE_VERSION}/ratings/{source_tag(data)}"
     table = f"{base}/table"
-    read = lambda: spark_rows(ratings_stream.read_buckets(spark, table, ratings_stream.bucket_versions(spark, table)))
+    read = lambda: spark_rows(ratings_stream.read_ratings(spark, table))
     # A replay of a batch after the others changes nothing.
     batch = Inputs(spark, data).raw_ratings.limit(200)
     ratings_stream.merge_batch(spark, batch, 99, table, f"{base}/quarantine")
@@ -77,19 +77,35 @@ def test_a_merge_that_stops_before_its_commit_loses_nothing(spark, sf0001, monke
     raw = spark.read.parquet(f"{sf0001}/user_ratings.parquet")
     first, second = raw.where("user_id % 3 > 0"), raw.where("user_id % 3 = 0 OR user_id % 7 = 0")
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
-    read = lambda: spark_rows(ratings_stream.read_buckets(spark, table, ratings_stream.bucket_versions(spark, table)))
-    ratings_stream.merge_batch(spark, first, 0, table, table + "-bad", buckets=4)
+    read = lambda: spark_rows(ratings_stream.read_ratings(spark, table))
+    ratings_stream.merge_batch(spark, first, 0, table, table + "-bad")
     before = read()
     write = type(raw.write).parquet
 
     def stopped(writer, path, *args, **options):
-        if path.endswith("/manifest"):
+        if path.endswith("/log"):
             raise InterruptedError("stopped before the commit")
         return write(writer, path, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(type(raw.write), "parquet", stopped)
-        ratings_stream.merge_batch(spark, second, 1, table, table + "-bad", buckets=4)
+        ratings_stream.merge_batch(spark, second, 1, table, table + "-bad")
     assert_same(read(), before)
-    ratings_stream.merge_batch(spark, second, 1, table, table + "-bad", buckets=4)
+    ratings_stream.merge_batch(spark, second, 1, table, table + "-bad")
     assert_same(read(), spark_rows(ratings.clean_ratings(raw)))
+
+
+def test_a_small_batch_writes_little_and_runs_stay_few(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/user_ratings.parquet").persist()
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    size = lambda: spark.read.parquet(f"{table}/runs/*").count()
+    ratings_stream.merge_batch(spark, raw.where("movie_id % 10 != 3"), 0, table, table + "-bad")
+    whole = size()
+    for i in range(1, 9):
+        ratings_stream.merge_batch(spark, raw.where(f"movie_id % 10 = 3 AND user_id % 8 = {i - 1}"), i, table, table + "-bad")
+    # Eight batches with a tenth of the rows together, which are written four times at most.
+    assert 0 < size() - whole < 0.4 * whole
+    runs = ratings_stream.current_runs(spark, table)
+    assert (runs[0].first, runs[0].last, runs[-1].last) == (0, 0, 8) and len(runs) <= 5
+    known = raw.where("user_id IS NOT NULL AND movie_id IS NOT NULL")
+    assert_same(spark_rows(ratings_stream.read_ratings(spark, table)), spark_rows(ratings.clean_ratings(known)))
