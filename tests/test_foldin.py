@@ -54,5 +54,5 @@ def test_changed_members_get_their_best_unseen_movies(spark, sf0001):
         assert slopes_fit(f, w, r)
         scores = np.where([m in clean[user] for m in ids], -np.inf, v @ f)
         mine = sorted((r for r in rows if r.user_id == user), key=lambda r: r.rank)
-        assert [r.score for r in mine] == pytest.approx(np.sort(scores)[::-1][:10].tolist())
+        assert [r.score for r in mine] == pytest.approx(np.sort(scores[scores > -np.inf])[::-1][:10].tolist())
         assert not {r.movie_id for r in mine} & clean[user].keys()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import stats, telemetry
+from reelrank.operators import model, stats, telemetry
 from reelrank.operators.lists import rerank
 from reelrank.operators.ratings import new_members
 from reelrank.plans import requests, serving, stored_model, training
@@ -113,3 +114,23 @@ def test_implicit_feedback_comparison_is_sound(spark, sf0001):
     assert sorted((r.feedback, r.alpha or 0.0) for r in rows) == [("explicit", 0.0), ("implicit", 0.01), ("implicit", 0.1), ("implicit", 1.0)]
     for r in rows:
         assert 0 <= r.precision_at_k <= 1 and 0 <= r.recall_at_k <= 1 and 0 <= r.test_user_coverage <= 1
+
+
+def test_tuning_report_and_its_sensitivity(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(model, "WIDE_GRID", {"rank": [2, 3], "reg_param": [0.05, 0.5], "max_iter": [2]})
+    report = [r.asDict() for r in training.tuning_report(spark, sf0001).collect()]
+    best = min(report, key=lambda r: r["mean_rmse"])
+    assert len(report) == 4 and [r for r in report if r["is_best"]] == [best]
+    assert best["test_rmse"] > 0 and all(r["test_rmse"] is None for r in report if not r["is_best"])
+    spread = {(r.param, r.value): r for r in training.param_sensitivity(spark, sf0001).collect()}
+    assert {k: r.n for k, r in spread.items()} == {("rank", 2.0): 2, ("rank", 3.0): 2, ("reg_param", 0.05): 2, ("reg_param", 0.5): 2, ("max_iter", 2.0): 4}
+    errors = sorted(r["mean_rmse"] for r in report)
+    every = spread["max_iter", 2.0]
+    assert (every.min, every.max, every.median) == pytest.approx((errors[0], errors[3], (errors[1] + errors[2]) / 2))
+
+
+def test_fitted_and_reloaded_models(spark, sf0001):
+    factors = training.fit_factor_model(spark, sf0001).collect()
+    assert {r.side for r in factors} == {"user", "movie"} and all(len(r.features) == 10 and min(r.features) >= 0 for r in factors)
+    pairs = training.save_and_reload_model(spark, sf0001).collect()
+    assert pairs and all(r.prediction_before == r.prediction_after for r in pairs)
