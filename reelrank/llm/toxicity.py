@@ -37,6 +37,8 @@ from reelrank.llm.language import in_fold
 MAX_EXAMPLES = 20_000
 #: Chi-squared statistic a term must reach, and documents it must stand in.
 LEAST_CHI2, LEAST_DOCS = 30.0, 5
+#: The statistic grows with the number of examples, so a term must also reach this share of it, however many there are.
+LEAST_SHARE = 0.0075
 COMMON_WEIGHT = 1.0
 BLOCK = 128
 
@@ -158,7 +160,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, neighbours: int = 25, max
     terms = []
     if 0 < bad < n:
         strong = _document_counts(labelled).where(F.col("docs") >= LEAST_DOCS).where((F.col("docs") < n) & (a * d > b * c))
-        ranked = strong.select("term", chi2.alias("chi2")).where(F.col("chi2") >= LEAST_CHI2)
+        ranked = strong.select("term", chi2.alias("chi2")).where(F.col("chi2") >= max(LEAST_CHI2, LEAST_SHARE * n))
         terms = [bytes(r["term"]) for r in ranked.orderBy(F.desc("chi2"), "term").collect()]
     chosen = frozenset(terms)
     held = {bytes(r["term"]): r["docs"] for r in _document_counts(docs.withColumn("toxic", F.lit(0)), chosen).collect()} if terms else {}
