@@ -28,6 +28,8 @@ from reelrank.llm.common import exact_ids, read_corpus
 UNKNOWN = "und"
 SYMBOLS = 128
 CHARS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 256
+#: Distinct trigrams counted and multiplied at once, which bounds memory for scripts with thousands of letters.
+TRIGRAMS_AT_ONCE = 8192
 
 
 @lru_cache(1)
@@ -59,13 +61,18 @@ def profile_sums(texts: list[str | None], rows: np.ndarray, n_rows: int, dimensi
     known = np.flatnonzero(seen)
     slot = np.zeros(SYMBOLS**3, dtype=np.int32)
     slot[known] = np.arange(len(known))
-    counts = np.bincount(row * len(known) + slot[codes], minlength=n_rows * len(known)).reshape(n_rows, -1)
+    slots = slot[codes]
+    if len(known) > TRIGRAMS_AT_ONCE:
+        order = np.argsort(slots)
+        slots, row = slots[order], row[order]
     letters, out = _letter_vectors(dimensions, seed), np.zeros((n_rows, dimensions), dtype=np.float64)
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    for at in range(0, len(known), 8192):
-        part = known[at : at + 8192]
+    for at in range(0, len(known), TRIGRAMS_AT_ONCE):
+        part = known[at : at + TRIGRAMS_AT_ONCE]
+        held = slice(*np.searchsorted(slots, [at, at + len(part)])) if len(known) > len(part) else slice(None)
+        counts = np.bincount(row[held] * len(part) + slots[held] - at, minlength=n_rows * len(part)).reshape(n_rows, -1)
         bound = first[part // SYMBOLS**2] * second[part // SYMBOLS % SYMBOLS] * letters[part % SYMBOLS]
-        out += counts[:, at : at + 8192].astype(np.float32) @ bound.astype(np.float32)
+        out += counts.astype(np.float32) @ bound.astype(np.float32)
     return out
 
 
