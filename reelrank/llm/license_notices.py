@@ -83,7 +83,12 @@ def fuzzy_places(joined: bytes, notice: Notice) -> list[tuple[int, int, int]]:
             if joined[at - start : at - start + len(phrase)] != phrase and (m := pattern.search(joined, low, high)):
                 if not notice.key or notice.key.encode() in m[0].split():
                     spans[m.span()] = sum(m.fuzzy_counts)
-    return [(joined.count(b" ", 0, s) - 1, joined.count(b" ", s, e) + 1, errors) for (s, e), errors in sorted(spans.items())]
+    places, at, word = [], 0, -1
+    for (start, end), errors in sorted(spans.items()):
+        word += joined.count(b" ", at, start)
+        places.append((word, joined.count(b" ", start, end) + 1, errors))
+        at = start
+    return places
 
 
 def find_notices(text: str | None, core: tuple[Notice, ...], more: tuple[Notice, ...]) -> tuple:
