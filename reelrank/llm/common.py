@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import reelrank
@@ -85,16 +85,22 @@ def join_counted(rows: DataFrame, facts: DataFrame, on: list[str], share: int =
     return rows.join(F.broadcast(hot), on).unionByName(rest)
 
 
-def with_row_keys(docs: DataFrame, name: str = "_row") -> DataFrame:
-    """``docs``, a table as read from Parquet files, with a key of its own for every row.
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, so that columns added beside it cannot clash with theirs."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """(row, doc) for every row of ``docs``, a table as read from Parquet files: a key of its own and the row as a struct.
 
     The key is made of the row's file and its place there, so it is the same
     each time the table is read, whatever the ids in it are.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
-    files = global_rank(placed.select("_file").distinct(), ["_file"], "_file_rank")
-    key = F.shiftleft("_file_rank", 40) + F.col("_at")
-    return placed.join(F.broadcast(files), "_file").select(*docs.columns, key.alias(name))
+    place = docs.metadataColumn("_metadata")
+    placed = docs.select(whole_rows(docs).alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("at"))
+    files = global_rank(placed.select("file").distinct(), ["file"], "number")
+    # One short row a file, of which Spark's own file listing keeps more on the driver.
+    return placed.join(F.broadcast(files), "file").select((F.shiftleft("number", 40) + F.col("at")).alias("row"), "doc")
 
 
 def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

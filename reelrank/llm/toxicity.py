@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import exact_ids, read_corpus, words
+from reelrank.llm.common import exact_ids, read_corpus, whole_rows, words
 from reelrank.llm.language import in_fold
 
 #: Labelled documents the terms and examples are learned from, at most.
@@ -198,9 +198,10 @@ def without_toxic(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t)[0] < 0.5 for t in batch.column(at).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < 0.5 for t in batch.column(0).field(at)], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    rows = docs.select(whole_rows(docs).alias("doc"))
+    return rows.mapInArrow(keep, rows.schema).select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
