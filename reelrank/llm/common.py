@@ -24,6 +24,7 @@ _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
+BATCH_KEY, TEXTS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 _shipped: set[str] = set()
 
@@ -41,9 +42,20 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in batches of TEXTS_AT_ONCE rows, unless the application sets another number.
+
+    Whole texts take some kilobytes each. Spark's default of 10,000 rows holds tens of megabytes of them several times
+    over, in the JVM's native memory and in every Python worker.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_KEY):
+        spark.conf.set(BATCH_KEY, TEXTS_AT_ONCE)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
     ship_package(spark)
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
