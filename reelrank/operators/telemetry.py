@@ -19,11 +19,18 @@ ALERT_RULES = [("mean_latency_s", 0.25), ("request_error_rate", 0.02)]
 WINDOW = "5 minutes"
 WINDOW_SECONDS = 300
 SECONDS_PER_DAY = 86400
+# Rows of the log among which one task looks for copies.
+REQUESTS_PER_TASK = 500_000
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id; re-shipped copies are identical, so any copy stands for all."""
-    return log.dropDuplicates(["request_id"])
+    """One row per request_id; re-shipped copies are identical, so any copy stands for all.
+
+    Nearly every id is its own, so a task's memory follows its rows. They are
+    dealt by id first, about ``REQUESTS_PER_TASK`` to a task, however long the log is.
+    """
+    tasks = log.count() // REQUESTS_PER_TASK + 1
+    return log.repartition(tasks, "request_id").dropDuplicates(["request_id"])
 
 
 def is_error(status: Column) -> Column:
