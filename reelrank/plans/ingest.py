wide_ratings_from_files: read and parse the raw files once

Symptom: every raw file was read and cut twice, once for the lines set aside and once for the wide table, and each filter cut the line again.
Evidence: 16,865,340 rows read and 5,197 CPU seconds per input GB for 4.05 million wide rows; the scan with the first aggregation took 87 task seconds.
Fix: read_delimited returns one row per line, typed or set aside; the job keeps these rows on disk until both tables are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2194 -> 814 s, shuffle 2.74 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.90 GB, longest task 96 -> 19 s, peak JVM execution memory of a task 308 -> 334 MB; at 6 GB of input CPU 12484 -> 3623 s, shuffle 16.83 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 21.37 -> 17.14 GB, longest task 135 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2223 -> 724 s, shuffle 1.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.70 GB, longest task 118 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,13 +128,21 @@ def wide_ratings_from_files(spark: SparkSession, data_dir: str, encoding: str =
     missing = [name for name, path in paths.items() if not _readable(spark, path, "text")]
     if missing:
         raise FileNotFoundError(f"required files missing from {data_dir}: {', '.join(missing)}")
-    read = {name: text.read_delimited(spark, paths[name], schema, encoding=encoding) for name, schema in RAW_FILES.items()}
-    aside = [lines.select(F.lit(name).alias("file"), "line") for name, (_, lines) in read.items()]
-    lake(spark).write(reduce(DataFrame.unionByName, aside), output("quarantine/raw_lines", data_dir))
-    lines, movies, members = (rows for rows, _ in read.values())
-    wide = ratings.clean_ratings(lines).join(movies, "movie_id", "left").join(members, "user_id", "left")
-    columns = [*ratings.CLEAN_COLUMNS, "title", "genres", "gender", "age", "occupation", "zipcode"]
-    return lake(spark).write(wide.select(*columns), output("wide_ratings", data_dir))
+    # Both tables come from one reading of the files, kept on disk to leave the memory to the joins.
+    read = {
+        name: text.read_delimited(spark, paths[name], schema, encoding=encoding).persist(StorageLevel.DISK_ONLY)
+        for name, schema in RAW_FILES.items()
+    }
+    try:
+        aside = [lines.where(F.col("line").isNotNull()).select(F.lit(name).alias("file"), "line") for name, lines in read.items()]
+        lake(spark).write(reduce(DataFrame.unionByName, aside), output("quarantine/raw_lines", data_dir))
+        lines, movies, members = (rows.where(F.col("line").isNull()).drop("line") for rows in read.values())
+        wide = ratings.clean_ratings(lines).join(movies, "movie_id", "left").join(members, "user_id", "left")
+        columns = [*ratings.CLEAN_COLUMNS, "title", "genres", "gender", "age", "occupation", "zipcode"]
+        return lake(spark).write(wide.select(*columns), output("wide_ratings", data_dir))
+    finally:
+        for rows in read.values():
+            rows.unpersist()
 
 
 def latest_genre_picks(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -36,13 +36,13 @@ def rating_lines(clean: DataFrame) -> DataFrame:
 
 def read_delimited(
     spark: SparkSession, path: str, schema: str, sep: str = SEPARATOR, encoding: str = "UTF-8"
-) -> tuple[DataFrame, DataFrame]:
-    """Headerless delimited text, columns by position: the typed rows, and the lines set aside (``line``).
+) -> DataFrame:
+    """Headerless delimited text, columns by position: one row per line, typed, with ``line`` NULL.
 
     Lines are cut at every separator, with no quoting, so a title that starts
     with a double quote is read as is. Empty fields are NULL. Lines with
     another number of fields, or with text where a number belongs, are set
-    aside.
+    aside: ``line`` holds their text, and their other columns mean nothing.
     """
     columns = StructType.fromDDL(schema).fields
     line = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
@@ -52,7 +52,7 @@ def read_delimited(
     bad = F.size("fields") != len(columns)
     for text, value in zip(texts, typed):
         bad |= text.isNotNull() & value.isNull()
-    return cut.where(~bad).select(*[v.alias(c.name) for v, c in zip(typed, columns)]), cut.where(bad).select("line")
+    return cut.select(*[v.alias(c.name) for v, c in zip(typed, columns)], F.when(bad, F.col("line")).alias("line"))
 
 
 def write_delimited_table(spark: SparkSession, lines: DataFrame, table: str, database: str) -> tuple[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.plans import ingest, training
 from reelrank.plans.common import CLEAN_RATINGS_SQL, lake, output
 from reelrank.sources import releases
+from reelrank.sources.lake import Lake
 from tests.compare import duck
 
 # The stored model's error on the newest week, over pairs whose member and movie also have earlier ratings.
@@ -58,6 +59,34 @@ def test_wide_ratings_from_raw_files(spark, tmp_path):
     }
 
 
+def test_both_tables_come_from_one_reading_of_the_raw_files(spark, tmp_path, monkeypatch):
+    # Made-up lines: empty ones, empty fields, a repeated movie and a repeated line, some deliberately broken.
+    files = {
+        "ratings.dat": ["1::10::4::100", "1::10::4::100", "", "::::::", "::10::4::5", "2::11::::6", "2::12::5::7", "2::12"],
+        "movies.dat": ["10::One::Drama", "10::One again::", "::Nameless::Drama", ""],
+        "users.dat": ["1::F::25::3::1", "::F::25::3::1", "2::M::x::3::1"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    write = Lake.write
+
+    def write_then_empty_the_files(store, df, name, *args, **options):
+        written = write(store, df, name, *args, **options)
+        for file in files:
+            (tmp_path / file).write_text("")
+        return written
+
+    monkeypatch.setattr(Lake, "write", write_then_empty_the_files)
+    got = sorted(ingest.wide_ratings_from_files(spark, str(tmp_path)).collect(), key=str)
+    assert [tuple(r) for r in got] == [
+        (1, 10, 4.0, 100, "One again", None, "F", 25, 3, "1"),
+        (1, 10, 4.0, 100, "One", "Drama", "F", 25, 3, "1"),
+        (2, 12, 5.0, 7, None, None, None, None, None, None),
+    ]
+    aside = lake(spark).read(output("quarantine/raw_lines", str(tmp_path))).collect()
+    assert sorted((r.file, r.line) for r in aside) == [("movies.dat", ""), ("ratings.dat", ""), ("ratings.dat", "2::12"), ("users.dat", "2::M::x::3::1")]
+
+
 def test_a_missing_raw_file_fails_before_anything_is_written(spark, tmp_path):
     (tmp_path / "ratings.dat").write_text("1::10::4::100\n")
     with pytest.raises(FileNotFoundError, match="movies.dat, users.dat"):
