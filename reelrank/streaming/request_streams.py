request_counts_stream: look each request id up once

Symptom: nearly all of the stream's time went into RocksDB calls for the remembered request ids, more than two lookups for each request.
Evidence: 1,860 CPU seconds per input GB over 6.0 million requests; removing copies took 91 task seconds and forgetting old ids 32. 6,029 requests caused 16,423 lookups.
Fix: RocksDB no longer counts its rows, which took another lookup at each write and removal; the progress report now lacks the number of stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 1111 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 292 -> 292 MB; at 6 GB of input CPU 8189 -> 5430 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 292 -> 292 MB; with hot keys, at 1 GB of input CPU 1420 -> 1002 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 292 -> 292 MB.

@@ -32,6 +32,8 @@ STATE_VERSION = 3
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for the progress report takes another lookup at each write of a request id.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.config import source_tag
 from reelrank.operators import ratings, telemetry
@@ -58,6 +59,22 @@ def test_counts_and_alert_streams_match_batch(spark, request_dir):
     assert_same(spark_rows(alerts), spark_rows(expected.select(*alerts.columns)))
 
 
+def test_each_request_is_looked_up_once_among_the_remembered_ids(spark, sf0001, monkeypatch):
+    log, progress = split_table(sf0001, "api_requests", 1), []
+    wait = StreamingQuery.awaitTermination
+
+    def wait_and_keep_progress(query, *args):
+        ended = wait(query, *args)
+        progress.extend(query.recentProgress)
+        return ended
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_keep_progress)
+    request_streams.request_counts_stream(spark, log)
+    operators = [o for p in progress for o in p.stateOperators if o.operatorName == "dedupeWithinWatermark"]
+    lookups = sum(o.customMetrics["rocksdbGetCount"] for o in operators)
+    assert 0 < lookups <= Inputs(spark, log).requests.count()
+
+
 def test_ratings_upsert_stream_equals_batch_cleaning_and_replays_safely(spark, sf0001):
     data = split_table(sf0001, "user_ratings", 5)
     first = spark_rows(ratings_stream.ratings_upsert_stream(spark, data, max_files=2))
