request_rates_stream: search only the open windows' log for copies

Symptom: each call counted the whole request log again after the stream had read it, only to learn the columns of the result.
Evidence: 14,133,722 rows read for a log of 6,029,687, and 1,156 CPU seconds per input GB.
Fix: the columns come from the query's schema, which starts no job; only the log after the last closed window is searched for copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1536 -> 1145 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8087 -> 5326 s, shuffle 7.67 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1502 -> 937 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -84,17 +84,16 @@ def _append_stream(spark: SparkSession, data_dir: str, name: str, transform, wit
         .queryName(f"{name}_{source_tag(data_dir)}")
     )
     log = read_table(spark, data_dir, "api_requests")
-    current = transform(telemetry.windowed_rates(telemetry.distinct_requests(log)))
+    table = transform(telemetry.windowed_rates(log))  # Only for its columns; copies would count here.
     written = Lake(spark, paths.output).exists("")
-    closed = spark.read.schema(current.schema).parquet(paths.output) if written else current.limit(0)
+    closed = spark.read.schema(table.schema).parquet(paths.output) if written else table.limit(0)
     if not with_open:
         return closed
     # Windows close in order, so all after the last one written are open (or gave no row when they closed).
     last = closed.agg(F.max("window_start")).first()[0] if written else None
     if last is not None:
-        newer = log.where(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {telemetry.WINDOW}"))
-        current = transform(telemetry.windowed_rates(telemetry.distinct_requests(newer)))
-    return closed.unionByName(current)
+        log = log.where(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {telemetry.WINDOW}"))
+    return closed.unionByName(transform(telemetry.windowed_rates(telemetry.distinct_requests(log))))
 
 
 def request_rates_stream(spark: SparkSession, data_dir: str, with_open: bool = True, max_files: int | None = None) -> DataFrame:

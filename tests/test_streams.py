@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.config import source_tag
@@ -50,6 +51,22 @@ def test_rates_and_alerts_follow_a_log_that_grows(spark, request_dir):
     assert 0 < closed.count() < rates.count()
 
 
+def test_only_the_log_after_the_last_closed_window_is_read_again(spark, sf0001, monkeypatch):
+    data, searched = split_table(sf0001, "api_requests", 2), []
+    distinct_requests = telemetry.distinct_requests
+
+    def distinct_and_keep(log):
+        searched.append(log)
+        return distinct_requests(log)
+
+    monkeypatch.setattr(telemetry, "distinct_requests", distinct_and_keep)
+    closed = request_streams.request_rates_stream(spark, data, with_open=False)
+    assert searched == []
+    last = closed.agg(F.max("window_end")).first()[0]
+    request_streams.request_rates_stream(spark, data)
+    assert [log.where(F.col("ts") < last).count() for log in searched] == [0]
+
+
 def test_counts_and_alert_streams_match_batch(spark, request_dir):
     log = telemetry.distinct_requests(Inputs(spark, request_dir).requests)
     counts = request_streams.request_counts_stream(spark, request_dir, max_files=1)
